@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillgrid.functions.cells import numeric_value
+from skillgrid.functions.cells import numeric_value, sql_number
 from skillgrid.operators.model import _union, dimension_frame, rating_fact
 from skillgrid.sources.sheets import Sheets
 from skillgrid.spec import DIMENSIONS, FOREIGN_KEYS, RATING_SHEETS, BY_DIMENSION
@@ -164,3 +164,94 @@ def quality_thresholds(sheets: Sheets, max_null_pct: float = 50.0) -> DataFrame:
 
 def fact_frames(sheets: Sheets) -> dict[str, DataFrame]:
     return {r.fact: rating_fact(sheets[r.sheet], r.key) for r in RATING_SHEETS}
+
+
+# --- reference SQL (DuckDB) stating the same results, used by the tests ------
+
+_SHEETS = ("skill_sheet", "knowledge_sheet", "ability_sheet", "task_rating_sheet")
+_V = sql_number("data_value")
+
+
+def _pct_half_even_sql(part: str, whole: str) -> str:
+    num = f"(CAST({part} AS BIGINT) * 10000)"
+    q, r = f"({num} // {whole})", f"({num} % {whole})"
+    return (
+        f"CASE WHEN {whole} > 0 THEN ({q} + CASE WHEN 2 * {r} > {whole} OR "
+        f"(2 * {r} = {whole} AND {q} % 2 = 1) THEN 1 ELSE 0 END) / 100.0 END"
+    )
+
+
+NULL_VALUE_PERCENTAGES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{s}' AS table_name, rows, nv AS null_values, {_pct_half_even_sql("nv", "rows")} AS null_pct
+FROM (SELECT count(*) AS rows, count(*) FILTER (WHERE {_V} IS NULL) AS nv FROM {s})"""
+    for s in _SHEETS
+)
+
+VALUE_STATS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{s}' AS table_name, min({_V}) AS min_val, max({_V}) AS max_val, avg({_V}) AS mean_val FROM {s}"
+    for s in _SHEETS
+)
+
+ORPHAN_CODES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{s}' AS table_name, onet_soc_code, count(*) AS rows FROM {s} f
+WHERE NOT EXISTS (SELECT 1 FROM occupation_sheet o WHERE o.onet_soc_code = f.onet_soc_code)
+GROUP BY onet_soc_code"""
+    for s in _SHEETS
+)
+
+_DIM_KEYS_SQL = f"""
+WITH dim_skills AS (SELECT DISTINCT element_id, element_name FROM skill_sheet),
+dim_knowledge AS (SELECT DISTINCT element_id, element_name FROM knowledge_sheet),
+dim_abilities AS (SELECT DISTINCT element_id, element_name FROM ability_sheet)"""
+
+DUPLICATE_DIMENSION_KEYS_SQL = _DIM_KEYS_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{d}' AS table_name, {k} AS key, count(*) AS rows FROM {src} GROUP BY {k} HAVING count(*) > 1"
+    for d, k, src in (
+        ("dim_skills", "element_id", "dim_skills"),
+        ("dim_knowledge", "element_id", "dim_knowledge"),
+        ("dim_abilities", "element_id", "dim_abilities"),
+        ("dim_tasks", "task_id", "task_sheet"),
+        ("dim_occupations", "onet_soc_code", "occupation_sheet"),
+    )
+)
+
+
+def _fk_sql(fact: str, sheet: str, col: str, dim: str, dim_col: str) -> str:
+    return f"""SELECT '{fact}' AS table_name, '{col}' AS column_name,
+  count(*) AS orphan_values, CAST(coalesce(sum(rows), 0) AS BIGINT) AS orphan_rows
+FROM (SELECT {col} AS k, count(*) AS rows FROM {sheet} f
+      WHERE NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{dim_col} = f.{col}) GROUP BY {col})"""
+
+
+FOREIGN_KEY_ORPHANS_SQL = _DIM_KEYS_SQL + "\n" + "\nUNION ALL\n".join(
+    _fk_sql(fact, sheet, col, dim, dcol)
+    for fact, sheet, pairs in (
+        ("fact_skills", "skill_sheet", (("element_id", "dim_skills", "element_id"),)),
+        ("fact_knowledge", "knowledge_sheet", (("element_id", "dim_knowledge", "element_id"),)),
+        ("fact_abilities", "ability_sheet", (("element_id", "dim_abilities", "element_id"),)),
+        ("fact_task_ratings", "task_rating_sheet", (("task_id", "task_sheet", "task_id"),)),
+    )
+    for col, dim, dcol in (("onet_soc_code", "occupation_sheet", "onet_soc_code"), *pairs)
+)
+
+QUALITY_RULES_SQL = _DIM_KEYS_SQL + "\n" + "\nUNION ALL\n".join(
+    [
+        f"SELECT '{t}' AS table_name, 'non_empty' AS rule, CAST(count(*) AS DOUBLE) AS measure, "
+        f"count(*) > 0 AS passed FROM {src}"
+        for t, src in (
+            ("dim_occupations", "occupation_sheet"), ("dim_skills", "dim_skills"),
+            ("dim_knowledge", "dim_knowledge"), ("dim_abilities", "dim_abilities"),
+            ("dim_tasks", "task_sheet"), ("fact_skills", "skill_sheet"),
+            ("fact_knowledge", "knowledge_sheet"), ("fact_abilities", "ability_sheet"),
+            ("fact_task_ratings", "task_rating_sheet"),
+        )
+    ]
+    + [
+        f"""SELECT '{t}', 'null_threshold', m, coalesce(m <= 50, false) FROM (
+  SELECT CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE {_V} IS NULL) * 100.0 / count(*) END AS m FROM {s})"""
+        for t, s in (
+            ("fact_skills", "skill_sheet"), ("fact_knowledge", "knowledge_sheet"),
+            ("fact_abilities", "ability_sheet"), ("fact_task_ratings", "task_rating_sheet"),
+        )
+    ]
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillgrid.functions.cells import count_value, numeric_value
+from skillgrid.functions.cells import count_value, numeric_value, sql_count, sql_number
 from skillgrid.spec import BY_SHEET, DIMENSIONS, RATING_SHEETS
 from skillgrid.sources.sheets import Sheets
 from skillgrid.sources.storage import shared_dir
@@ -188,3 +188,67 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def sheet_fact(sheets: Sheets, sheet: str) -> DataFrame:
     """Typed fact of one rating sheet by sheet name."""
     return rating_fact(sheets[sheet], BY_SHEET[sheet].key)
+
+
+# --- reference SQL (DuckDB) stating the same results, used by the tests ------
+
+
+OCCUPATION_DIMENSION_SQL = "SELECT onet_soc_code, title, description FROM occupation_sheet"
+SKILL_DIMENSION_SQL = "SELECT DISTINCT element_id, element_name FROM skill_sheet"
+TASK_DIMENSION_SQL = f"""
+SELECT task_id, task, task_type, {sql_count("incumbents_responding")} AS incumbents_responding
+FROM task_sheet"""
+
+
+def _fact_sql(sheet: str, key: str) -> str:
+    return f"""
+SELECT onet_soc_code, {key}, scale_id, {sql_number("data_value")} AS data_value,
+       {sql_count("n")} AS n, {sql_number("standard_error")} AS standard_error, date, domain_source
+FROM {sheet}"""
+
+
+SKILL_FACT_SQL = _fact_sql("skill_sheet", "element_id")
+TASK_FACT_SQL = _fact_sql("task_rating_sheet", "task_id")
+TASK_FACT_KEYS_SQL = """
+SELECT row_number() OVER (ORDER BY file_id, row_num) AS fact_id,
+       file_id, row_num, onet_soc_code, task_id, scale_id
+FROM task_rating_sheet"""
+
+_DIMS_SQL = f"""
+dim_occupations AS (SELECT onet_soc_code, title, description FROM occupation_sheet),
+dim_skills AS (SELECT DISTINCT element_id, element_name FROM skill_sheet),
+dim_knowledge AS (SELECT DISTINCT element_id, element_name FROM knowledge_sheet),
+dim_abilities AS (SELECT DISTINCT element_id, element_name FROM ability_sheet),
+dim_tasks AS (SELECT task_id, task, task_type,
+              {sql_count("incumbents_responding")} AS incumbents_responding FROM task_sheet)"""
+
+WAREHOUSE_ROW_COUNTS_SQL = f"""
+WITH {_DIMS_SQL}
+SELECT 'dim_occupations' AS table_name, count(*) AS rows FROM dim_occupations
+UNION ALL SELECT 'dim_skills', count(*) FROM dim_skills
+UNION ALL SELECT 'dim_knowledge', count(*) FROM dim_knowledge
+UNION ALL SELECT 'dim_abilities', count(*) FROM dim_abilities
+UNION ALL SELECT 'dim_tasks', count(*) FROM dim_tasks
+UNION ALL SELECT 'fact_skills', count(*) FROM skill_sheet
+UNION ALL SELECT 'fact_knowledge', count(*) FROM knowledge_sheet
+UNION ALL SELECT 'fact_abilities', count(*) FROM ability_sheet
+UNION ALL SELECT 'fact_task_ratings', count(*) FROM task_rating_sheet"""
+
+
+def _conflicts_sql(dim: str, key: str) -> str:
+    return f"""
+SELECT '{dim}' AS table_name, {key} AS key, count(*) AS rows,
+       count(DISTINCT {dim}) AS distinct_rows
+FROM {dim} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1"""
+
+
+DIMENSION_KEY_CONFLICTS_SQL = f"WITH {_DIMS_SQL}\n" + "\nUNION ALL".join(
+    _conflicts_sql(d, k)
+    for d, k in (
+        ("dim_occupations", "onet_soc_code"),
+        ("dim_skills", "element_id"),
+        ("dim_knowledge", "element_id"),
+        ("dim_abilities", "element_id"),
+        ("dim_tasks", "task_id"),
+    )
+)
