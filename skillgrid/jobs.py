@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrid.operators import approx, checks, deliveries, model, profiles, rankings, repair, text
+from skillgrid.plans import report, warehouse
 from skillgrid.sources.sheets import Sheets
+from skillgrid.sources.storage import run_dir
 from skillgrid.spec import RATING_SHEETS
 
 
@@ -282,3 +284,72 @@ def approx_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_heavy_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.heavy_codes(Sheets(spark, base_dir).task_rating_sheet)
+
+
+# --- writing jobs and reports -------------------------------------------------
+
+def _warehouse_sources(sheets: Sheets):
+    frames = model.warehouse_frames(sheets)
+    return {name: (lambda df=df: df) for name, df in frames.items()}
+
+
+def validation_report(spark: SparkSession, base_dir: str, csv_path: str | None = None) -> DataFrame:
+    """The 26-row typed report; also written as the text CSV report."""
+    results = report.run_checks(_warehouse_sources(Sheets(spark, base_dir)))
+    report.write_report_csv(
+        report.rendered_frame(spark, results), csv_path or f"{run_dir(spark, 'validation_report')}/report"
+    )
+    return report.report_frame(spark, results)
+
+
+def report_csv(spark: SparkSession, base_dir: str, csv_path: str | None = None) -> DataFrame:
+    """The text report (table, check, result) as written to one CSV file."""
+    results = report.run_checks(_warehouse_sources(Sheets(spark, base_dir)))
+    path = csv_path or f"{run_dir(spark, 'report_csv')}/report"
+    report.write_report_csv(report.rendered_frame(spark, results), path)
+    return (
+        spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .schema("table string, check string, result string").csv(path)
+    )
+
+
+def warehouse_refresh(spark: SparkSession, base_dir: str, root: str | None = None, database: str = "skillgrid") -> DataFrame:
+    return warehouse.refresh_warehouse(Sheets(spark, base_dir), root or run_dir(spark, "warehouse"), database)
+
+
+def incremental_file_load(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    return warehouse.load_new_files(Sheets(spark, base_dir), target or run_dir(spark, "incremental"))
+
+
+def partitioned_fact_write(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    return warehouse.write_partitioned_facts(Sheets(spark, base_dir), target or run_dir(spark, "facts_by_scale"))
+
+
+def quarantine_bad_rows(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    return warehouse.quarantine_task_ratings(
+        Sheets(spark, base_dir).task_rating_sheet, target or run_dir(spark, "quarantine")
+    )
+
+
+def rating_dedup(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    return warehouse.deduplicate_ratings(Sheets(spark, base_dir), target or run_dir(spark, "dedup"))
+
+
+def occupation_profiles_export(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    return warehouse.export_occupation_profiles(Sheets(spark, base_dir), target or run_dir(spark, "profiles"))
+
+
+def table_preview(spark: SparkSession, base_dir: str, table: str = "skill_sheet", n: int = 5) -> DataFrame:
+    return warehouse.table_preview(Sheets(spark, base_dir)[table], n)
+
+
+def warehouse_sql(spark: SparkSession, base_dir: str, text: str = warehouse.DEFAULT_WAREHOUSE_SQL) -> DataFrame:
+    return warehouse.warehouse_sql(Sheets(spark, base_dir), text)
+
+
+def ratings_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current task ratings: the last delivered value per (code, task, scale)."""
+    s = Sheets(spark, base_dir)
+    versions = deliveries.rating_versions(s.task_rating_sheet, s.workbook_files)
+    return deliveries.latest_by_key(versions).drop("delivered_at")

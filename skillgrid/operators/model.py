@@ -35,7 +35,7 @@ def task_dimension(tasks: DataFrame) -> DataFrame:
     )
 
 
-def rating_fact(ratings: DataFrame, key: str, keep_source: bool = False) -> DataFrame:
+def rating_fact(ratings: DataFrame, key: str, keep_source: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed fact rows of a rating sheet, one per sheet row, repeats kept.
 
     Codes, keys, scale, date and domain source are copied unchanged; value and
@@ -52,6 +52,7 @@ def rating_fact(ratings: DataFrame, key: str, keep_source: bool = False) -> Data
         numeric_value("standard_error").alias("standard_error"),
         "date",
         "domain_source",
+        *extra,
     )
 
 
