@@ -15,6 +15,7 @@ from skillgrid.operators import approx, checks, deliveries, model, profiles, ran
 from skillgrid.plans import report, warehouse
 from skillgrid.sources.sheets import Sheets
 from skillgrid.sources.storage import run_dir
+from skillgrid.streaming import ingest
 from skillgrid.spec import RATING_SHEETS
 
 
@@ -353,3 +354,18 @@ def ratings_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Sheets(spark, base_dir)
     versions = deliveries.rating_versions(s.task_rating_sheet, s.workbook_files)
     return deliveries.latest_by_key(versions).drop("delivered_at")
+
+
+# --- streaming --------------------------------------------------------------
+
+
+def stream_rating_ingest(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Stream task rating rows into the typed fact; rerunning resumes from the checkpoint."""
+    out = target or run_dir(spark, "stream_rating_ingest")
+    return ingest.ingest_task_ratings(spark, base_dir, f"{out}/fact", f"{out}/_checkpoint")
+
+
+def stream_delivery_counts(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Streaming rows per sheet kind and delivery day; rerunning resumes from the checkpoint."""
+    out = target or run_dir(spark, "stream_delivery_counts")
+    return ingest.delivery_counts(spark, base_dir, f"{out}/counts", f"{out}/_checkpoint")

@@ -3,6 +3,8 @@ quality, correction deltas and the latest-value (upsert) view of ratings."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +29,14 @@ CORRECTION_SUFFIX = "(correction).xlsx"
 FILE_LIST_MAX_ROWS = 2_000_000
 
 
+def _utc_micros(day: str) -> int:
+    return int(datetime.fromisoformat(day).replace(tzinfo=timezone.utc).timestamp()) * 1_000_000
+
+
 def _next_release_date(release: F.Column) -> F.Column:
     expr = None
     for (rel, _), (_, nxt) in zip(RELEASE_DATES, RELEASE_DATES[1:]):
-        ts = F.to_timestamp(F.lit(f"{nxt} 00:00:00"))
+        ts = F.timestamp_micros(F.lit(_utc_micros(nxt)))
         expr = F.when(release == rel, ts) if expr is None else expr.when(release == rel, ts)
     return expr
 
