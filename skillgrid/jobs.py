@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillgrid.operators import approx, checks, deliveries, model, profiles, rankings, repair, text
+from skillgrid.operators import approx, checks, deliveries, model, profiles, rankings, repair, similarity, text
 from skillgrid.plans import report, warehouse
 from skillgrid.sources.sheets import Sheets
 from skillgrid.sources.storage import run_dir
@@ -369,3 +369,25 @@ def stream_delivery_counts(spark: SparkSession, base_dir: str, target: str | Non
     """Streaming rows per sheet kind and delivery day; rerunning resumes from the checkpoint."""
     out = target or run_dir(spark, "stream_delivery_counts")
     return ingest.delivery_counts(spark, base_dir, f"{out}/counts", f"{out}/_checkpoint")
+
+
+# --- similarity, clustering, components -------------------------------------
+
+
+def similar_occupations(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    vectors = similarity.skill_vectors(Sheets(spark, base_dir).skill_sheet)
+    return similarity.exact_similar(vectors, k)
+
+
+def similar_occupations_approx(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    vectors = similarity.skill_vectors(Sheets(spark, base_dir).skill_sheet)
+    return similarity.approx_similar(vectors, k)
+
+
+def occupation_clusters(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
+    vectors = similarity.skill_vectors(Sheets(spark, base_dir).skill_sheet)
+    return similarity.kmeans_clusters(vectors, k)
+
+
+def title_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similarity.title_components(Sheets(spark, base_dir).occupation_sheet)
