@@ -11,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillgrid.operators import approx, checks, deliveries, model, profiles, rankings, repair, similarity, text
+from skillgrid.operators import (
+    approx,
+    checks,
+    deliveries,
+    learning,
+    model,
+    profiles,
+    rankings,
+    repair,
+    similarity,
+    text,
+)
 from skillgrid.plans import report, warehouse
 from skillgrid.sources.sheets import Sheets
 from skillgrid.sources.storage import run_dir
@@ -391,3 +402,18 @@ def occupation_clusters(spark: SparkSession, base_dir: str, k: int = 8) -> DataF
 
 def title_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return similarity.title_components(Sheets(spark, base_dir).occupation_sheet)
+
+
+# --- learned helpers --------------------------------------------------------
+
+
+def suppression_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.suppression_classifier(Sheets(spark, base_dir))
+
+
+def missing_value_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.impute_missing_values(Sheets(spark, base_dir))
+
+
+def imputation_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.imputation_holdout_error(Sheets(spark, base_dir))
