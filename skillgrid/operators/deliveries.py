@@ -8,7 +8,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillgrid.functions.cells import is_rejected_number, is_suppressed, normalized_code, numeric_value
+from skillgrid.functions.cells import (
+    is_rejected_number,
+    is_suppressed,
+    normalized_code,
+    numeric_value,
+    sql_code,
+    sql_number,
+)
 from skillgrid.operators.model import _union
 from skillgrid.sources.sheets import Sheets
 from skillgrid.sources.storage import bounded_broadcast
@@ -229,3 +236,73 @@ def merge_delivery(current: DataFrame, applied_files: DataFrame, delivery: DataF
     """
     fresh = delivery.join(applied_files.select("file_id").distinct(), "file_id", "left_anti")
     return latest_by_key(current.unionByName(fresh.select(*current.columns)))
+
+
+# --- reference SQL (DuckDB) stating the same results, used by the tests ------
+
+_V = sql_number("data_value")
+_RATING = ("skill_sheet", "knowledge_sheet", "ability_sheet", "task_rating_sheet")
+_ALL = ("occupation_sheet", "task_sheet", *_RATING)
+
+LATE_FILES_SQL = """
+WITH r(release, nominal) AS (VALUES
+  ('r24.1', TIMESTAMPTZ '2024-01-15 00:00:00+00'), ('r24.2', TIMESTAMPTZ '2024-07-15 00:00:00+00'),
+  ('r25.1', TIMESTAMPTZ '2025-01-15 00:00:00+00'), ('r25.2', TIMESTAMPTZ '2025-07-15 00:00:00+00'),
+  ('r26.1', TIMESTAMPTZ '2026-01-15 00:00:00+00'), ('r26.2', TIMESTAMPTZ '2026-07-15 00:00:00+00')),
+n AS (SELECT release, lead(nominal) OVER (ORDER BY nominal) AS next_date FROM r)
+SELECT f.file_id, f.release, f.delivered_at,
+       CAST(floor((epoch_us(f.delivered_at) - epoch_us(n.next_date)) / 86400000000) AS INTEGER) AS days_late
+FROM workbook_files f JOIN n ON f.release = n.release
+WHERE n.next_date IS NOT NULL AND f.delivered_at >= n.next_date"""
+
+EMPTY_DELIVERIES_SQL = "SELECT file_id, path, sheet_kind, size_bytes FROM workbook_files WHERE file_id NOT IN (" + (
+    " UNION ".join(f"SELECT file_id FROM {s}" for s in _ALL)
+) + ")"
+
+RELEASE_VOLUMES_SQL = """
+WITH rows_per_file AS (SELECT file_id, count(*) AS rows FROM (""" + " UNION ALL ".join(
+    f"SELECT file_id FROM {s}" for s in _ALL
+) + """) GROUP BY file_id)
+SELECT f.release, f.sheet_kind, count(*) AS files, CAST(coalesce(sum(r.rows), 0) AS BIGINT) AS rows
+FROM workbook_files f LEFT JOIN rows_per_file r ON f.file_id = r.file_id GROUP BY 1, 2"""
+
+FILE_QUALITY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT f.file_id, count(s.file_id) AS rows,
+       count(s.file_id) FILTER (WHERE {_V.replace("data_value", "s.data_value")} IS NULL) AS null_values,
+       count(s.file_id) FILTER (WHERE s.data_value IS NOT NULL
+                                AND {_V.replace("data_value", "s.data_value")} IS NULL) AS rejected_values,
+       count(s.file_id) FILTER (WHERE s.onet_soc_code IS NULL OR s.onet_soc_code NOT IN
+           (SELECT onet_soc_code FROM occupation_sheet WHERE onet_soc_code IS NOT NULL)) AS orphan_codes,
+       count(s.file_id) FILTER (WHERE s.recommend_suppress = 'Y') AS suppressed
+FROM workbook_files f LEFT JOIN {sheet} s ON f.file_id = s.file_id
+WHERE f.sheet_kind = '{kind}' GROUP BY f.file_id"""
+    for sheet, kind in (
+        ("skill_sheet", "Skills"), ("knowledge_sheet", "Knowledge"),
+        ("ability_sheet", "Abilities"), ("task_rating_sheet", "Task Ratings"),
+    )
+)
+
+_KEYED_TASK_RATINGS = f"""
+k AS (SELECT {sql_code("t.onet_soc_code")} AS c, t.task_id, t.scale_id, {_V.replace("data_value", "t.data_value")} AS v,
+             t.date, t.file_id, t.row_num, f.delivered_at, ends_with(f.path, '(correction).xlsx') AS corr
+      FROM task_rating_sheet t JOIN workbook_files f ON t.file_id = f.file_id
+      WHERE {sql_code("t.onet_soc_code")} IS NOT NULL AND t.task_id IS NOT NULL AND t.scale_id IS NOT NULL)"""
+
+CORRECTION_CHANGES_SQL = f"""
+WITH {_KEYED_TASK_RATINGS},
+p AS (SELECT c, task_id, scale_id, delivered_at, file_id, row_num, corr, any_value(v) AS v, count(*) AS copies
+      FROM k GROUP BY ALL),
+w AS (SELECT *, lag(v) OVER o AS old_value, lag(1) OVER o AS has_prev FROM p
+      WINDOW o AS (PARTITION BY c, task_id, scale_id ORDER BY delivered_at, file_id, row_num))
+SELECT c AS onet_soc_code, task_id, scale_id, old_value, v AS new_value, file_id, row_num,
+       old_value IS DISTINCT FROM v AS changed
+FROM w, range(copies) WHERE corr AND has_prev IS NOT NULL"""
+
+LATEST_TASK_RATINGS_SQL = f"""
+WITH {_KEYED_TASK_RATINGS}
+SELECT onet_soc_code, task_id, scale_id, l.v AS data_value, l.date, l.file_id, l.row_num, versions FROM (
+  SELECT c AS onet_soc_code, task_id, scale_id,
+         arg_max(struct_pack(v := v, date := date, file_id := file_id, row_num := row_num),
+                 (delivered_at, file_id, row_num)) AS l,
+         count(*) AS versions
+  FROM k GROUP BY 1, 2, 3)"""

@@ -6,7 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillgrid.functions.cells import count_value, normalized_code, numeric_value, trim_space
+from skillgrid.functions.cells import (
+    count_value,
+    normalized_code,
+    numeric_value,
+    sql_code,
+    sql_count,
+    sql_number,
+    sql_trim,
+    trim_space,
+)
 from skillgrid.operators.model import _union
 from skillgrid.sources.sheets import Sheets
 from skillgrid.spec import ELEMENT_SHEETS, RATING_SHEETS
@@ -345,3 +354,119 @@ def importance_level_fit(sheets: Sheets) -> DataFrame:
             ).select(F.lit(r.sheet).alias("table_name"), "pairs", "slope", "intercept", "r2")
         )
     return _union(parts)
+
+
+# --- reference SQL (DuckDB) stating the same results, used by the tests ------
+
+_SHEETS = ("skill_sheet", "knowledge_sheet", "ability_sheet", "task_rating_sheet")
+_V = sql_number("data_value")
+_C = sql_code("onet_soc_code")
+
+SKILL_IMPORTANCE_LEVEL_PROFILE_SQL = f"""
+SELECT {_C} AS onet_soc_code, element_id,
+       avg({_V}) FILTER (WHERE scale_id = 'IM') AS mean_importance,
+       avg({_V}) FILTER (WHERE scale_id = 'LV') AS mean_level,
+       count({_V}) FILTER (WHERE scale_id = 'IM') AS im_ratings,
+       count({_V}) FILTER (WHERE scale_id = 'LV') AS lv_ratings
+FROM skill_sheet WHERE onet_soc_code IS NOT NULL AND element_id IS NOT NULL GROUP BY 1, 2"""
+
+SKILL_WEIGHTED_IMPORTANCE_SQL = f"""
+WITH r AS (SELECT {_C} AS c, element_id, {_V} AS v, {sql_count("n")} AS n
+           FROM skill_sheet WHERE scale_id = 'IM')
+SELECT c AS onet_soc_code, element_id, sum(v * n) / sum(n) AS weighted_mean,
+       CAST(sum(n) AS BIGINT) AS respondents, count(*) AS ratings
+FROM r WHERE c IS NOT NULL AND element_id IS NOT NULL AND v IS NOT NULL AND n > 0 GROUP BY 1, 2"""
+
+CROSS_DOMAIN_IMPORTANCE_SQL = f"""
+WITH u AS (
+  SELECT {_C} AS c, 'skills' AS d, {_V} AS v FROM skill_sheet WHERE scale_id = 'IM'
+  UNION ALL SELECT {_C}, 'knowledge', {_V} FROM knowledge_sheet WHERE scale_id = 'IM'
+  UNION ALL SELECT {_C}, 'abilities', {_V} FROM ability_sheet WHERE scale_id = 'IM')
+SELECT c AS onet_soc_code, avg(v) FILTER (WHERE d = 'skills') AS mean_skill_importance,
+       avg(v) FILTER (WHERE d = 'knowledge') AS mean_knowledge_importance,
+       avg(v) FILTER (WHERE d = 'abilities') AS mean_ability_importance, count(v) AS total_ratings
+FROM u WHERE c IS NOT NULL GROUP BY c"""
+
+TASK_SCALE_PIVOT_SQL = f"""
+SELECT {_C} AS onet_soc_code, task_id,
+       avg({_V}) FILTER (WHERE scale_id = 'IM') AS mean_im,
+       avg({_V}) FILTER (WHERE scale_id = 'RT') AS mean_rt,
+       avg({_V}) FILTER (WHERE scale_id = 'FT') AS mean_ft, count(*) AS ratings
+FROM task_rating_sheet WHERE onet_soc_code IS NOT NULL AND task_id IS NOT NULL GROUP BY 1, 2"""
+
+SKILL_IMPORTANCE_ROLLUP_SQL = f"""
+WITH r AS (SELECT {_C} AS c, element_id, {_V} AS v FROM skill_sheet WHERE scale_id = 'IM')
+SELECT substr(c, 1, 2) AS major, c AS onet_soc_code, element_id, avg(v) AS mean_importance, count(*) AS ratings
+FROM r WHERE c IS NOT NULL AND element_id IS NOT NULL AND v IS NOT NULL
+GROUP BY ROLLUP (substr(c, 1, 2), c, element_id)"""
+
+SKILL_RATING_INTERVALS_SQL = f"""
+SELECT file_id, row_num, v AS data_value, v - 1.96 * se AS lower, v + 1.96 * se AS upper
+FROM (SELECT file_id, row_num, {_V} AS v, {sql_number("standard_error")} AS se FROM skill_sheet)
+WHERE v IS NOT NULL AND se IS NOT NULL"""
+
+VALUE_HISTOGRAM_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{s}' AS table_name, scale_id,
+       CAST(CASE WHEN scale_id = 'RT' THEN floor(v / 10) * 10 ELSE floor(v * 2) / 2 END AS DOUBLE) AS bucket,
+       count(*) AS rows
+FROM (SELECT scale_id, {_V} AS v FROM {s}) WHERE scale_id IS NOT NULL AND v IS NOT NULL GROUP BY 1, 2, 3"""
+    for s in _SHEETS
+)
+
+DOMAIN_SOURCE_SHARES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{s}' AS table_name, scale_id, domain_source, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY scale_id) AS share
+FROM {s} GROUP BY scale_id, domain_source"""
+    for s in _SHEETS
+)
+
+OCCUPATION_TASK_COUNTS_SQL = f"""
+WITH t AS (SELECT {_C} AS c, lower({sql_trim("task_type")}) AS t,
+                  {sql_count("incumbents_responding")} AS resp FROM task_sheet)
+SELECT c AS onet_soc_code, count(*) AS tasks, count(*) FILTER (WHERE t = 'core') AS core_tasks,
+       count(*) FILTER (WHERE t = 'supplemental') AS supplemental_tasks,
+       count(*) FILTER (WHERE t IS NULL OR t NOT IN ('core', 'supplemental')) AS untyped_tasks,
+       CAST(coalesce(sum(resp), 0) AS BIGINT) AS respondents
+FROM t WHERE c IS NOT NULL GROUP BY c"""
+
+TASK_RELEVANCE_BY_TYPE_SQL = f"""
+WITH ty AS (SELECT task_id, arg_min(lower({sql_trim("task_type")}), (file_id, row_num)) AS task_type
+            FROM task_sheet WHERE task_id IS NOT NULL GROUP BY task_id),
+r AS (SELECT {_C} AS c, task_id, scale_id, {_V} AS v FROM task_rating_sheet)
+SELECT r.c AS onet_soc_code, ty.task_type,
+       avg(v) FILTER (WHERE scale_id = 'RT') AS mean_relevance,
+       avg(v) FILTER (WHERE scale_id = 'IM') AS mean_importance, count(DISTINCT r.task_id) AS tasks
+FROM r LEFT JOIN ty ON r.task_id = ty.task_id WHERE r.c IS NOT NULL GROUP BY 1, 2"""
+
+SURVEY_MONTH_RANGE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{s}' AS table_name, c AS onet_soc_code, max(m) AS latest_month, min(m) AS earliest_month,
+       count(*) AS rows
+FROM (SELECT {_C} AS c, CASE WHEN regexp_matches(date, '^(0[1-9]|1[0-2])/[0-9]{{4}}$')
+        AND CAST(substr(date, 4, 4) AS INTEGER) >= 1
+        THEN make_date(CAST(substr(date, 4, 4) AS INTEGER), CAST(substr(date, 1, 2) AS INTEGER), 1) END AS m
+      FROM {s}) WHERE c IS NOT NULL GROUP BY c"""
+    for s in _SHEETS
+)
+
+ELEMENT_COVERAGE_SQL = f"""
+WITH listed AS (SELECT DISTINCT {_C} AS c FROM occupation_sheet
+                WHERE onet_soc_code IS NOT NULL AND {_C} <> ''),
+n AS (SELECT count(*) AS l FROM listed)
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{s}' AS table_name, e.element_id, coalesce(r.rated, 0) AS rated,
+       coalesce(r.rated, 0) / (SELECT l FROM n) AS coverage
+FROM (SELECT DISTINCT element_id FROM {s} WHERE element_id IS NOT NULL) e
+LEFT JOIN (SELECT element_id, count(DISTINCT {_C}) AS rated FROM {s}
+           WHERE element_id IS NOT NULL AND {_V} IS NOT NULL AND {_C} IN (SELECT c FROM listed)
+           GROUP BY element_id) r ON e.element_id = r.element_id"""
+    for s in ("skill_sheet", "knowledge_sheet", "ability_sheet")
+)
+
+LEVEL_ON_IMPORTANCE_FIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{s}' AS table_name, count(*) AS pairs, regr_slope(l, i) AS slope,
+       regr_intercept(l, i) AS intercept, regr_r2(l, i) AS r2
+FROM (SELECT avg({_V}) FILTER (WHERE scale_id = 'IM') AS i, avg({_V}) FILTER (WHERE scale_id = 'LV') AS l
+      FROM {s} WHERE onet_soc_code IS NOT NULL AND element_id IS NOT NULL GROUP BY {_C}, element_id)
+WHERE i IS NOT NULL AND l IS NOT NULL"""
+    for s in ("skill_sheet", "knowledge_sheet", "ability_sheet")
+)

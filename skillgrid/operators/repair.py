@@ -11,6 +11,10 @@ from skillgrid.functions.cells import (
     is_suppressed,
     normalized_code,
     numeric_value,
+    sql_code,
+    sql_count,
+    sql_number,
+    sql_trim,
     trim_space,
 )
 from skillgrid.operators.model import _union
@@ -187,3 +191,76 @@ def scale_ranges(sheets: Sheets) -> DataFrame:
             )
         )
     return _union(parts)
+
+
+# --- reference SQL (DuckDB) stating the same results, used by the tests ------
+
+_SHEETS = ("skill_sheet", "knowledge_sheet", "ability_sheet", "task_rating_sheet")
+_V = sql_number("data_value")
+
+NUMERIC_CELL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{s}' AS table_name, '{c}' AS column_name, count({c}) AS cells, count({conv}) AS parsed,
+       count({c}) - count({conv}) AS rejected FROM {s}"""
+    for s in _SHEETS
+    for c, conv in (
+        ("data_value", sql_number("data_value")),
+        ("n", sql_count("n")),
+        ("standard_error", sql_number("standard_error")),
+    )
+)
+
+CODE_REPAIR_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{s}' AS table_name, b AS orphans_before, a AS orphans_after, b - a AS repaired FROM (
+  SELECT count(*) FILTER (WHERE onet_soc_code IS NULL OR onet_soc_code NOT IN
+           (SELECT onet_soc_code FROM occupation_sheet WHERE onet_soc_code IS NOT NULL)) AS b,
+         count(*) FILTER (WHERE {sql_code("onet_soc_code")} IS NULL OR {sql_code("onet_soc_code")} NOT IN
+           (SELECT {sql_code("onet_soc_code")} FROM occupation_sheet
+            WHERE onet_soc_code IS NOT NULL AND {sql_code("onet_soc_code")} <> '')) AS a
+  FROM {s})"""
+    for s in _SHEETS
+)
+
+UNSUPPRESSED_TASK_RATINGS_SQL = f"""
+SELECT file_id, row_num, onet_soc_code, task_id, scale_id, {_V} AS data_value
+FROM task_rating_sheet WHERE recommend_suppress IS DISTINCT FROM 'Y'"""
+
+SUPPRESSION_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{s}' AS table_name, scale_id, count(*) AS rows,
+       count(*) FILTER (WHERE recommend_suppress = 'Y') AS suppressed,
+       count(*) FILTER (WHERE recommend_suppress IS NULL) AS unknown
+FROM {s} GROUP BY scale_id"""
+    for s in _SHEETS
+)
+
+OUT_OF_RANGE_ROWS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{s}' AS table_name, f.file_id, f.row_num, f.scale_id, f.v AS data_value
+FROM (SELECT file_id, row_num, scale_id, {_V} AS v FROM {s}) f JOIN rating_scales r ON f.scale_id = r.scale_id
+WHERE f.v < r.minimum OR f.v > r.maximum"""
+    for s in _SHEETS
+)
+
+SCALE_RANGE_STATS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{s}' AS table_name, f.scale_id, count(*) AS rows, count(v) AS value_count,
+       min(v) AS min_val, max(v) AS max_val, avg(v) AS mean_val,
+       CASE WHEN max(r.scale_id) IS NOT NULL
+            THEN count(*) FILTER (WHERE v < r.minimum OR v > r.maximum) END AS out_of_range
+FROM (SELECT scale_id, {_V} AS v FROM {s}) f LEFT JOIN rating_scales r ON f.scale_id = r.scale_id
+GROUP BY f.scale_id"""
+    for s in _SHEETS
+)
+
+QUARANTINED_TASK_RATINGS_SQL = f"""
+SELECT file_id, row_num, reason FROM (
+  SELECT file_id, row_num, CASE
+    WHEN onet_soc_code IS NULL OR {sql_trim("onet_soc_code")} = '' THEN 'null_code'
+    WHEN task_id IS NULL THEN 'null_task'
+    WHEN data_value IS NOT NULL AND {_V} IS NULL THEN 'bad_value'
+    WHEN n IS NOT NULL AND {sql_count("n")} IS NULL THEN 'bad_count' END AS reason
+  FROM task_rating_sheet) WHERE reason IS NOT NULL"""
+
+EXACT_REPEATS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{s}' AS table_name, (SELECT count(*) FROM {s}) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {s})) AS distinct_rows,
+       (SELECT count(*) FROM {s}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {s})) AS removed"""
+    for s in _SHEETS
+)

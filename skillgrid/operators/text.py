@@ -78,3 +78,23 @@ def element_name_conflicts(sheets: Sheets) -> DataFrame:
             for r in ELEMENT_SHEETS
         ]
     )
+
+
+# --- reference SQL (DuckDB) stating the same results, used by the tests ------
+
+SHARED_TITLES_SQL = """
+SELECT title, count(DISTINCT onet_soc_code) AS codes, count(*) AS rows FROM occupation_sheet
+WHERE title IS NOT NULL AND onet_soc_code IS NOT NULL GROUP BY title HAVING count(DISTINCT onet_soc_code) > 1"""
+
+
+def _conflicts_sql(table: str, key: str, text: str, label: str | None) -> str:
+    head = f"'{label}' AS table_name, " if label else ""
+    return f"""SELECT {head}{key}, {text}, count(*) AS rows FROM {table}
+WHERE {key} IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(DISTINCT {text}) > 1)
+GROUP BY {key}, {text}"""
+
+
+TASK_STATEMENT_CONFLICTS_SQL = _conflicts_sql("task_sheet", "task_id", "task", None)
+ELEMENT_NAME_CONFLICTS_SQL = "\nUNION ALL\n".join(
+    _conflicts_sql(s, "element_id", "element_name", s) for s in ("skill_sheet", "knowledge_sheet", "ability_sheet")
+)

@@ -268,3 +268,10 @@ def warehouse_sql(sheets: Sheets, text: str = DEFAULT_WAREHOUSE_SQL) -> DataFram
     """Run ad hoc SQL over the warehouse tables by name."""
     register_warehouse(sheets)
     return sheets.spark.sql(text)
+
+
+# --- reference SQL (DuckDB) stating the same results, used by the tests ------
+
+SKILL_SHEET_PREVIEW_SQL = """
+SELECT *, (SELECT count(*) FROM skill_sheet) AS total_rows FROM skill_sheet
+ORDER BY file_id, row_num LIMIT 5"""
