@@ -121,6 +121,8 @@ def load_new_files(
         counts = []
         for kind, sheet in KIND_TO_SHEET.items():
             ids = batch.where(F.col("sheet_kind") == kind).select("file_id")
+            if ids.limit(1).count() == 0:
+                continue
             rows = _kind_rows(sheets, sheet).join(ids, "file_id", "left_semi")
             (
                 rows.write.mode("overwrite")
@@ -129,13 +131,14 @@ def load_new_files(
                 .parquet(f"{target}/{sheet}")
             )
             counts.append(
-                spark.read.parquet(f"{target}/{sheet}")
+                spark.read.schema(rows.schema)
+                .parquet(f"{target}/{sheet}")
                 .join(ids, "file_id", "left_semi")
                 .groupBy("file_id")
                 .agg(F.count(F.lit(1)).alias("rows_loaded"))
             )
-        per_file = counts[0]
-        for c in counts[1:]:
+        per_file = spark.createDataFrame([], "file_id bigint, rows_loaded bigint")
+        for c in counts:
             per_file = per_file.unionByName(c)
         record = batch.join(per_file, "file_id", "left").select(
             "file_id",
