@@ -24,6 +24,12 @@ NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 COUNT_PATTERN = r"^[0-9]+(\.0)?$"
 
 _EDGES = f"^{WHITESPACE}+|{WHITESPACE}+$"
+# The same white space as literal characters, for the non-regex trim/translate.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -31,8 +37,9 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_space(c: Column | str) -> Column:
-    """Strip leading and trailing white space, including tabs and no-break spaces."""
-    return F.regexp_replace(_col(c), _EDGES, "")
+    """Strip leading and trailing white space, including tabs and no-break spaces
+    (a character-set trim, no regular expression)."""
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def numeric_value(c: Column | str) -> Column:
@@ -48,7 +55,7 @@ def numeric_value(c: Column | str) -> Column:
 def count_value(c: Column | str) -> Column:
     """Read a cell as a whole count: trimmed digits, optionally ending in ``.0``."""
     t = trim_space(c)
-    digits = F.regexp_extract(t, r"^([0-9]+)", 1)
+    digits = F.substring_index(t, ".", 1)
     return F.when(t.rlike(COUNT_PATTERN), digits.try_cast("bigint"))
 
 
@@ -60,7 +67,7 @@ def is_rejected_number(c: Column | str) -> Column:
 
 def normalized_code(c: Column | str) -> Column:
     """Occupation code with all white space removed and upper-cased."""
-    return F.upper(F.regexp_replace(_col(c), WHITESPACE, ""))
+    return F.upper(F.translate(_col(c), WHITESPACE_CHARS, ""))
 
 
 def is_suppressed(c: Column | str) -> Column:

@@ -141,23 +141,25 @@ def quality_thresholds(sheets: Sheets, max_null_pct: float = 50.0) -> DataFrame:
             )
         )
     for r in RATING_SHEETS:
-        prof = value_profile(sheets[r.sheet])
-        parts.append(
-            prof.select(
-                F.lit(r.fact).alias("table_name"),
+        # one aggregate per fact yields both of its rule rows
+        rows = F.col("rows")
+        pct = F.when(rows > 0, F.col("null_values") * 100.0 / rows)
+        both = F.array(
+            F.struct(
                 F.lit("non_empty").alias("rule"),
-                F.col("rows").cast("double").alias("measure"),
-                (F.col("rows") > 0).alias("passed"),
-            )
-        )
-        pct = F.when(F.col("rows") > 0, F.col("null_values") * 100.0 / F.col("rows"))
-        parts.append(
-            prof.select(
-                F.lit(r.fact).alias("table_name"),
+                rows.cast("double").alias("measure"),
+                (rows > 0).alias("passed"),
+            ),
+            F.struct(
                 F.lit("null_threshold").alias("rule"),
                 pct.alias("measure"),
                 F.coalesce(pct <= max_null_pct, F.lit(False)).alias("passed"),
-            )
+            ),
+        )
+        parts.append(
+            value_profile(sheets[r.sheet])
+            .select(F.explode(both).alias("x"))
+            .select(F.lit(r.fact).alias("table_name"), "x.rule", "x.measure", "x.passed")
         )
     return _union(parts)
 

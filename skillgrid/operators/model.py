@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skillgrid.functions.cells import count_value, numeric_value, sql_count, sql_number
 from skillgrid.spec import BY_SHEET, DIMENSIONS, RATING_SHEETS
 from skillgrid.sources.sheets import Sheets
-from skillgrid.sources.storage import shared_dir
+from skillgrid.sources.storage import bounded_broadcast
 
 
 def occupation_dimension(occupations: DataFrame) -> DataFrame:
@@ -64,49 +64,80 @@ def task_fact(ratings: DataFrame, keep_source: bool = False) -> DataFrame:
     return rating_fact(ratings, "task_id", keep_source)
 
 
+# Positions per numbering bucket (bounds the per-bucket window) and copies per
+# expansion chunk (bounds the rows one task emits for a heavily repeated row).
+KEY_BUCKET_ROWS = 1 << 20
+COPY_CHUNK = 1 << 16
+# The per-bucket offsets table is broadcast only within this bound.
+KEY_OFFSETS_MAX_ROWS = 4_000_000
+
+
 def with_surrogate_key(
-    df: DataFrame, order_by: list[str], name: str = "fact_id", partitions: int | None = None
+    df: DataFrame, order_by: list[str], name: str = "fact_id", bucket_rows: int = KEY_BUCKET_ROWS
 ) -> DataFrame:
-    """Number rows 1..N without gaps in ``order_by`` order, in parallel.
-
-    Rows are range-partitioned on the order columns plus a position tiebreaker
-    (so even a huge group of identical rows spreads over many tasks), sorted
-    within each partition and checkpointed to the shared folder, which pins
-    the partition contents against recomputation after a lost executor. Each
-    partition's row count then gives a running offset; the offsets table has
-    one row per partition and is broadcast back.
+    """Number rows 1..N without gaps in ``order_by`` order, fully in parallel.
+
+    ``order_by`` must end in an integral column (the source row number) and
+    rows equal in all ``order_by`` columns must be identical copies. The
+    numbering is a pure function of the data, so a lost executor recomputes
+    exactly the same numbers and nothing needs to be pinned:
+
+    1. copies are collapsed to one row per position with a count (map-side);
+    2. positions fall into buckets of ``bucket_rows`` consecutive row numbers;
+       per-bucket totals give each bucket's offset (a table of one row per
+       bucket, broadcast within a checked bound);
+    3. a running total within each bucket gives each position's first number;
+    4. copies expand in chunks of at most ``COPY_CHUNK`` rows, spread over
+       tasks, so even one row repeated a billion times is not one task's work.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tie = "_sk_tie"
-    ranged = (
-        df.withColumn(tie, F.monotonically_increasing_id())
-        .repartitionByRange(n_parts, *order_by, tie)
-        .sortWithinPartitions(*order_by, tie)
-        .withColumn("_sk_part", F.spark_partition_id())
-        .withColumn("_sk_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
-        .checkpoint(eager=True)
+    *prefix, last = order_by
+    other = [c for c in df.columns if c not in order_by]
+    # 1. one row per position: copies collapse in the map-side partial aggregate
+    positions = df.groupBy(*order_by).agg(
+        F.count(F.lit(1)).alias("_sk_copies"),
+        *([F.first(F.struct(*other)).alias("_sk_row")] if other else []),
     )
-    offsets = (
-        ranged.groupBy("_sk_part")
-        .agg(F.count(F.lit(1)).alias("_sk_rows"))
-        .withColumn(
-            "_sk_offset",
-            F.coalesce(
-                F.sum("_sk_rows").over(
-                    Window.orderBy("_sk_part").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select("_sk_part", "_sk_offset")
+    # 2. bucket offsets, computed on narrow key rows only
+    bucket_cols = [*prefix, "_sk_bucket"]
+    keys = positions.select(
+        *order_by, "_sk_copies", F.floor(F.col(last) / F.lit(bucket_rows)).alias("_sk_bucket")
+    )
+    sizes = keys.groupBy(*bucket_cols).agg(F.sum("_sk_copies").alias("_sk_size"))
+    offsets = sizes.select(
+        *bucket_cols,
+        F.coalesce(
+            F.sum("_sk_size").over(Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_sk_offset"),
+    )
+    offsets = bounded_broadcast(offsets, KEY_OFFSETS_MAX_ROWS)
+    # 3. first number of each position: bucket offset plus a running total in the bucket
+    within = Window.partitionBy(*bucket_cols).orderBy(last).rowsBetween(Window.unboundedPreceding, -1)
+    starts = keys.join(offsets, bucket_cols).select(
+        *order_by,
+        (F.col("_sk_offset") + F.coalesce(F.sum("_sk_copies").over(within), F.lit(0)) + 1).alias("_sk_start"),
+    )
+    numbered = positions.join(starts, order_by)
+    cols = [F.col(c) if c in order_by else F.col(f"_sk_row.{c}").alias(c) for c in df.columns]
+    # 4. expand copies; a heavily repeated row is cut into chunks spread over tasks
+    light = numbered.where(F.col("_sk_copies") <= F.lit(COPY_CHUNK)).select(
+        "*", F.explode(F.sequence(F.lit(0), (F.col("_sk_copies") - 1).cast("long"))).alias("_sk_i")
+    )
+    chunks = numbered.where(F.col("_sk_copies") > F.lit(COPY_CHUNK)).select(
+        "*",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_sk_copies") - 1) / F.lit(COPY_CHUNK)).cast("long"))).alias(
+            "_sk_chunk"
+        ),
     )
-    cols = [c for c in df.columns]
-    return (
-        ranged.join(F.broadcast(offsets), "_sk_part")
-        .select((F.col("_sk_offset") + F.col("_sk_pos") + 1).alias(name), *cols)
+    first_in_chunk = F.col("_sk_chunk") * F.lit(COPY_CHUNK)
+    in_chunk = F.least(F.lit(COPY_CHUNK), F.col("_sk_copies") - first_in_chunk)
+    heavy = (
+        chunks.repartition(F.xxhash64(*order_by, "_sk_chunk"))
+        .select("*", F.explode(F.sequence(F.lit(0), (in_chunk - 1).cast("long"))).alias("_sk_j"))
+        .withColumn("_sk_i", first_in_chunk + F.col("_sk_j"))
     )
+    out = [(F.col("_sk_start") + F.col("_sk_i")).cast("bigint").alias(name), *cols]
+    return light.select(*out).unionByName(heavy.select(*out))
 
 
 def surrogate_keys(task_ratings: DataFrame) -> DataFrame:
