@@ -102,27 +102,37 @@ def with_surrogate_key(
     keys = positions.select(
         *order_by, "_sk_copies", F.floor(F.col(last) / F.lit(bucket_rows)).alias("_sk_bucket")
     )
-    sizes = keys.groupBy(*bucket_cols).agg(F.sum("_sk_copies").alias("_sk_size"))
+    sizes = keys.groupBy(*bucket_cols).agg(
+        F.sum("_sk_copies").alias("_sk_size"), F.max("_sk_copies").alias("_sk_most")
+    )
     offsets = sizes.select(
         *bucket_cols,
+        "_sk_most",
         F.coalesce(
             F.sum("_sk_size").over(Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_sk_offset"),
     )
     offsets = bounded_broadcast(offsets, KEY_OFFSETS_MAX_ROWS)
+    most_copies = offsets.agg(F.max("_sk_most")).first()[0] or 0
+    offsets = offsets.drop("_sk_most")
     # 3. first number of each position: bucket offset plus a running total in the bucket
     within = Window.partitionBy(*bucket_cols).orderBy(last).rowsBetween(Window.unboundedPreceding, -1)
     starts = keys.join(offsets, bucket_cols).select(
         *order_by,
         (F.col("_sk_offset") + F.coalesce(F.sum("_sk_copies").over(within), F.lit(0)) + 1).alias("_sk_start"),
     )
-    numbered = positions.join(starts, order_by)
+    # positions are already hash-partitioned by the order columns; a shuffled
+    # hash join moves only the narrow start numbers, never the row contents
+    numbered = positions.join(starts.hint("shuffle_hash"), order_by)
     cols = [F.col(c) if c in order_by else F.col(f"_sk_row.{c}").alias(c) for c in df.columns]
     # 4. expand copies; a heavily repeated row is cut into chunks spread over tasks
     light = numbered.where(F.col("_sk_copies") <= F.lit(COPY_CHUNK)).select(
         "*", F.explode(F.sequence(F.lit(0), (F.col("_sk_copies") - 1).cast("long"))).alias("_sk_i")
     )
+    out = [(F.col("_sk_start") + F.col("_sk_i")).cast("bigint").alias(name), *cols]
+    if most_copies <= COPY_CHUNK:
+        return light.select(*out)
     chunks = numbered.where(F.col("_sk_copies") > F.lit(COPY_CHUNK)).select(
         "*",
         F.explode(F.sequence(F.lit(0), F.floor((F.col("_sk_copies") - 1) / F.lit(COPY_CHUNK)).cast("long"))).alias(
@@ -136,7 +146,6 @@ def with_surrogate_key(
         .select("*", F.explode(F.sequence(F.lit(0), (in_chunk - 1).cast("long"))).alias("_sk_j"))
         .withColumn("_sk_i", first_in_chunk + F.col("_sk_j"))
     )
-    out = [(F.col("_sk_start") + F.col("_sk_i")).cast("bigint").alias(name), *cols]
     return light.select(*out).unionByName(heavy.select(*out))
 
 
