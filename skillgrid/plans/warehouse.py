@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skillgrid.operators.model import rating_fact, warehouse_frames, with_surrogate_key
 from skillgrid.operators.profiles import occupation_profiles
 from skillgrid.operators.repair import with_quarantine_reason
+from skillgrid.plans.catalog import drop_tables
 from skillgrid.sources.sheets import Sheets
 from skillgrid.sources.storage import bounded_broadcast, shared_dir
 from skillgrid.spec import DIMENSIONS, KIND_TO_SHEET, RATING_SHEETS, WAREHOUSE_TABLES, BY_SHEET
@@ -69,8 +70,8 @@ def refresh_warehouse(sheets: Sheets, root: str, database: str = "skillgrid") ->
     loaded = not any(conflicts.values())
     if loaded:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        drop_tables(spark, database)
         for name in WAREHOUSE_TABLES:
-            spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
             spark.catalog.createTable(f"{database}.{name}", path=f"{stage}/{name}", source="parquet")
     rows = [(n, staged_rows[n], conflicts.get(n, 0), loaded) for n in WAREHOUSE_TABLES]
     return spark.createDataFrame(

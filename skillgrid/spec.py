@@ -175,3 +175,25 @@ HEADERS: dict[str, dict[str, str]] = {
     },
 }
 KIND_TO_SHEET: dict[str, str] = {v: k for k, v in SHEET_KINDS.items()}
+
+
+def _fact_schema(key: str) -> T.StructType:
+    return _schema(
+        ("fact_id", L), ("file_id", L), ("row_num", L), ("onet_soc_code", S), (key, S), ("scale_id", S),
+        ("data_value", T.DoubleType()), ("n", L), ("standard_error", T.DoubleType()), ("date", S),
+        ("domain_source", S),
+    )
+
+
+# Typed schemas of the nine warehouse tables (facts keep their source position).
+WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
+    "dim_occupations": _schema(("onet_soc_code", S), ("title", S), ("description", S)),
+    "dim_skills": _schema(("element_id", S), ("element_name", S)),
+    "dim_knowledge": _schema(("element_id", S), ("element_name", S)),
+    "dim_abilities": _schema(("element_id", S), ("element_name", S)),
+    "dim_tasks": _schema(("task_id", S), ("task", S), ("task_type", S), ("incumbents_responding", L)),
+    "fact_skills": _fact_schema("element_id"),
+    "fact_knowledge": _fact_schema("element_id"),
+    "fact_abilities": _fact_schema("element_id"),
+    "fact_task_ratings": _fact_schema("task_id"),
+}
