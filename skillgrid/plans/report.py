@@ -1,6 +1,6 @@
 """The 26-row data-quality report over the nine warehouse tables.
 
-Checks run table by table. Each table's counts, null share and value
+Checks run concurrently. Each fact table's counts, null share and value
 statistics come from one fused aggregate; foreign keys take one anti join and
 dimension keys one grouped count. Every check runs inside its own handler, so a
 check that fails (a missing table, a missing column, an unreadable file) is
@@ -11,6 +11,7 @@ results (one row per check, at most five sample keys) reach the driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,43 +96,51 @@ def _fact_profile(df: DataFrame) -> dict:
 
 
 def _offending(keys: DataFrame) -> tuple[int, list]:
-    """Number of offending keys and the first few in key order (nulls first)."""
-    n = keys.count()
-    sample = [r[0] for r in keys.orderBy(F.col(keys.columns[0]).asc_nulls_first()).limit(SAMPLE_KEYS).collect()]
-    return n, sample
+    """Number of offending keys and the first few in key order (nulls first).
+    The keys are cached so the count and the sample share one computation."""
+    cached = keys.cache()
+    try:
+        n = cached.count()
+        first = cached.orderBy(F.col(cached.columns[0]).asc_nulls_first()).limit(SAMPLE_KEYS)
+        return n, [r[0] for r in first.collect()]
+    finally:
+        cached.unpersist()
+
 
+def run_checks(tables: Mapping[str, TableSource], parallelism: int = 8) -> list[CheckResult]:
+    """Run all 26 checks in report order over table sources (callables returning frames).
 
-def run_checks(tables: Mapping[str, TableSource]) -> list[CheckResult]:
-    """Run all 26 checks in report order over table sources (callables returning frames)."""
+    Checks are independent, so they are submitted to Spark concurrently from a
+    small thread pool; each fact's count, null share and value statistics come
+    from one fused aggregate computed first.
+    """
     dims = [d.name for d in DIMENSIONS]
     facts = [r.fact for r in RATING_SHEETS]
-    profiles: dict[str, dict | None] = {}
 
-    def profile(name: str) -> dict:
-        if name not in profiles:
-            profiles[name] = None
-            profiles[name] = _fact_profile(tables[name]())
-        if profiles[name] is None:
-            raise RuntimeError(f"profile of {name} failed")
-        return profiles[name]
+    def fused(name: str):
+        try:
+            return _fact_profile(tables[name]())
+        except Exception as exc:  # kept; each check using it re-runs on its own
+            return exc
 
-    results: list[CheckResult] = []
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        profiles = dict(zip(facts, pool.map(fused, facts)))
+
+    def profile(name: str) -> dict:
+        p = profiles[name]
+        if isinstance(p, Exception):
+            raise p
+        return p
 
     def row_count(name: str):
         def run(res: CheckResult):
-            if name in facts:
-                try:
-                    res.count = int(profile(name)["rows"])
-                    return
-                except Exception:
-                    pass
+            if name in facts and not isinstance(profiles[name], Exception):
+                res.count = int(profiles[name]["rows"])
+                return
             res.count = int(tables[name]().count())
 
         return run
 
-    for name in dims + facts:
-        results.append(_guard(CheckResult(name, "row_count"), row_count(name)))
-
     def null_pct(name: str):
         def run(res: CheckResult):
             p = profile(name)
@@ -139,9 +148,6 @@ def run_checks(tables: Mapping[str, TableSource]) -> list[CheckResult]:
 
         return run
 
-    for name in facts:
-        results.append(_guard(CheckResult(name, "null_pct"), null_pct(name)))
-
     def fk(name: str):
         def run(res: CheckResult):
             fact_keys = tables[name]().select(F.col("onet_soc_code").alias("k")).distinct()
@@ -151,9 +157,6 @@ def run_checks(tables: Mapping[str, TableSource]) -> list[CheckResult]:
 
         return run
 
-    for name in facts:
-        results.append(_guard(CheckResult(name, "fk_onet_soc_code", key="onet_soc_code"), fk(name)))
-
     def stats(name: str):
         def run(res: CheckResult):
             p = profile(name)
@@ -161,9 +164,6 @@ def run_checks(tables: Mapping[str, TableSource]) -> list[CheckResult]:
 
         return run
 
-    for name in facts:
-        results.append(_guard(CheckResult(name, "numeric_stats"), stats(name)))
-
     def dup(name: str, key: str):
         def run(res: CheckResult):
             keys = (
@@ -179,11 +179,19 @@ def run_checks(tables: Mapping[str, TableSource]) -> list[CheckResult]:
 
         return run
 
-    order = ["dim_skills", "dim_knowledge", "dim_abilities", "dim_tasks", "dim_occupations"]
     keys = {d.name: d.key for d in DIMENSIONS}
-    for name in order:
-        results.append(_guard(CheckResult(name, "duplicate_key", key=keys[name]), dup(name, keys[name])))
-    return results
+    plan = (
+        [(CheckResult(n, "row_count"), row_count(n)) for n in dims + facts]
+        + [(CheckResult(n, "null_pct"), null_pct(n)) for n in facts]
+        + [(CheckResult(n, "fk_onet_soc_code", key="onet_soc_code"), fk(n)) for n in facts]
+        + [(CheckResult(n, "numeric_stats"), stats(n)) for n in facts]
+        + [
+            (CheckResult(n, "duplicate_key", key=keys[n]), dup(n, keys[n]))
+            for n in ("dim_skills", "dim_knowledge", "dim_abilities", "dim_tasks", "dim_occupations")
+        ]
+    )
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(lambda item: _guard(*item), plan))
 
 
 def report_frame(spark: SparkSession, results: list[CheckResult]) -> DataFrame:
