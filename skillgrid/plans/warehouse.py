@@ -46,14 +46,19 @@ def _conflicting_keys(df: DataFrame, key: str) -> int:
     )
 
 
-def refresh_warehouse(sheets: Sheets, root: str, database: str = "skillgrid") -> DataFrame:
+class KeyConflictError(ValueError):
+    """A dimension key occurs on more than one dimension row."""
+
+
+def refresh_warehouse(sheets: Sheets, root: str, database: str = "skillgrid", strict: bool = False) -> DataFrame:
     """Full reload of the nine warehouse tables, replacing them only if every
     dimension key is unique.
 
     All nine tables are staged under a fresh folder first (facts numbered
     1..N in source order), dimension keys are checked on the staged data, and
     only then are the catalog tables of ``database`` pointed at the new
-    folder. A conflict leaves the previous tables untouched.
+    folder. A conflict leaves the previous tables untouched (and raises
+    :class:`KeyConflictError` when ``strict``).
     """
     spark = sheets.spark
     stage = f"{root.rstrip('/')}/staged-{uuid.uuid4().hex}"
@@ -68,6 +73,8 @@ def refresh_warehouse(sheets: Sheets, root: str, database: str = "skillgrid") ->
         d.name: _conflicting_keys(spark.read.parquet(f"{stage}/{d.name}"), d.key) for d in DIMENSIONS
     }
     loaded = not any(conflicts.values())
+    if strict and not loaded:
+        raise KeyConflictError(f"conflicting dimension keys: { {k: v for k, v in conflicts.items() if v} }")
     if loaded:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         drop_tables(spark, database)

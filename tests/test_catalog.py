@@ -17,3 +17,24 @@ def test_reset_creates_nine_empty_typed_tables(spark, tmp_path):
     drop_tables(spark, "reset_db")
     drop_tables(spark, "reset_db")
     assert not [t for t in spark.catalog.listTables("reset_db")]
+
+
+def test_append_matches_columns_by_name(spark, tmp_path):
+    reset_schema(spark, "append_db", str(tmp_path / "wh"))
+    rows = spark.createDataFrame([("E1", "Logic")], "element_name string, element_id string")
+    from skillgrid.plans.catalog import append_rows
+
+    assert append_rows(rows.select("element_name", "element_id"), "append_db.dim_skills") == 1
+    got = spark.table("append_db.dim_skills").collect()
+    assert [(r.element_id, r.element_name) for r in got] == [("E1", "Logic")]
+
+
+def test_strict_refresh_raises_on_conflicts(spark, tmp_path):
+    import pytest
+
+    from conftest import data_dir
+    from skillgrid.plans.warehouse import KeyConflictError, refresh_warehouse
+    from skillgrid.sources.sheets import Sheets
+
+    with pytest.raises(KeyConflictError):
+        refresh_warehouse(Sheets(spark, data_dir("sf0.001")), str(tmp_path / "wh"), "strict_db", strict=True)
