@@ -21,7 +21,7 @@ def test_reset_creates_nine_empty_typed_tables(spark, tmp_path):
 
 def test_append_matches_columns_by_name(spark, tmp_path):
     reset_schema(spark, "append_db", str(tmp_path / "wh"))
-    rows = spark.createDataFrame([("E1", "Logic")], "element_name string, element_id string")
+    rows = spark.createDataFrame([("Logic", "E1")], "element_name string, element_id string")
     from skillgrid.plans.catalog import append_rows
 
     assert append_rows(rows.select("element_name", "element_id"), "append_db.dim_skills") == 1
