@@ -160,12 +160,46 @@ def _rating_key(df: DataFrame) -> DataFrame:
     )
 
 
+def with_previous(
+    df: DataFrame, keys: list[str], order: list[str], value: str, partitions: int | None = None
+) -> DataFrame:
+    """Add the previous row's ``value`` within each key in ``order`` order
+    (``prev_value``) and whether such a row exists (``has_prev``).
+
+    A per-key window would put all rows of one key in one task. Instead rows
+    are range-partitioned on (key, order), so a key with very many rows spans
+    several tasks; the lag runs per (task, key) segment, and each segment's
+    first row takes the last value of the same key's preceding segment from a
+    small table with one row per segment.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_seg", F.spark_partition_id())
+    inner = Window.partitionBy("_seg", *keys).orderBy(*order)
+    local = ranged.withColumn("_lag", F.lag(value).over(inner)).withColumn(
+        "_first", F.row_number().over(inner) == 1
+    )
+    segments = ranged.groupBy("_seg", *keys).agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    across = Window.partitionBy(*keys).orderBy("_seg")
+    carry = segments.select(
+        "_seg",
+        *keys,
+        F.lag("_last").over(across).alias("_carry"),
+        F.lag(F.lit(1)).over(across).isNotNull().alias("_has_carry"),
+    )
+    joined = local.join(carry, ["_seg", *keys], "left")
+    return joined.select(
+        *df.columns,
+        F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")).alias("prev_value"),
+        F.when(F.col("_first"), F.col("_has_carry")).otherwise(F.lit(True)).alias("has_prev"),
+    )
+
+
 def correction_changes(task_ratings: DataFrame, files: DataFrame) -> DataFrame:
     """For each correction-file row, the previous delivered value of its key.
 
     Exact copies of a sheet row (same file and row) share one position in
-    delivery order, so they are collapsed before the window and expanded after
-    it; a copy is never its own predecessor.
+    delivery order, so they are collapsed first and expanded at the end; a copy
+    is never its own predecessor.
     """
     keyed = _rating_key(delivery_order(task_ratings, files)).where(
         F.col("code").isNotNull() & F.col("task_id").isNotNull() & F.col("scale_id").isNotNull()
@@ -173,20 +207,19 @@ def correction_changes(task_ratings: DataFrame, files: DataFrame) -> DataFrame:
     positions = keyed.groupBy(
         "code", "task_id", "scale_id", "delivered_at", "file_id", "row_num", "is_correction"
     ).agg(F.first("value", ignorenulls=True).alias("value"), F.count(F.lit(1)).alias("copies"))
-    w = Window.partitionBy("code", "task_id", "scale_id").orderBy("delivered_at", "file_id", "row_num")
-    with_prev = positions.withColumn("old_value", F.lag("value").over(w)).withColumn(
-        "has_prev", F.lag(F.lit(1)).over(w).isNotNull()
+    with_prev = with_previous(
+        positions, ["code", "task_id", "scale_id"], ["delivered_at", "file_id", "row_num"], "value"
     )
     out = with_prev.where(F.col("is_correction") & F.col("has_prev"))
     return out.select(
         F.col("code").alias("onet_soc_code"),
         "task_id",
         "scale_id",
-        "old_value",
+        F.col("prev_value").alias("old_value"),
         F.col("value").alias("new_value"),
         "file_id",
         "row_num",
-        (~F.col("old_value").eqNullSafe(F.col("value"))).alias("changed"),
+        (~F.col("prev_value").eqNullSafe(F.col("value"))).alias("changed"),
         F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("_copy"),
     ).drop("_copy")
 
