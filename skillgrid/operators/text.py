@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 from skillgrid.operators.model import _union
 from skillgrid.sources.sheets import Sheets
 from skillgrid.spec import ELEMENT_SHEETS
+from skillgrid.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _WORDS = r"[^\W_]+"
 

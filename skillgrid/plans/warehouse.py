@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillgrid.operators.model import rating_fact, warehouse_frames, with_surrogate_key
@@ -25,15 +25,11 @@ FACTS = {r.fact for r in RATING_SHEETS}
 BATCH_FILES_MAX_ROWS = 1_000_000
 
 
-def _write_observed(df: DataFrame, path: str, **partition) -> int:
-    """Write ``df`` as Parquet and return the rows written, counted during the write."""
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
-    if partition.get("by"):
-        writer = writer.partitionBy(*partition["by"])
-    writer.parquet(path)
-    return int(obs.get["rows"])
+def _write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` as Parquet and return the rows written, counted from the
+    written files (row counts come from the Parquet footers)."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def _conflicting_keys(df: DataFrame, key: str) -> int:
@@ -68,7 +64,7 @@ def refresh_warehouse(sheets: Sheets, root: str, database: str = "skillgrid", st
         df = frames[name]
         if name in FACTS:
             df = with_surrogate_key(df, ["file_id", "row_num"])
-        staged_rows[name] = _write_observed(df, f"{stage}/{name}")
+        staged_rows[name] = _write_counted(df, f"{stage}/{name}")
     conflicts = {
         d.name: _conflicting_keys(spark.read.parquet(f"{stage}/{d.name}"), d.key) for d in DIMENSIONS
     }
@@ -229,7 +225,7 @@ def deduplicate_ratings(sheets: Sheets, target: str) -> DataFrame:
     for r in RATING_SHEETS:
         raw = sheets[r.sheet]
         total = raw.count()
-        distinct_rows = _write_observed(raw.dropDuplicates(), f"{target}/{r.fact}")
+        distinct_rows = _write_counted(raw.dropDuplicates(), f"{target}/{r.fact}")
         rows.append((r.sheet, total, distinct_rows, total - distinct_rows))
     return spark.createDataFrame(rows, "table_name string, rows bigint, distinct_rows bigint, removed bigint")
 

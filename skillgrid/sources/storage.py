@@ -16,12 +16,12 @@ def shared_dir(spark: SparkSession) -> str:
     under the SQL warehouse directory is taken and registered as the
     checkpoint directory, so ``DataFrame.checkpoint`` works too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_skillgrid_checkpoints")
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
