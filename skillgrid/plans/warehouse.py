@@ -8,6 +8,7 @@ cluster's shared folder, see :func:`skillgrid.sources.storage.run_dir`).
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,7 +47,9 @@ class KeyConflictError(ValueError):
     """A dimension key occurs on more than one dimension row."""
 
 
-def refresh_warehouse(sheets: Sheets, root: str, database: str = "skillgrid", strict: bool = False) -> DataFrame:
+def refresh_warehouse(
+    sheets: Sheets, root: str, database: str = "skillgrid", strict: bool = False, parallelism: int = 4
+) -> DataFrame:
     """Full reload of the nine warehouse tables, replacing them only if every
     dimension key is unique.
 
@@ -59,15 +62,19 @@ def refresh_warehouse(sheets: Sheets, root: str, database: str = "skillgrid", st
     spark = sheets.spark
     stage = f"{root.rstrip('/')}/staged-{uuid.uuid4().hex}"
     frames = warehouse_frames(sheets)
-    staged_rows: dict[str, int] = {}
-    for name in WAREHOUSE_TABLES:
+    def stage_table(name: str) -> int:
         df = frames[name]
         if name in FACTS:
             df = with_surrogate_key(df, ["file_id", "row_num"])
-        staged_rows[name] = _write_counted(df, f"{stage}/{name}")
-    conflicts = {
-        d.name: _conflicting_keys(spark.read.parquet(f"{stage}/{d.name}"), d.key) for d in DIMENSIONS
-    }
+        return _write_counted(df, f"{stage}/{name}")
+
+    def conflicts_of(dim) -> int:
+        return _conflicting_keys(spark.read.parquet(f"{stage}/{dim.name}"), dim.key)
+
+    # The nine tables are independent: their jobs are submitted concurrently.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        staged_rows = dict(zip(WAREHOUSE_TABLES, pool.map(stage_table, WAREHOUSE_TABLES)))
+        conflicts = dict(zip([d.name for d in DIMENSIONS], pool.map(conflicts_of, DIMENSIONS)))
     loaded = not any(conflicts.values())
     if strict and not loaded:
         raise KeyConflictError(f"conflicting dimension keys: { {k: v for k, v in conflicts.items() if v} }")
