@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillgrid.functions.cells import numeric_value, sql_number
-from skillgrid.operators.model import _union, dimension_frame, rating_fact
+from skillgrid.operators.model import _union, dimension_frame
 from skillgrid.sources.sheets import Sheets
 from skillgrid.spec import DIMENSIONS, FOREIGN_KEYS, RATING_SHEETS, BY_DIMENSION
 
@@ -164,10 +164,6 @@ def quality_thresholds(sheets: Sheets, max_null_pct: float = 50.0) -> DataFrame:
     return _union(parts)
 
 
-def fact_frames(sheets: Sheets) -> dict[str, DataFrame]:
-    return {r.fact: rating_fact(sheets[r.sheet], r.key) for r in RATING_SHEETS}
-
-
 # --- reference SQL (DuckDB) stating the same results, used by the tests ------
 
 _SHEETS = ("skill_sheet", "knowledge_sheet", "ability_sheet", "task_rating_sheet")

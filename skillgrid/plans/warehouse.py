@@ -217,12 +217,6 @@ def quarantine_task_ratings(task_ratings: DataFrame, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/outcome=quarantined").select("file_id", "row_num", "reason")
 
 
-def quarantine_frame(task_ratings: DataFrame) -> DataFrame:
-    return with_quarantine_reason(task_ratings).where(F.col("reason").isNotNull()).select(
-        "file_id", "row_num", "reason"
-    )
-
-
 def deduplicate_ratings(sheets: Sheets, target: str) -> DataFrame:
     """Drop exact repeated rows from each rating sheet, write the result as the
     fact table, and report rows before and after. Copies collapse map-side in

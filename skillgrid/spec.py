@@ -137,11 +137,6 @@ SHEET_KINDS: dict[str, str] = {
 }
 DATA_SHEETS: tuple[str, ...] = tuple(SHEET_KINDS)
 
-# Typed fact columns, in warehouse order; ``{key}`` is element_id or task_id.
-FACT_COLUMNS = (
-    "onet_soc_code", "{key}", "scale_id", "data_value", "n", "standard_error", "date", "domain_source",
-)
-
 # Declared foreign keys of the facts: (fact, column, dimension, dimension column).
 FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = tuple(
     fk
