@@ -269,12 +269,13 @@ def listed_codes(occupations: DataFrame) -> DataFrame:
 
 
 def element_coverage(sheets: Sheets) -> DataFrame:
-    """Per sheet and element: listed occupations rated on it, and their share."""
+    """Per sheet and element (a missing element id is its own group): listed
+    occupations rated on it, and their share."""
     listed = listed_codes(sheets.occupation_sheet)
     n_listed = listed.count()
     parts = []
     for r in ELEMENT_SHEETS:
-        rows = _coded(sheets[r.sheet], "element_id").where(F.col("element_id").isNotNull())
+        rows = _coded(sheets[r.sheet], "element_id")
         rated = (
             rows.where(F.col("v").isNotNull())
             .select("element_id", "onet_soc_code")
@@ -283,9 +284,13 @@ def element_coverage(sheets: Sheets) -> DataFrame:
             .groupBy("element_id")
             .agg(F.count(F.lit(1)).alias("rated"))
         )
+        # a missing element id is kept as its own group (null-safe join)
         elements = rows.select("element_id").distinct()
+        joined = elements.join(rated, elements["element_id"].eqNullSafe(rated["element_id"]), "left").select(
+            elements["element_id"], "rated"
+        )
         parts.append(
-            elements.join(rated, "element_id", "left").select(
+            joined.select(
                 F.lit(r.sheet).alias("table_name"),
                 "element_id",
                 F.coalesce("rated", F.lit(0)).cast("bigint").alias("rated"),
@@ -455,10 +460,10 @@ n AS (SELECT count(*) AS l FROM listed)
 """ + "\nUNION ALL\n".join(
     f"""SELECT '{s}' AS table_name, e.element_id, coalesce(r.rated, 0) AS rated,
        coalesce(r.rated, 0) / (SELECT l FROM n) AS coverage
-FROM (SELECT DISTINCT element_id FROM {s} WHERE element_id IS NOT NULL) e
+FROM (SELECT DISTINCT element_id FROM {s}) e
 LEFT JOIN (SELECT element_id, count(DISTINCT {_C}) AS rated FROM {s}
-           WHERE element_id IS NOT NULL AND {_V} IS NOT NULL AND {_C} IN (SELECT c FROM listed)
-           GROUP BY element_id) r ON e.element_id = r.element_id"""
+           WHERE {_V} IS NOT NULL AND {_C} IN (SELECT c FROM listed)
+           GROUP BY element_id) r ON e.element_id IS NOT DISTINCT FROM r.element_id"""
     for s in ("skill_sheet", "knowledge_sheet", "ability_sheet")
 )
 
