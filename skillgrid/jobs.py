@@ -303,6 +303,11 @@ def file_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return deliveries.file_quality_audit(Sheets(spark, base_dir))
 
 
+def file_acceptance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accept or reject each delivered rating file from its quality counts."""
+    return deliveries.file_acceptance(deliveries.file_quality_audit(Sheets(spark, base_dir)))
+
+
 def correction_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Values changed by correction files against the previous delivered value."""
     s = Sheets(spark, base_dir)

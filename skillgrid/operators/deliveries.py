@@ -138,6 +138,33 @@ def file_quality_audit(sheets: Sheets) -> DataFrame:
     return _union(parts)
 
 
+# Default acceptance limits for a delivered rating file, as shares of its rows.
+ACCEPTANCE_LIMITS = {"null_share": 0.10, "rejected_share": 0.02, "orphan_share": 0.10, "suppressed_share": 0.25}
+
+
+def file_acceptance(audit: DataFrame, limits: dict | None = None) -> DataFrame:
+    """Accept or reject each delivered rating file from its quality counts.
+
+    A file is rejected when it has no rows or when any share (null values,
+    unreadable values, orphan codes, suppressed rows) exceeds its limit;
+    ``reasons`` names every limit broken.
+    """
+    limits = {**ACCEPTANCE_LIMITS, **(limits or {})}
+    rows = F.col("rows")
+    shares = {
+        "null_share": F.col("null_values") / rows,
+        "rejected_share": F.col("rejected_values") / rows,
+        "orphan_share": F.col("orphan_codes") / rows,
+        "suppressed_share": F.col("suppressed") / rows,
+    }
+    with_shares = audit.select(
+        "file_id", "rows", *[F.when(rows > 0, expr).alias(name) for name, expr in shares.items()]
+    )
+    broken = [F.when(F.col(name) > F.lit(limits[name]), F.lit(name)) for name in shares]
+    reasons = F.array_compact(F.array(F.when(rows == 0, F.lit("no_rows")), *broken))
+    return with_shares.withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0)
+
+
 def delivery_order(ratings: DataFrame, files: DataFrame) -> DataFrame:
     """Rating rows with their file's delivery time and correction flag; rows of
     unlisted files drop. The file list is broadcast after a size check."""

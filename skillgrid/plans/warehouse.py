@@ -217,17 +217,21 @@ def quarantine_task_ratings(task_ratings: DataFrame, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/outcome=quarantined").select("file_id", "row_num", "reason")
 
 
-def deduplicate_ratings(sheets: Sheets, target: str) -> DataFrame:
+def deduplicate_ratings(sheets: Sheets, target: str, parallelism: int = 4) -> DataFrame:
     """Drop exact repeated rows from each rating sheet, write the result as the
     fact table, and report rows before and after. Copies collapse map-side in
-    the partial aggregation, so a heavily repeated row does not skew a task."""
+    the partial aggregation, so a heavily repeated row does not skew a task;
+    the four sheets are processed concurrently."""
     spark = sheets.spark
-    rows = []
-    for r in RATING_SHEETS:
+
+    def dedup(r) -> tuple:
         raw = sheets[r.sheet]
         total = raw.count()
         distinct_rows = _write_counted(raw.dropDuplicates(), f"{target}/{r.fact}")
-        rows.append((r.sheet, total, distinct_rows, total - distinct_rows))
+        return (r.sheet, total, distinct_rows, total - distinct_rows)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(dedup, RATING_SHEETS))
     return spark.createDataFrame(rows, "table_name string, rows bigint, distinct_rows bigint, removed bigint")
 
 

@@ -97,3 +97,15 @@ def test_unknown_element_is_an_orphan(spark, golden):
     # element dims come from the same sheet, so only the unknown occupation codes are orphans
     assert fk[("fact_skills", "onet_soc_code")] == (2, 2)
     assert fk[("fact_skills", "element_id")] == (0, 0)
+
+
+def test_file_acceptance_names_broken_limits(spark):
+    from skillgrid.operators.deliveries import file_acceptance
+
+    # Made-up audit rows: a clean file, an empty one, one with many orphans.
+    audit = spark.createDataFrame(
+        [(1, 100, 1, 0, 2, 3), (2, 0, 0, 0, 0, 0), (3, 10, 0, 0, 5, 0)],
+        "file_id bigint, rows bigint, null_values bigint, rejected_values bigint, orphan_codes bigint, suppressed bigint",
+    )
+    got = {r.file_id: (r.accepted, r.reasons) for r in file_acceptance(audit).collect()}
+    assert got == {1: (True, []), 2: (False, ["no_rows"]), 3: (False, ["orphan_share"])}
