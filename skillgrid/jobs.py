@@ -452,19 +452,20 @@ def stream_delivery_counts(spark: SparkSession, base_dir: str, target: str | Non
 
 def similar_occupations(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Each occupation's k most similar occupations by skill profile (exact)."""
-    vectors = similarity.skill_vectors(Sheets(spark, base_dir).skill_sheet)
+    # one row of bounded width per occupation; reused by the count and the block product
+    vectors = similarity.skill_vectors(Sheets(spark, base_dir).skill_sheet).cache()
     return similarity.exact_similar(vectors, k)
 
 
 def similar_occupations_approx(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Approximate most similar occupations by skill profile (LSH)."""
-    vectors = similarity.skill_vectors(Sheets(spark, base_dir).skill_sheet)
+    vectors = similarity.skill_vectors(Sheets(spark, base_dir).skill_sheet).cache()
     return similarity.approx_similar(vectors, k)
 
 
 def occupation_clusters(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
     """Occupations clustered into k groups by skill profile."""
-    vectors = similarity.skill_vectors(Sheets(spark, base_dir).skill_sheet)
+    vectors = similarity.skill_vectors(Sheets(spark, base_dir).skill_sheet).cache()
     return similarity.kmeans_clusters(vectors, k)
 
 
