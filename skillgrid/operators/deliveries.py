@@ -187,18 +187,37 @@ def _rating_key(df: DataFrame) -> DataFrame:
     )
 
 
+# A key with more rows than this is split over several tasks when ordering it.
+HOT_KEY_ROWS = 2_000_000
+
+
 def with_previous(
-    df: DataFrame, keys: list[str], order: list[str], value: str, partitions: int | None = None
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    value: str,
+    partitions: int | None = None,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add the previous row's ``value`` within each key in ``order`` order
     (``prev_value``) and whether such a row exists (``has_prev``).
 
-    A per-key window would put all rows of one key in one task. Instead rows
-    are range-partitioned on (key, order), so a key with very many rows spans
-    several tasks; the lag runs per (task, key) segment, and each segment's
-    first row takes the last value of the same key's preceding segment from a
-    small table with one row per segment.
+    The largest key is measured first (a narrow count per key). When every key
+    fits ``hot_key_rows``, a plain per-key window does the work. Otherwise a
+    per-key window would put a hot key's rows in one task, so rows are
+    range-partitioned on (key, order) instead: a hot key spans several tasks,
+    the lag runs per (task, key) segment, and each segment's first row takes
+    the last value of the same key's preceding segment from a small table with
+    one row per segment.
     """
+    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    if largest <= hot_key_rows:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.select(
+            *df.columns,
+            F.lag(value).over(w).alias("prev_value"),
+            F.lag(F.lit(1)).over(w).isNotNull().alias("has_prev"),
+        )
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *keys, *order).withColumn("_seg", F.spark_partition_id())
     inner = Window.partitionBy("_seg", *keys).orderBy(*order)

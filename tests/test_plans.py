@@ -162,11 +162,13 @@ def test_previous_value_across_segments_matches_a_plain_lag(spark):
     rows = [("hot", i, float(i % 7) if i % 5 else None) for i in range(400)]
     rows += [(k, i, float(i)) for k in ("a", "b") for i in range(3)]
     df = spark.createDataFrame(rows, "k string, o int, v double")
-    got = {(r.k, r.o): (r.prev_value, r.has_prev) for r in with_previous(df, ["k"], ["o"], "v", partitions=6).collect()}
     by_key: dict = {}
     for k, o, v in sorted(rows):
         by_key.setdefault(k, []).append((o, v))
-    for k, seq in by_key.items():
-        for i, (o, _) in enumerate(seq):
-            want = (seq[i - 1][1], True) if i else (None, False)
-            assert got[(k, o)] == want
+    for hot in (50, 10_000):  # split path and plain-window path
+        out = with_previous(df, ["k"], ["o"], "v", partitions=6, hot_key_rows=hot)
+        got = {(r.k, r.o): (r.prev_value, r.has_prev) for r in out.collect()}
+        for k, seq in by_key.items():
+            for i, (o, _) in enumerate(seq):
+                want = (seq[i - 1][1], True) if i else (None, False)
+                assert got[(k, o)] == want
