@@ -287,3 +287,53 @@ def warehouse_sql(sheets: Sheets, text: str = DEFAULT_WAREHOUSE_SQL) -> DataFram
 SKILL_SHEET_PREVIEW_SQL = """
 SELECT *, (SELECT count(*) FROM skill_sheet) AS total_rows FROM skill_sheet
 ORDER BY file_id, row_num LIMIT 5"""
+
+_FACT_SHEETS = (
+    ("fact_skills", "skill_sheet"), ("fact_knowledge", "knowledge_sheet"),
+    ("fact_abilities", "ability_sheet"), ("fact_task_ratings", "task_rating_sheet"),
+)
+
+ROWS_PER_SCALE_PARTITION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{fact}' AS table_name, scale_id, count(*) AS rows FROM {sheet} GROUP BY scale_id"
+    for fact, sheet in _FACT_SHEETS
+)
+
+LOADED_FILES_SQL = """
+WITH c AS (""" + "\nUNION ALL\n".join(
+    f"SELECT '{kind}' AS kind, file_id, count(*) AS rows FROM {sheet} GROUP BY file_id"
+    for kind, sheet in (
+        ("Occupation Data", "occupation_sheet"), ("Task Statements", "task_sheet"), ("Skills", "skill_sheet"),
+        ("Knowledge", "knowledge_sheet"), ("Abilities", "ability_sheet"), ("Task Ratings", "task_rating_sheet"),
+    )
+) + """)
+SELECT f.file_id, f.sheet_kind, CAST(coalesce(c.rows, 0) AS BIGINT) AS rows_loaded,
+       CASE WHEN coalesce(c.rows, 0) > 0 THEN 'loaded' ELSE 'empty' END AS status
+FROM workbook_files f LEFT JOIN c ON f.file_id = c.file_id AND f.sheet_kind = c.kind"""
+
+STAGED_WAREHOUSE_SQL = """
+WITH dim_skills AS (SELECT DISTINCT element_id, element_name FROM skill_sheet),
+dim_knowledge AS (SELECT DISTINCT element_id, element_name FROM knowledge_sheet),
+dim_abilities AS (SELECT DISTINCT element_id, element_name FROM ability_sheet),
+t AS (""" + "\nUNION ALL\n".join(
+    [
+        f"""SELECT {i} AS ord, '{name}' AS table_name, (SELECT count(*) FROM {src}) AS staged_rows,
+  (SELECT count(*) FROM (SELECT {key} FROM {src} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1))
+    AS conflicting_keys"""
+        for i, (name, src, key) in enumerate(
+            (
+                ("dim_occupations", "occupation_sheet", "onet_soc_code"),
+                ("dim_skills", "dim_skills", "element_id"),
+                ("dim_knowledge", "dim_knowledge", "element_id"),
+                ("dim_abilities", "dim_abilities", "element_id"),
+                ("dim_tasks", "task_sheet", "task_id"),
+            )
+        )
+    ]
+    + [
+        f"SELECT {5 + i} AS ord, '{fact}', (SELECT count(*) FROM {sheet}), 0"
+        for i, (fact, sheet) in enumerate(_FACT_SHEETS)
+    ]
+) + """)
+SELECT table_name, staged_rows, CAST(conflicting_keys AS BIGINT) AS conflicting_keys,
+       (SELECT sum(conflicting_keys) FROM t) = 0 AS loaded
+FROM t"""
