@@ -475,3 +475,17 @@ FROM (SELECT avg({_V}) FILTER (WHERE scale_id = 'IM') AS i, avg({_V}) FILTER (WH
 WHERE i IS NOT NULL AND l IS NOT NULL"""
     for s in ("skill_sheet", "knowledge_sheet", "ability_sheet")
 )
+
+OCCUPATION_PROFILES_SQL = f"""
+WITH u AS (
+  SELECT {_C} AS c, 'skills' AS domain, element_id, {_V} AS v FROM skill_sheet WHERE scale_id = 'IM'
+  UNION ALL SELECT {_C}, 'knowledge', element_id, {_V} FROM knowledge_sheet WHERE scale_id = 'IM'
+  UNION ALL SELECT {_C}, 'abilities', element_id, {_V} FROM ability_sheet WHERE scale_id = 'IM'),
+m AS (SELECT c, domain, element_id, avg(v) AS importance FROM u
+      WHERE c IS NOT NULL AND v IS NOT NULL GROUP BY c, domain, element_id),
+t AS (SELECT {_C} AS c, arg_min(struct_pack(title := title), (file_id, row_num)).title AS title
+      FROM occupation_sheet WHERE onet_soc_code IS NOT NULL GROUP BY 1)
+SELECT m.c AS onet_soc_code, any_value(t.title) AS title,
+       list(struct_pack(domain := m.domain, element_id := m.element_id, importance := m.importance)
+            ORDER BY m.domain, m.element_id NULLS FIRST) AS elements
+FROM m LEFT JOIN t ON m.c = t.c GROUP BY m.c"""

@@ -101,3 +101,8 @@ TASK_STATEMENT_CONFLICTS_SQL = _conflicts_sql("task_sheet", "task_id", "task", N
 ELEMENT_NAME_CONFLICTS_SQL = "\nUNION ALL\n".join(
     _conflicts_sql(s, "element_id", "element_name", s) for s in ("skill_sheet", "knowledge_sheet", "ability_sheet")
 )
+
+SOFTWARE_DEVELOPER_TITLES_SQL = r"""
+SELECT file_id, row_num, onet_soc_code, title FROM occupation_sheet
+WHERE title IS NOT NULL
+  AND list_has_all(regexp_extract_all(strip_accents(lower(title)), '[\pL\pN]+'), ['software', 'developers'])"""
