@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skillgrid.functions.cells import sql_number
 from skillgrid.spec import DIMENSIONS, RATING_SHEETS
 
 SAMPLE_KEYS = 5
@@ -259,3 +260,77 @@ def write_report_csv(rendered: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+# --- reference SQL (DuckDB) stating the same results, used by the tests ------
+
+
+def _report_sql() -> str:
+    v = sql_number("data_value")
+    facts = (
+        ("fact_skills", "skill_sheet"), ("fact_knowledge", "knowledge_sheet"),
+        ("fact_abilities", "ability_sheet"), ("fact_task_ratings", "task_rating_sheet"),
+    )
+    dims = (
+        ("dim_occupations", "occupation_sheet"), ("dim_skills", "dim_skills"), ("dim_knowledge", "dim_knowledge"),
+        ("dim_abilities", "dim_abilities"), ("dim_tasks", "task_sheet"),
+    )
+    rows = []
+    seq = 0
+    for name, src in dims + facts:
+        seq += 1
+        rows.append(
+            f"SELECT {seq}, '{name}', 'row_count', (SELECT count(*) FROM {src}), "
+            "NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::BIGINT, 'OK'"
+        )
+    for name, src in facts:
+        seq += 1
+        num = f"(CAST(count(*) FILTER (WHERE {v} IS NULL) AS BIGINT) * 10000)"
+        q, r = f"({num} // count(*))", f"({num} % count(*))"
+        pct = (
+            f"CASE WHEN count(*) > 0 THEN ({q} + CASE WHEN 2 * {r} > count(*) OR (2 * {r} = count(*) AND {q} % 2 = 1)"
+            " THEN 1 ELSE 0 END) / 100.0 END"
+        )
+        rows.append(
+            f"SELECT {seq}, '{name}', 'null_pct', NULL::BIGINT, (SELECT {pct} FROM {src}), "
+            "NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::BIGINT, 'OK'"
+        )
+    for name, src in facts:
+        seq += 1
+        bad = (
+            f"(SELECT count(*) FROM (SELECT DISTINCT onet_soc_code FROM {src}) d WHERE onet_soc_code IS NULL OR "
+            "onet_soc_code NOT IN (SELECT onet_soc_code FROM occupation_sheet WHERE onet_soc_code IS NOT NULL))"
+        )
+        rows.append(
+            f"SELECT {seq}, '{name}', 'fk_onet_soc_code', NULL::BIGINT, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, "
+            f"NULL::DOUBLE, {bad}, CASE WHEN {bad} > 0 THEN 'MISMATCH' ELSE 'OK' END"
+        )
+    for name, src in facts:
+        seq += 1
+        rows.append(
+            f"SELECT {seq}, '{name}', 'numeric_stats', NULL::BIGINT, NULL::DOUBLE, (SELECT min({v}) FROM {src}), "
+            f"(SELECT max({v}) FROM {src}), (SELECT avg({v}) FROM {src}), NULL::BIGINT, 'OK'"
+        )
+    keys = {"dim_occupations": "onet_soc_code", "dim_tasks": "task_id"}
+    for name in ("dim_skills", "dim_knowledge", "dim_abilities", "dim_tasks", "dim_occupations"):
+        seq += 1
+        src = dict(dims)[name]
+        key = keys.get(name, "element_id")
+        bad = f"(SELECT count(*) FROM (SELECT {key} FROM {src} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1))"
+        rows.append(
+            f"SELECT {seq}, '{name}', 'duplicate_key', NULL::BIGINT, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, "
+            f"NULL::DOUBLE, {bad}, CASE WHEN {bad} > 0 THEN 'DUPLICATES' ELSE 'OK' END"
+        )
+    body = "\nUNION ALL\n".join(rows)
+    return f"""
+WITH dim_skills AS (SELECT DISTINCT element_id, element_name FROM skill_sheet),
+dim_knowledge AS (SELECT DISTINCT element_id, element_name FROM knowledge_sheet),
+dim_abilities AS (SELECT DISTINCT element_id, element_name FROM ability_sheet),
+r(seq, table_name, check_name, count, pct, min_val, max_val, mean_val, bad_keys, status) AS (
+{body})
+SELECT CAST(seq AS INTEGER) AS seq, table_name, check_name, count, pct, min_val, max_val, mean_val,
+       CAST(bad_keys AS BIGINT) AS bad_keys, status
+FROM r ORDER BY seq"""
+
+
+DATA_QUALITY_REPORT_SQL = _report_sql()
