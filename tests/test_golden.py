@@ -109,3 +109,25 @@ def test_file_acceptance_names_broken_limits(spark):
     )
     got = {r.file_id: (r.accepted, r.reasons) for r in file_acceptance(audit).collect()}
     assert got == {1: (True, []), 2: (False, ["no_rows"]), 3: (False, ["orphan_share"])}
+
+
+def test_late_files_boundaries(spark):
+    import datetime as dt
+
+    from skillgrid.operators.deliveries import late_files
+    from skillgrid.spec import SHEET_SCHEMAS
+
+    utc = dt.timezone.utc
+    # Made-up deliveries around the r25.1 -> r25.2 boundary (2025-07-15 00:00 UTC).
+    files = spark.createDataFrame(
+        [
+            (1, "a.xlsx", "Skills", "r25.1", dt.datetime(2025, 7, 14, 23, 59, 59, tzinfo=utc), 1),
+            (2, "b.xlsx", "Skills", "r25.1", dt.datetime(2025, 7, 15, 0, 0, 0, tzinfo=utc), 1),
+            (3, "c.xlsx", "Skills", "r25.1", dt.datetime(2025, 7, 16, 23, 0, 0, tzinfo=utc), 1),
+            (4, "d.xlsx", "Skills", "r26.2", dt.datetime(2027, 1, 1, tzinfo=utc), None),
+            (5, "e.xlsx", "Skills", "r24.1", dt.datetime(2025, 1, 1, tzinfo=utc), 1),
+        ],
+        SHEET_SCHEMAS["workbook_files"],
+    )
+    got = {r.file_id: r.days_late for r in late_files(files).collect()}
+    assert got == {2: 0, 3: 1, 5: 170}
