@@ -159,3 +159,12 @@ def test_imputation_holds_up_on_held_out_values(spark):
         assert r.rmse <= r.scale_mean_rmse * 1.01
     filled = jobs.missing_value_imputation(spark, data_dir("odd"))
     assert filled.where("imputed_value IS NULL").count() == 0
+
+
+def test_clusters_cover_every_profile_deterministically(spark):
+    vectors = similarity.skill_vectors(Sheets(spark, data_dir("sf0.01")).skill_sheet).cache()
+    first = {r.onet_soc_code: (r.cluster, r.distance) for r in similarity.kmeans_clusters(vectors, 4).collect()}
+    again = {r.onet_soc_code: r.cluster for r in similarity.kmeans_clusters(vectors, 4).collect()}
+    assert set(first) == {r.onet_soc_code for r in vectors.select("onet_soc_code").collect()}
+    assert all(0 <= c < 4 and d >= 0 for c, d in first.values())
+    assert {k: c for k, (c, _) in first.items()} == again
