@@ -48,7 +48,7 @@ class KeyConflictError(ValueError):
 
 
 def refresh_warehouse(
-    sheets: Sheets, root: str, database: str = "skillgrid", strict: bool = False, parallelism: int = 4
+    sheets: Sheets, root: str, database: str = "skillgrid", strict: bool = False, parallelism: int = 9
 ) -> DataFrame:
     """Full reload of the nine warehouse tables, replacing them only if every
     dimension key is unique.
