@@ -138,8 +138,12 @@ def find_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept"), "digest"
     )
     suspects = digests.where(repeated).select("id", "digest", "row")
-    groups = suspects.groupBy("digest").agg(
-        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first"), F.count("*").alias("group_size")
+    # Written, so that the join below has a small side of known size and can split a digest with very many rows.
+    groups = materialized(
+        suspects.groupBy("digest").agg(
+            F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first"), F.count("*").alias("group_size")
+        ),
+        "exact_dedup",
     )
     grouped = suspects.join(groups, "digest").select(
         "id", F.col("first.id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "digest"

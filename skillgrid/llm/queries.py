@@ -5,8 +5,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skillgrid.llm import decontamination, exact_dedup, language, packing, simhash
+from skillgrid.llm import (
+    decontamination, exact_dedup, language, licenses, packing, quality, sharding, simhash, urls,
+)
+from skillgrid.llm.tables import utf8
+
+URL_RULES = """
+select * from values
+  ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+as rules(host, path, action)
+"""
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +51,35 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every tokenized document in sequences of 2048 tokens."""
     return packing.pack(table(spark, folder, "documents"), tokenizer_path(), keep_ids=False)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by address rules and the verdicts of its aliases."""
+    pages = table(spark, folder, "pages")
+    return urls.judge_urls(pages, spark.sql(URL_RULES), urls.page_links(pages))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ids; the rest is held out."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    scored = quality.score_quality(
+        table(spark, folder, "documents"), table(spark, folder, "labels"), train_rows=fold > 1, calibration_rows=fold == 1
+    )
+    return scored.select(
+        "doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements found in every document."""
+    return licenses.scan_licenses(table(spark, folder, "documents")).drop("spans")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Uniformly random shard and slot of every document, with shard sizes at most one row apart."""
+    text = utf8("text")
+    rows = table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law")
+    )
+    placed = sharding.shuffle_into_shards(rows, shards=24)
+    return placed.withColumn("grown_shard", F.lit(None).cast("int"))
