@@ -12,7 +12,8 @@ posteriors, so a declaration or host counts only as far as it proves reliable.
 
 The trigram statistics are fitted on a random sample of about
 ``training_rows`` rows with a declared language. One more class, ``und``, stands for text
-that no language explains, such as encoded data; it gives every trigram the same probability.
+that no language explains, such as encoded data; it gives every trigram the same probability, and as text in
+a language is far more common, it starts with a small prior.
 
 A document is accepted when its most likely class is a language with a posterior of at
 least ``threshold``. An empty or null text is never accepted. Without any declared language
@@ -40,12 +41,20 @@ TRAINING_ROWS = 5000
 MAX_LANGUAGES = 64
 SLOT_BITS = 16
 UNKNOWN = "und"
+UNKNOWN_PRIOR = math.log(1e-4)
 CELLS_AT_ONCE = 1 << 23
+LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
 def _slots(text: bytes) -> np.ndarray:
-    """The table slot of every character trigram, taken as bytes."""
-    b = np.frombuffer(text, np.uint8).astype(np.uint32)
+    """The table slot of every trigram of a lower-cased text, taken as bytes.
+
+    Only letters tell languages apart; numbers, addresses and punctuation count as one space.
+    """
+    letters = b" ".join(text.translate(LETTERS_ONLY).split())
+    if len(letters) < 3:
+        return np.empty(0, np.uint32)
+    b = np.frombuffer(letters, np.uint8).astype(np.uint32)
     return ((b[:-2] | b[1:-1] << 8 | b[2:] << 16) * np.uint32(2654435761)) >> np.uint32(32 - SLOT_BITS)
 
 
@@ -54,9 +63,8 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     rows: dict[str, int] = defaultdict(int)
     for batch in batches:
         for language, text in zip(batch["language"].to_pylist(), batch["text"].to_pylist()):
-            if len(text) > 2:
-                counts[language] += np.bincount(_slots(text), minlength=1 << SLOT_BITS)
-                rows[language] += 1
+            counts[language] += np.bincount(_slots(text), minlength=1 << SLOT_BITS)
+            rows[language] += 1
     for language, own in counts.items():
         yield pa.RecordBatch.from_pydict({"language": [language], "rows": [rows[language]], "counts": [own.tobytes()]})
 
@@ -111,8 +119,9 @@ def identify_languages(
         step = CELLS_AT_ONCE // len(classes)
         for batch in batches:
             likelihood = np.zeros((batch.num_rows, len(classes)))
+            likelihood[:, -1] = UNKNOWN_PRIOR
             for row, text in enumerate(batch["text"]):
-                slots = _slots(text.as_py()) if len(text.as_py()) > 2 else np.empty(0, np.uint32)
+                slots = _slots(text.as_py())
                 for at in range(0, len(slots), step):
                     # Each byte is in three trigrams but is one piece of evidence.
                     likelihood[row] += shared.value[slots[at : at + step]].sum(axis=0, dtype=np.float64) / 3
