@@ -389,7 +389,7 @@ def warehouse_refresh(spark: SparkSession, base_dir: str, root: str | None = Non
 
 
 def incremental_file_load(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Load files not loaded before; rerunning resumes without loading any twice."""
+    """Load files not loaded before; rerunning with the same ``target`` resumes without loading any twice."""
     return warehouse.load_new_files(Sheets(spark, base_dir), target or run_dir(spark, "incremental"))
 
 
@@ -425,18 +425,20 @@ def warehouse_sql(spark: SparkSession, base_dir: str, text: str = warehouse.DEFA
     return warehouse.warehouse_sql(Sheets(spark, base_dir), text)
 
 
-def ratings_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current task ratings: the last delivered value per (code, task, scale)."""
+def ratings_upsert(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Current task ratings: the last delivered value per (code, task, scale).
+
+    With ``target``, only deliveries that it has not seen are merged into its table.
+    """
     s = Sheets(spark, base_dir)
-    versions = deliveries.rating_versions(s.task_rating_sheet, s.workbook_files)
-    return deliveries.latest_by_key(versions).drop("delivered_at")
+    return deliveries.upsert_ratings(s.task_rating_sheet, s.workbook_files, target or run_dir(spark, "ratings_upsert"))
 
 
 # --- streaming --------------------------------------------------------------
 
 
 def stream_rating_ingest(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Stream task rating rows into the typed fact; rerunning resumes from the checkpoint."""
+    """Stream task rating rows into the typed fact; rerunning with the same ``target`` resumes from its checkpoint."""
     out = target or run_dir(spark, "stream_rating_ingest")
     return ingest.ingest_task_ratings(spark, base_dir, f"{out}/fact", f"{out}/_checkpoint")
 
@@ -458,7 +460,7 @@ def similar_occupations(spark: SparkSession, base_dir: str, k: int = 5) -> DataF
 
 
 def similar_occupations_approx(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    """Approximate most similar occupations by skill profile (LSH)."""
+    """Approximate most similar occupations by skill profile (searching the nearest lists of an inverted index)."""
     vectors = similarity.skill_vectors(Sheets(spark, base_dir).skill_sheet).cache()
     return similarity.approx_similar(vectors, k)
 

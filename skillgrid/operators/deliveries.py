@@ -18,7 +18,7 @@ from skillgrid.functions.cells import (
 )
 from skillgrid.operators.model import _union
 from skillgrid.sources.sheets import Sheets
-from skillgrid.sources.storage import bounded_broadcast
+from skillgrid.sources.storage import bounded_broadcast, path_exists
 from skillgrid.spec import DATA_SHEETS, RATING_SHEETS
 
 # Nominal publication date of each release, 00:00 UTC, in release order.
@@ -187,77 +187,47 @@ def _rating_key(df: DataFrame) -> DataFrame:
     )
 
 
-# A key with more rows than this is split over several tasks when ordering it.
-HOT_KEY_ROWS = 2_000_000
-
-
-def with_previous(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    value: str,
-    partitions: int | None = None,
-    hot_key_rows: int = HOT_KEY_ROWS,
-) -> DataFrame:
-    """Add the previous row's ``value`` within each key in ``order`` order
-    (``prev_value``) and whether such a row exists (``has_prev``).
-
-    The largest key is measured first (a narrow count per key). When every key
-    fits ``hot_key_rows``, a plain per-key window does the work. Otherwise a
-    per-key window would put a hot key's rows in one task, so rows are
-    range-partitioned on (key, order) instead: a hot key spans several tasks,
-    the lag runs per (task, key) segment, and each segment's first row takes
-    the last value of the same key's preceding segment from a small table with
-    one row per segment.
+RATING_KEY = ("code", "task_id", "scale_id")
+
+
+def with_previous(df: DataFrame, keys: list[str], segment: list[str], order: str, value: str) -> DataFrame:
+    """Add the previous row's ``value`` within each key (``prev_value``) and whether there is such a row (``has_prev``).
+
+    Rows are in the order of the ``segment`` columns, then ``order``. The value before a row is found
+    within its own segment; a segment's first row takes the last value of the segment before it, from a table with
+    one row per key and segment. So no task holds all rows of a frequent key, only those of one segment.
     """
-    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    if largest <= hot_key_rows:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.select(
-            *df.columns,
-            F.lag(value).over(w).alias("prev_value"),
-            F.lag(F.lit(1)).over(w).isNotNull().alias("has_prev"),
-        )
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_seg", F.spark_partition_id())
-    inner = Window.partitionBy("_seg", *keys).orderBy(*order)
-    local = ranged.withColumn("_lag", F.lag(value).over(inner)).withColumn(
-        "_first", F.row_number().over(inner) == 1
-    )
-    segments = ranged.groupBy("_seg", *keys).agg(F.max_by(value, F.struct(*order)).alias("_last"))
-    across = Window.partitionBy(*keys).orderBy("_seg")
-    carry = segments.select(
-        "_seg",
-        *keys,
-        F.lag("_last").over(across).alias("_carry"),
-        F.lag(F.lit(1)).over(across).isNotNull().alias("_has_carry"),
+    inner = Window.partitionBy(*keys, *segment).orderBy(order)
+    local = df.withColumns({"_lag": F.lag(value).over(inner), "_first": F.row_number().over(inner) == 1})
+    across = Window.partitionBy(*keys).orderBy(*segment)
+    segments = df.groupBy(*keys, *segment).agg(F.max_by(F.struct(value), order).alias("_last"))
+    carried = segments.select(
+        F.lag("_last").over(across).alias("_carry"), *[F.col(c).alias(f"_{c}") for c in (*keys, *segment)]
     )
-    joined = local.join(carry, ["_seg", *keys], "left")
-    return joined.select(
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*keys, *segment)]
+    return local.join(carried, same).select(
         *df.columns,
-        F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")).alias("prev_value"),
-        F.when(F.col("_first"), F.col("_has_carry")).otherwise(F.lit(True)).alias("has_prev"),
+        F.when(F.col("_first"), F.col(f"_carry.{value}")).otherwise(F.col("_lag")).alias("prev_value"),
+        (~F.col("_first") | F.col("_carry").isNotNull()).alias("has_prev"),
     )
 
 
 def correction_changes(task_ratings: DataFrame, files: DataFrame) -> DataFrame:
     """For each correction-file row, the previous delivered value of its key.
 
-    Exact copies of a sheet row (same file and row) share one position in
-    delivery order, so they are collapsed first and expanded at the end; a copy
-    is never its own predecessor.
+    Only keys that a correction file rates are ordered. Exact copies of a sheet
+    row (same file and row) share one position in delivery order, so they are
+    collapsed first and expanded at the end; a copy is never its own predecessor.
     """
     keyed = _rating_key(delivery_order(task_ratings, files)).where(
         F.col("code").isNotNull() & F.col("task_id").isNotNull() & F.col("scale_id").isNotNull()
     )
-    positions = keyed.groupBy(
-        "code", "task_id", "scale_id", "delivered_at", "file_id", "row_num", "is_correction"
+    corrected = keyed.where("is_correction").select(*RATING_KEY).distinct()
+    positions = keyed.join(corrected, list(RATING_KEY), "left_semi").groupBy(
+        *RATING_KEY, "delivered_at", "file_id", "row_num", "is_correction"
     ).agg(F.first("value", ignorenulls=True).alias("value"), F.count(F.lit(1)).alias("copies"))
-    with_prev = with_previous(
-        positions, ["code", "task_id", "scale_id"], ["delivered_at", "file_id", "row_num"], "value"
-    )
-    out = with_prev.where(F.col("is_correction") & F.col("has_prev"))
-    return out.select(
+    with_prev = with_previous(positions, list(RATING_KEY), ["delivered_at", "file_id"], "row_num", "value")
+    return with_prev.where(F.col("is_correction") & F.col("has_prev")).select(
         F.col("code").alias("onet_soc_code"),
         "task_id",
         "scale_id",
@@ -317,6 +287,32 @@ def merge_delivery(current: DataFrame, applied_files: DataFrame, delivery: DataF
     return latest_by_key(current.unionByName(fresh.select(*current.columns)))
 
 
+def upsert_ratings(task_ratings: DataFrame, files: DataFrame, target: str) -> DataFrame:
+    """Merge the deliveries in ``files`` that ``target`` has not seen into its current table, and return that table.
+
+    Each merge writes a new version of the current table and then records its
+    files; a version counts only once its files are recorded, so a merge that
+    stopped half-way is repeated, and applying a delivery twice changes nothing.
+    """
+    spark = task_ratings.sparkSession
+    record = spark.read.schema("file_id bigint, version int")
+    applied = record.parquet(f"{target}/applied") if path_exists(spark, f"{target}/applied") else None
+    version = (applied.agg(F.max("version")).first()[0] or 0) if applied is not None else 0
+    new_files = files if applied is None else files.join(applied, "file_id", "left_anti")
+    if not new_files.isEmpty():
+        delivery = rating_versions(task_ratings, new_files)
+        if version:
+            merged = merge_delivery(spark.read.parquet(f"{target}/current-{version}"), applied, delivery)
+        else:
+            merged = latest_by_key(delivery)
+        version += 1
+        merged.write.mode("overwrite").parquet(f"{target}/current-{version}")
+        new_files.select("file_id", F.lit(version).alias("version")).distinct().write.mode("append").parquet(f"{target}/applied")
+    elif not version:
+        return latest_by_key(rating_versions(task_ratings, files)).drop("delivered_at")
+    return spark.read.parquet(f"{target}/current-{version}").drop("delivered_at")
+
+
 # --- reference SQL (DuckDB) stating the same results, used by the tests ------
 
 _V = sql_number("data_value")

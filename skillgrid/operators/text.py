@@ -2,50 +2,32 @@
 
 from __future__ import annotations
 
-import unicodedata
+import re
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from skillgrid.functions.shipping import ship_with_tasks
 from skillgrid.operators.model import _union
 from skillgrid.sources.sheets import Sheets
 from skillgrid.spec import ELEMENT_SHEETS
 
-ship_with_tasks(__name__)
-
-_WORDS = r"[^\W_]+"
-
-
-def fold_text(text: str) -> str:
-    """Unicode case folding with accents removed: 'Café' -> 'cafe', 'Straße' -> 'strasse'."""
-    decomposed = unicodedata.normalize("NFKD", text.casefold())
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-
-
-@F.pandas_udf(T.StringType())
-def folded(texts: pd.Series) -> pd.Series:
-    """Arrow-batched :func:`fold_text`; Spark's ``lower`` neither folds nor strips accents."""
-    return texts.map(lambda t: None if t is None else fold_text(t))
-
 
 def query_words(query: str) -> list[str]:
-    import regex
-
-    return sorted(set(regex.findall(_WORDS, fold_text(query))))
+    return sorted(set(re.findall(r"[^\W_]+", query)))
 
 
 def title_search(occupations: DataFrame, query: str = "software developers") -> DataFrame:
     """Occupation rows whose title contains every query word as a whole word,
-    in any order, ignoring case and accents."""
-    words = query_words(query)
-    title_words = F.regexp_extract_all(folded(F.col("title")), F.lit(r"[\p{L}\p{N}]+"), 0)
-    wanted = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-    return occupations.where(
-        F.col("title").isNotNull() & (F.size(F.array_except(wanted, title_words)) == 0)
-    ).select("file_id", "row_num", "onet_soc_code", "title")
+    in any order, ignoring case and accents.
+
+    Titles are split as they are, so a sign such as ``™`` never joins or adds
+    letters; words are then compared under Spark's collation without case and accents.
+    """
+    words = F.regexp_extract_all("title", F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    alike = lambda word: F.exists(words, lambda own: F.collate(own, "UNICODE_CI_AI") == F.collate(F.lit(word), "UNICODE_CI_AI"))
+    found = reduce(lambda both, word: both & alike(word), query_words(query), F.col("title").isNotNull())
+    return occupations.where(found).select("file_id", "row_num", "onet_soc_code", "title")
 
 
 def shared_titles(occupations: DataFrame) -> DataFrame:

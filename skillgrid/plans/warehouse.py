@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skillgrid.functions.cells import sql_number
 from skillgrid.operators.model import rating_fact, warehouse_frames, with_surrogate_key
 from skillgrid.operators.profiles import occupation_profiles
 from skillgrid.operators.repair import with_quarantine_reason
@@ -206,20 +207,19 @@ def write_partitioned_facts(sheets: Sheets, target: str) -> DataFrame:
 
 
 def quarantine_task_ratings(task_ratings: DataFrame, target: str) -> DataFrame:
-    """Split task rating rows into loadable facts and quarantined rows with a
-    reason, in one pass: rows are written once, partitioned by outcome, giving
-    ``{target}/outcome=loaded`` (the fact table) and ``outcome=quarantined``."""
-    spark = task_ratings.sparkSession
+    """Split task rating rows into loadable facts (written to ``{target}/fact_task_ratings``) and
+    quarantined rows with their reason (``{target}/quarantined``); returns the latter."""
     tagged = with_quarantine_reason(task_ratings)
-    typed = rating_fact(tagged, "task_id", keep_source=True, extra=("reason",))
-    out = typed.withColumn("outcome", F.when(F.col("reason").isNull(), "loaded").otherwise("quarantined"))
-    out.write.mode("overwrite").partitionBy("outcome").parquet(target)
-    return spark.read.parquet(f"{target}/outcome=quarantined").select("file_id", "row_num", "reason")
+    loadable = rating_fact(tagged.where("reason is null"), "task_id", keep_source=True)
+    loadable.write.mode("overwrite").parquet(f"{target}/fact_task_ratings")
+    bad = tagged.where("reason is not null").select("file_id", "row_num", "reason")
+    bad.write.mode("overwrite").parquet(f"{target}/quarantined")
+    return task_ratings.sparkSession.read.schema(bad.schema).parquet(f"{target}/quarantined")
 
 
 def deduplicate_ratings(sheets: Sheets, target: str, parallelism: int = 4) -> DataFrame:
     """Drop exact repeated rows from each rating sheet, write the result as the
-    fact table, and report rows before and after. Copies collapse map-side in
+    typed fact table, and report rows before and after. Copies collapse map-side in
     the partial aggregation, so a heavily repeated row does not skew a task;
     the four sheets are processed concurrently."""
     spark = sheets.spark
@@ -227,7 +227,7 @@ def deduplicate_ratings(sheets: Sheets, target: str, parallelism: int = 4) -> Da
     def dedup(r) -> tuple:
         raw = sheets[r.sheet]
         total = raw.count()
-        distinct_rows = _write_counted(raw.dropDuplicates(), f"{target}/{r.fact}")
+        distinct_rows = _write_counted(rating_fact(raw.dropDuplicates(), r.key, keep_source=True), f"{target}/{r.fact}")
         return (r.sheet, total, distinct_rows, total - distinct_rows)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -258,32 +258,39 @@ def table_preview(df: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+# How task ratings are distributed over their scales.
 DEFAULT_WAREHOUSE_SQL = """
-SELECT o.title AS occupation, s.element_name AS skill, f.data_value AS importance
-FROM fact_skills f
-JOIN dim_skills s ON f.element_id = s.element_id
-JOIN dim_occupations o ON f.onet_soc_code = o.onet_soc_code
-WHERE f.scale_id = 'IM'
-ORDER BY importance DESC NULLS LAST, occupation ASC NULLS FIRST, skill ASC NULLS FIRST
-LIMIT 10"""
+SELECT scale_id, count(*) AS ratings, count(DISTINCT task_id) AS tasks, min(data_value) AS lowest, max(data_value) AS highest
+FROM fact_task_ratings GROUP BY scale_id"""
 
 
-def register_warehouse(sheets: Sheets) -> list[str]:
-    """Register the nine warehouse tables as temporary views by name."""
+def register_warehouse(sheets: Sheets, numbered: bool = False) -> list[str]:
+    """Register the nine warehouse tables as temporary views by name.
+
+    With ``numbered``, facts carry their ``fact_id``; numbering a fact shuffles it, so it is left out otherwise.
+    """
     frames = warehouse_frames(sheets)
     for name, df in frames.items():
+        if numbered and name in FACTS:
+            df = with_surrogate_key(df, ["file_id", "row_num"])
         df.createOrReplaceTempView(name)
     return list(frames)
 
 
 def warehouse_sql(sheets: Sheets, text: str = DEFAULT_WAREHOUSE_SQL) -> DataFrame:
     """Run ad hoc SQL over the warehouse tables by name."""
-    register_warehouse(sheets)
+    register_warehouse(sheets, numbered="fact_id" in text.lower())
     return sheets.spark.sql(text)
 
 
 # --- reference SQL (DuckDB) stating the same results, used by the tests ------
 
+_V = sql_number("data_value")
+
+TASK_RATINGS_BY_SCALE_SQL = f"""
+SELECT scale_id, count(*) AS ratings, count(DISTINCT task_id) AS tasks, min({_V}) AS lowest, max({_V}) AS highest
+FROM task_rating_sheet GROUP BY scale_id"""
+
 SKILL_SHEET_PREVIEW_SQL = """
 SELECT *, (SELECT count(*) FROM skill_sheet) AS total_rows FROM skill_sheet
 ORDER BY file_id, row_num LIMIT 5"""

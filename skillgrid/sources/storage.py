@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output.
 
-    Read from ``spark.checkpoint.dir``; when the session names none, a folder
-    under the SQL warehouse directory is taken and registered as the
-    checkpoint directory, so ``DataFrame.checkpoint`` works too.
+    Read from ``spark.checkpoint.dir``. A local session may name none; a folder
+    under its SQL warehouse directory is then taken and registered as the
+    checkpoint directory, so ``DataFrame.checkpoint`` works too. On a cluster
+    that folder could be one machine's own, so there the setting is required.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_skillgrid_checkpoints")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -30,6 +33,34 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/skillgrid/{job}/{uuid.uuid4().hex}"
 
 
+def _status(spark: SparkSession, path: str):
+    """The file system's entry for ``path`` in any store that Spark reads; None if there is none."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.getFileStatus(place) if system.exists(place) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _status(spark, path) is not None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    found = _status(spark, path)
+    return found is not None and found.isDirectory()
+
+
+def materialized(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and read it back.
+
+    Later steps then start from files that every executor can read, so a lost
+    executor costs only its own unfinished tasks, and values that could differ
+    when computed again (row numbers, random draws) are fixed.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
 

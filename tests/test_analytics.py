@@ -47,8 +47,17 @@ def test_exact_similarity_with_ties_across_blocks(spark):
         assert [n for _, n in sorted(by_code[code])] == neighbours
 
 
-def test_approximate_similarity_recall(spark):
-    vectors = similarity.skill_vectors(Sheets(spark, data_dir("sf0.01")).skill_sheet)
+def test_equal_profiles_give_at_most_k_candidates(spark):
+    codes = [f"C{i:04d}" for i in range(1024)]
+    unit = np.tile([0.6, 0.8], (1024, 1))
+    found = similarity._top_k_rows(codes, unit, codes[::-1], unit, 5)
+    assert len(found) == 5 * 1024
+    assert [n for c, n, _ in found if c == "C0002"] == ["C0000", "C0001", "C0003", "C0004", "C0005"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approximate_similarity_recall(spark, folder):
+    vectors = similarity.skill_vectors(Sheets(spark, data_dir(folder)).skill_sheet).cache()
     exact = {(r.onet_soc_code, r.neighbor) for r in similarity.exact_similar(vectors, 5).collect()}
     approx = similarity.approx_similar(vectors, 5).collect()
     assert len({(r.onet_soc_code, r.neighbor) for r in approx} & exact) >= 0.9 * len(exact)
@@ -58,6 +67,16 @@ def test_approximate_similarity_recall(spark):
     assert max(per_code.values()) <= 5
 
 
+def test_title_components_of_a_long_chain_and_folded_case(spark):
+    """Made-up titles that link 300 codes one by one, and one title in two spellings."""
+    rows = [(f"C{i:03d}", f" Title {i + j} ") for i in range(300) for j in (0, 1)]
+    rows += [("X1", "Straße"), ("X2", "STRASSE"), ("X4", "STRAẞE"), ("X3", None), (None, "Title 1"), ("", "Title 1")]
+    found = similarity.title_components(spark.createDataFrame(rows, "onet_soc_code string, title string")).collect()
+    assert {tuple(r) for r in found} == {(f"C{i:03d}", "C000", 300) for i in range(300)} | {
+        ("X1", "X1", 3), ("X2", "X1", 3), ("X4", "X1", 3), ("X3", "X3", 1)
+    }
+
+
 def test_title_components_match_union_find(spark):
     occ = Sheets(spark, data_dir("odd")).occupation_sheet
     got = {r.onet_soc_code: (r.component, r.component_size) for r in jobs.title_components(spark, data_dir("odd")).collect()}

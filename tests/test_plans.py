@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from fixtures import write_golden
 from skillgrid import jobs
+from skillgrid.operators.deliveries import upsert_ratings, with_previous
 from skillgrid.operators.model import with_surrogate_key
 from skillgrid.plans import warehouse
 from skillgrid.sources.sheets import Sheets
@@ -151,24 +153,48 @@ def test_quarantine_splits_every_row(spark, tmp_path, folder):
     sheets = Sheets(spark, data_dir(folder))
     target = str(tmp_path / "q")
     quarantined = warehouse.quarantine_task_ratings(sheets.task_rating_sheet, target).count()
-    loaded = spark.read.parquet(f"{target}/outcome=loaded").count()
-    assert quarantined + loaded == sheets.task_rating_sheet.count()
+    loaded = spark.read.parquet(f"{target}/fact_task_ratings")
+    assert quarantined + loaded.count() == sheets.task_rating_sheet.count()
+    assert quarantined == spark.read.parquet(f"{target}/quarantined").count()
+    assert dict(loaded.dtypes)["data_value"] == "double"
+    clean = sheets.task_rating_sheet.where("onet_soc_code is null and false")
+    assert warehouse.quarantine_task_ratings(clean, str(tmp_path / "none")).count() == 0
 
 
 def test_previous_value_across_segments_matches_a_plain_lag(spark):
-    from skillgrid.operators.deliveries import with_previous
-
-    # Made up: one key with many rows (spans several range partitions) and a few small keys.
-    rows = [("hot", i, float(i % 7) if i % 5 else None) for i in range(400)]
-    rows += [(k, i, float(i)) for k in ("a", "b") for i in range(3)]
-    df = spark.createDataFrame(rows, "k string, o int, v double")
-    by_key: dict = {}
-    for k, o, v in sorted(rows):
-        by_key.setdefault(k, []).append((o, v))
-    for hot in (50, 10_000):  # split path and plain-window path
-        out = with_previous(df, ["k"], ["o"], "v", partitions=6, hot_key_rows=hot)
-        got = {(r.k, r.o): (r.prev_value, r.has_prev) for r in out.collect()}
-        for k, seq in by_key.items():
-            for i, (o, _) in enumerate(seq):
-                want = (seq[i - 1][1], True) if i else (None, False)
-                assert got[(k, o)] == want
+    """Made up: one key with 300,000 rows over many files, small keys, null values, and columns that are only carried."""
+    hot = spark.range(300_000).selectExpr(
+        "'hot' as k", "id % 97 as file_id", "id div 97 as o", "if(id % 5 = 0, null, cast(id % 1009 as double)) as v", "'kept' as extra"
+    )
+    few = spark.createDataFrame([(k, f, o, float(o), "kept") for k in ("a", "b") for f in (1, 2) for o in range(3)], hot.schema)
+    df = hot.unionAll(few).withColumn("at", F.when(F.col("file_id") != 3, F.col("file_id") % 10))
+    out = with_previous(df, ["k"], ["at", "file_id"], "o", "v")
+    plain = Window.partitionBy("k").orderBy("at", "file_id", "o")
+    expected = df.select("*", F.lag("v").over(plain).alias("prev_value"), F.lag(F.lit(1)).over(plain).isNotNull().alias("has_prev"))
+    assert out.count() == df.count()
+    assert out.exceptAll(expected).count() == 0
+
+
+def test_upserting_deliveries_one_at_a_time_equals_one_pass(spark, tmp_path):
+    sheets = Sheets(spark, data_dir("sf0.001"))
+    ratings, files = sheets.task_rating_sheet, sheets.workbook_files
+    kinds = files.where("sheet_kind = 'Task Ratings'")
+    ids = [r.file_id for r in kinds.orderBy(F.desc("file_id")).select("file_id").collect()]
+    target = str(tmp_path / "current")
+    for file_id in [*ids, ids[0]]:  # the latest delivery arrives first and is repeated at the end
+        result = upsert_ratings(ratings, files.where(F.col("file_id") == file_id), target)
+    once = upsert_ratings(ratings, files, str(tmp_path / "once"))
+    assert sorted(map(str, result.collect())) == sorted(map(str, once.collect()))
+
+
+def test_deduplicated_ratings_are_typed_facts(spark, tmp_path):
+    sheets = Sheets(spark, data_dir("sf0.001"))
+    report = {r.table_name: r for r in warehouse.deduplicate_ratings(sheets, str(tmp_path)).collect()}
+    written = spark.read.parquet(str(tmp_path / "fact_skills"))
+    assert dict(written.dtypes)["data_value"] == "double" and written.count() == report["skill_sheet"].distinct_rows
+
+
+def test_facts_have_their_number_in_ad_hoc_sql(spark):
+    sheets = Sheets(spark, data_dir("sf0.001"))
+    found = warehouse.warehouse_sql(sheets, "select min(fact_id), max(fact_id), count(distinct fact_id) from fact_skills").first()
+    assert tuple(found) == (1, sheets.skill_sheet.count(), sheets.skill_sheet.count())
