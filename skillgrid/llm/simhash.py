@@ -38,8 +38,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillgrid.functions.shipping import ship_with_tasks
-from skillgrid.llm.components import connected_components
-from skillgrid.llm.tables import materialized, sorted_groups, utf8, without
+from skillgrid.operators.components import connected_components
+from skillgrid.llm.tables import sorted_groups, utf8, without
+from skillgrid.sources.storage import materialized
 
 ship_with_tasks(__name__)
 

@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder, and small helpers for Arrow code inside tasks."""
+"""Small helpers for document tables and for Arrow code inside tasks."""
 
 from __future__ import annotations
 
@@ -10,23 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillgrid.functions.shipping import ship_with_tasks
-from skillgrid.sources.storage import run_dir
+from skillgrid.sources.storage import materialized
 
 ship_with_tasks(__name__)
 
 
-def materialized(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` as a table in the shared folder and read it back.
-
-    Later steps then start from files that every executor can read, so a lost
-    executor costs only its own unfinished tasks, and values that could differ
-    when computed again (row numbers, random draws) are fixed.
-    """
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def utf8(column: Column | str) -> Column:
     """The UTF-8 bytes of a text column; null counts as empty."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit("")).cast("binary")
