@@ -217,15 +217,20 @@ def task_types(tasks: DataFrame) -> DataFrame:
 
 def task_relevance_by_type(task_ratings: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per (normalized code, task type): mean relevance, mean importance, distinct tasks."""
-    s = F.col("scale_id")
-    rated = _coded(task_ratings, "task_id", "scale_id").where(F.col("onet_soc_code").isNotNull())
+    scales = {"relevance": "RT", "importance": "IM"}
+    value = {name: F.when(F.col("scale_id") == scale, F.col("v")) for name, scale in scales.items()}
+    # One row per code and task before the join, however often a task is rated.
+    rated = (
+        _coded(task_ratings, "task_id", "scale_id").where(F.col("onet_soc_code").isNotNull())
+        .groupBy("onet_soc_code", "task_id")
+        .agg(*[f(v).alias(f"{part}_{name}") for name, v in value.items() for part, f in (("sum", F.sum), ("n", F.count))])
+    )
     return (
         rated.join(task_types(tasks), "task_id", "left")
         .groupBy("onet_soc_code", "task_type")
         .agg(
-            _mean_if(s == "RT").alias("mean_relevance"),
-            _mean_if(s == "IM").alias("mean_importance"),
-            F.countDistinct("task_id").alias("tasks"),
+            *[F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")).alias(f"mean_{name}") for name in scales],
+            F.count("task_id").alias("tasks"),
         )
     )
 
