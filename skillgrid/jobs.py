@@ -15,6 +15,7 @@ from skillgrid.operators import (
     approx,
     checks,
     deliveries,
+    history,
     learning,
     model,
     profiles,
@@ -434,6 +435,25 @@ def ratings_upsert(spark: SparkSession, base_dir: str, target: str | None = None
     return deliveries.upsert_ratings(s.task_rating_sheet, s.workbook_files, target or run_dir(spark, "ratings_upsert"))
 
 
+# --- change over time --------------------------------------------------------
+
+
+def occupation_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each occupation's title and description, with the time it was valid."""
+    s = Sheets(spark, base_dir)
+    return history.occupation_history(s.occupation_sheet, s.workbook_files)
+
+
+def release_diff(spark: SparkSession, base_dir: str, from_release: str = "r26.1", to_release: str = "r26.2") -> DataFrame:
+    """Change of every rating's value between two releases."""
+    return history.release_diff(Sheets(spark, base_dir), from_release, to_release)
+
+
+def element_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean yearly change in importance of each skill, knowledge and ability."""
+    return history.element_trends(Sheets(spark, base_dir))
+
+
 # --- streaming --------------------------------------------------------------
 
 
@@ -465,6 +485,12 @@ def similar_occupations_approx(spark: SparkSession, base_dir: str, k: int = 5) -
     return similarity.approx_similar(vectors, k)
 
 
+def task_similarity(spark: SparkSession, base_dir: str, k: int = 5, scale: str = "IM") -> DataFrame:
+    """Each occupation's k most similar occupations by the work activities of its important tasks (exact)."""
+    s = Sheets(spark, base_dir)
+    return similarity.similar_by_tasks(similarity.task_vectors(s.task_rating_sheet, s.task_activities, scale).cache(), k)
+
+
 def occupation_clusters(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
     """Occupations clustered into k groups by skill profile."""
     vectors = similarity.skill_vectors(Sheets(spark, base_dir).skill_sheet).cache()

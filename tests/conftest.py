@@ -13,7 +13,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 TABLES = (
     "workbook_files", "occupation_sheet", "task_sheet", "skill_sheet", "knowledge_sheet",
-    "ability_sheet", "task_rating_sheet", "rating_scales",
+    "ability_sheet", "task_rating_sheet", "task_activities", "rating_scales",
 )
 
 
