@@ -24,7 +24,7 @@ from skillgrid.operators import (
     similarity,
     text,
 )
-from skillgrid.plans import report, warehouse
+from skillgrid.plans import clean_load, report, warehouse
 from skillgrid.sources.sheets import Sheets
 from skillgrid.sources.storage import run_dir
 from skillgrid.spec import RATING_SHEETS
@@ -389,6 +389,11 @@ def warehouse_refresh(spark: SparkSession, base_dir: str, root: str | None = Non
     return warehouse.refresh_warehouse(Sheets(spark, base_dir), root or run_dir(spark, "warehouse"), database)
 
 
+def clean_warehouse_load(spark: SparkSession, base_dir: str, root: str | None = None, database: str = "skillgrid") -> DataFrame:
+    """Repair the deliveries and load the nine tables from them, setting aside fact rows that refer to nothing."""
+    return clean_load.load_clean_warehouse(spark, Sheets(spark, base_dir), root or run_dir(spark, "warehouse"), database)
+
+
 def incremental_file_load(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Load files not loaded before; rerunning with the same ``target`` resumes without loading any twice."""
     return warehouse.load_new_files(Sheets(spark, base_dir), target or run_dir(spark, "incremental"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillgrid.functions.cells import count_value, numeric_value, sql_count, sql_number
 from skillgrid.spec import DIMENSIONS, RATING_SHEETS
 from skillgrid.sources.sheets import Sheets
-from skillgrid.sources.storage import bounded_broadcast
+from skillgrid.sources.storage import materialized
 
 
 def occupation_dimension(occupations: DataFrame) -> DataFrame:
@@ -64,89 +66,30 @@ def task_fact(ratings: DataFrame, keep_source: bool = False) -> DataFrame:
     return rating_fact(ratings, "task_id", keep_source)
 
 
-# Positions per numbering bucket (bounds the per-bucket window) and copies per
-# expansion chunk (bounds the rows one task emits for a heavily repeated row).
-KEY_BUCKET_ROWS = 1 << 20
-COPY_CHUNK = 1 << 16
-# The per-bucket offsets table is broadcast only within this bound.
-KEY_OFFSETS_MAX_ROWS = 4_000_000
-
-
-def with_surrogate_key(
-    df: DataFrame, order_by: list[str], name: str = "fact_id", bucket_rows: int = KEY_BUCKET_ROWS
-) -> DataFrame:
+def with_surrogate_key(df: DataFrame, order_by: list[str], name: str = "fact_id") -> DataFrame:
     """Number rows 1..N without gaps in ``order_by`` order, fully in parallel.
 
-    ``order_by`` must end in an integral column (the source row number) and
-    rows equal in all ``order_by`` columns must be identical copies. The
-    numbering is a pure function of the data, so a lost executor recomputes
-    exactly the same numbers and nothing needs to be pinned:
-
-    1. copies are collapsed to one row per position with a count (map-side);
-    2. positions fall into buckets of ``bucket_rows`` consecutive row numbers;
-       per-bucket totals give each bucket's offset (a table of one row per
-       bucket, broadcast within a checked bound);
-    3. a running total within each bucket gives each position's first number;
-    4. copies expand in chunks of at most ``COPY_CHUNK`` rows, spread over
-       tasks, so even one row repeated a billion times is not one task's work.
+    Rows move once, into ranges of the order, and are written in order with their place in their
+    range. The number of a row is that place plus the rows of all ranges before, one number per range.
+    Rows equal in all ``order_by`` columns take any order among themselves; a random draw spreads
+    them over ranges, so one row repeated very often is not one task's work.
     """
-    *prefix, last = order_by
-    other = [c for c in df.columns if c not in order_by]
-    # 1. one row per position: copies collapse in the map-side partial aggregate
-    positions = df.groupBy(*order_by).agg(
-        F.count(F.lit(1)).alias("_sk_copies"),
-        *([F.first(F.struct(*other)).alias("_sk_row")] if other else []),
-    )
-    # 2. bucket offsets, computed on narrow key rows only
-    bucket_cols = [*prefix, "_sk_bucket"]
-    keys = positions.select(
-        *order_by, "_sk_copies", F.floor(F.col(last) / F.lit(bucket_rows)).alias("_sk_bucket")
-    )
-    sizes = keys.groupBy(*bucket_cols).agg(
-        F.sum("_sk_copies").alias("_sk_size"), F.max("_sk_copies").alias("_sk_most")
-    )
-    offsets = sizes.select(
-        *bucket_cols,
-        "_sk_most",
-        F.coalesce(
-            F.sum("_sk_size").over(Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_sk_offset"),
-    )
-    offsets = bounded_broadcast(offsets, KEY_OFFSETS_MAX_ROWS)
-    most_copies = offsets.agg(F.max("_sk_most")).first()[0] or 0
-    offsets = offsets.drop("_sk_most")
-    # 3. first number of each position: bucket offset plus a running total in the bucket
-    within = Window.partitionBy(*bucket_cols).orderBy(last).rowsBetween(Window.unboundedPreceding, -1)
-    starts = keys.join(offsets, bucket_cols).select(
-        *order_by,
-        (F.col("_sk_offset") + F.coalesce(F.sum("_sk_copies").over(within), F.lit(0)) + 1).alias("_sk_start"),
-    )
-    # positions are already hash-partitioned by the order columns; a shuffled
-    # hash join moves only the narrow start numbers, never the row contents
-    numbered = positions.join(starts.hint("shuffle_hash"), order_by)
-    cols = [F.col(c) if c in order_by else F.col(f"_sk_row.{c}").alias(c) for c in df.columns]
-    # 4. expand copies; a heavily repeated row is cut into chunks spread over tasks
-    light = numbered.where(F.col("_sk_copies") <= F.lit(COPY_CHUNK)).select(
-        "*", F.explode(F.sequence(F.lit(0), (F.col("_sk_copies") - 1).cast("long"))).alias("_sk_i")
-    )
-    out = [(F.col("_sk_start") + F.col("_sk_i")).cast("bigint").alias(name), *cols]
-    if most_copies <= COPY_CHUNK:
-        return light.select(*out)
-    chunks = numbered.where(F.col("_sk_copies") > F.lit(COPY_CHUNK)).select(
-        "*",
-        F.explode(F.sequence(F.lit(0), F.floor((F.col("_sk_copies") - 1) / F.lit(COPY_CHUNK)).cast("long"))).alias(
-            "_sk_chunk"
-        ),
-    )
-    first_in_chunk = F.col("_sk_chunk") * F.lit(COPY_CHUNK)
-    in_chunk = F.least(F.lit(COPY_CHUNK), F.col("_sk_copies") - first_in_chunk)
-    heavy = (
-        chunks.repartition(F.xxhash64(*order_by, "_sk_chunk"))
-        .select("*", F.explode(F.sequence(F.lit(0), (in_chunk - 1).cast("long"))).alias("_sk_j"))
-        .withColumn("_sk_i", first_in_chunk + F.col("_sk_j"))
-    )
-    return light.select(*out).unionByName(heavy.select(*out))
+    ranges = df.withColumn("_draw", F.rand(11)).repartitionByRange(*order_by, "_draw").sortWithinPartitions(*order_by, "_draw")
+    # The id holds the range in its upper bits and the row's place there in the lower 33.
+    placed = materialized(ranges.drop("_draw").withColumn("_place", F.monotonically_increasing_id()), "numbering")
+    part = F.shiftright("_place", 33).cast("int")
+    sizes = {r["part"]: r["count"] for r in placed.groupBy(part.alias("part")).count().collect()}  # one per range
+    starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
+    start = F.array(*[F.lit(n).cast("bigint") for n in starts])[part]
+    number = start + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.select(number.alias(name), *df.columns)
+
+
+def numbered_fact(ratings: DataFrame, key: str) -> DataFrame:
+    """Typed fact rows with their ``fact_id``. Rows are numbered as delivered, so their cells are read after they are spread."""
+    cells = ["onet_soc_code", key, "scale_id", "data_value", "n", "standard_error", "date", "domain_source"]
+    numbered = with_surrogate_key(ratings.select("file_id", "row_num", *cells), ["file_id", "row_num"])
+    return rating_fact(numbered, key, keep_source=True, extra=("fact_id",)).select("fact_id", "file_id", "row_num", *cells)
 
 
 def surrogate_keys(task_ratings: DataFrame) -> DataFrame:

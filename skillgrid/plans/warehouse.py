@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillgrid.functions.cells import sql_number
-from skillgrid.operators.model import rating_fact, warehouse_frames, with_surrogate_key
+from skillgrid.operators.model import numbered_fact, rating_fact, warehouse_frames
 from skillgrid.operators.profiles import occupation_profiles
 from skillgrid.operators.repair import with_quarantine_reason
-from skillgrid.plans.catalog import drop_tables
+from skillgrid.plans.catalog import publish_tables
 from skillgrid.sources.sheets import Sheets
 from skillgrid.sources.storage import bounded_broadcast, shared_dir
 from skillgrid.spec import DIMENSIONS, KIND_TO_SHEET, RATING_SHEETS, WAREHOUSE_TABLES, BY_SHEET
 
-FACTS = {r.fact for r in RATING_SHEETS}
+FACTS = {r.fact: r for r in RATING_SHEETS}
 # Pending files per load batch are broadcast to the sheet scans after this check.
 BATCH_FILES_MAX_ROWS = 1_000_000
 
@@ -63,10 +63,10 @@ def refresh_warehouse(
     spark = sheets.spark
     stage = f"{root.rstrip('/')}/staged-{uuid.uuid4().hex}"
     frames = warehouse_frames(sheets)
+
     def stage_table(name: str) -> int:
-        df = frames[name]
-        if name in FACTS:
-            df = with_surrogate_key(df, ["file_id", "row_num"])
+        fact = FACTS.get(name)
+        df = numbered_fact(sheets[fact.sheet], fact.key) if fact else frames[name]
         return _write_counted(df, f"{stage}/{name}")
 
     def conflicts_of(dim) -> int:
@@ -80,10 +80,7 @@ def refresh_warehouse(
     if strict and not loaded:
         raise KeyConflictError(f"conflicting dimension keys: { {k: v for k, v in conflicts.items() if v} }")
     if loaded:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        drop_tables(spark, database)
-        for name in WAREHOUSE_TABLES:
-            spark.catalog.createTable(f"{database}.{name}", path=f"{stage}/{name}", source="parquet")
+        publish_tables(spark, database, stage)
     rows = [(n, staged_rows[n], conflicts.get(n, 0), loaded) for n in WAREHOUSE_TABLES]
     return spark.createDataFrame(
         rows, "table_name string, staged_rows bigint, conflicting_keys bigint, loaded boolean"
@@ -272,7 +269,7 @@ def register_warehouse(sheets: Sheets, numbered: bool = False) -> list[str]:
     frames = warehouse_frames(sheets)
     for name, df in frames.items():
         if numbered and name in FACTS:
-            df = with_surrogate_key(df, ["file_id", "row_num"])
+            df = numbered_fact(sheets[FACTS[name].sheet], FACTS[name].key)
         df.createOrReplaceTempView(name)
     return list(frames)
 

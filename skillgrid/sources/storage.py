@@ -33,6 +33,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/skillgrid/{job}/{uuid.uuid4().hex}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark names files below it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
 def _status(spark: SparkSession, path: str):
     """The file system's entry for ``path`` in any store that Spark reads; None if there is none."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -31,22 +31,20 @@ def test_surrogate_keys_are_gap_free_in_source_order(spark):
 
 def test_surrogate_keys_do_not_depend_on_partitioning(spark):
     base = Sheets(spark, data_dir("sf0.001")).task_rating_sheet.select("file_id", "row_num", "task_id")
-    a = with_surrogate_key(base.repartition(1), ["file_id", "row_num"], bucket_rows=64)
-    b = with_surrogate_key(base.repartition(7), ["file_id", "row_num"], bucket_rows=1000)
+    a = with_surrogate_key(base.repartition(1), ["file_id", "row_num"])
+    b = with_surrogate_key(base.repartition(7), ["file_id", "row_num"])
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
-def test_surrogate_keys_spread_heavily_repeated_rows(spark, monkeypatch):
-    from skillgrid.operators import model
-
-    monkeypatch.setattr(model, "COPY_CHUNK", 7)
+def test_surrogate_keys_of_heavily_repeated_rows(spark):
     # Made up: one sheet row delivered 50 times among a few ordinary rows.
     rows = [(1, 5, "hot")] * 50 + [(1, 2, "a"), (1, 9, "b"), (2, 1, "c")]
     df = spark.createDataFrame(rows, "file_id bigint, row_num bigint, v string")
-    got = sorted(tuple(r) for r in with_surrogate_key(df, ["file_id", "row_num"], bucket_rows=4).collect())
+    got = sorted(tuple(r) for r in with_surrogate_key(df, ["file_id", "row_num"]).collect())
     assert [g[0] for g in got] == list(range(1, 54))
     assert got[0][1:] == (1, 2, "a") and got[-1][1:] == (2, 1, "c")
     assert {g[3] for g in got[1:51]} == {"hot"} and got[51][1:] == (1, 9, "b")
+    assert with_surrogate_key(df.where("false"), ["file_id", "row_num"]).count() == 0
 
 
 def test_refresh_aborts_on_conflicts_and_keeps_old_tables(spark, tmp_path):

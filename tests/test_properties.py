@@ -15,13 +15,13 @@ positions = st.lists(
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=positions, parts=st.integers(1, 6), bucket=st.sampled_from([2, 7, 1000]))
-def test_numbering_is_gap_free_and_ordered(spark, rows, parts, bucket):
+@given(rows=positions, parts=st.integers(1, 6))
+def test_numbering_is_gap_free_and_ordered(spark, rows, parts):
     # Made-up positions; a row's content depends only on (file, row), so every
     # repeat of a position is an exact copy.
     expanded = [(f, r, f"v{f}-{r}") for f, r, copies in rows for _ in range(copies)]
     df = spark.createDataFrame(expanded, "file_id bigint, row_num bigint, v string").repartition(parts)
-    got = sorted(tuple(x) for x in with_surrogate_key(df, ["file_id", "row_num"], bucket_rows=bucket).collect())
+    got = sorted(tuple(x) for x in with_surrogate_key(df, ["file_id", "row_num"]).collect())
     assert [g[0] for g in got] == list(range(1, len(expanded) + 1))
     assert [g[1:3] for g in got] == sorted(g[1:3] for g in got)
 
