@@ -16,8 +16,6 @@ table gives no rows.
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,17 +75,24 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     sizes = sorted((r["source"], r["count"]) for r in drawn.groupBy("source").count().collect())  # at most MOST_PARTS
     blocks = target_blocks(sum(n for _, n in sizes), shards)
     matrix = draw_matrix([n for _, n in sizes], [n for _, _, n in blocks], seed)
-    ends = matrix.cumsum(axis=1)
-    cells = [
-        {"from": source, "block": b, "shard": blocks[b][0], "start": blocks[b][1], "low": int(ends[s, b] - matrix[s, b]), "high": int(ends[s, b])}
-        for s, (source, _) in enumerate(sizes) for b in np.flatnonzero(matrix[s]).tolist()
-    ]
-    schema = "array<struct<from:int,block:int,shard:int,start:bigint,low:bigint,high:bigint>>"
-    deal = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(cells)), schema)))
-    permuted = drawn.withColumn("place", F.row_number().over(Window.partitionBy("source").orderBy("first_draw")) - 1)
-    # The matrix has at most MOST_PARTS squared cells, so it can always be sent to every executor.
-    dealt = permuted.join(
-        F.broadcast(deal), (F.col("source") == F.col("from")) & (F.col("place") >= F.col("low")) & (F.col("place") < F.col("high"))
+    # One row per source with its counts as text: at most MOST_PARTS rows of MOST_PARTS counts.
+    drawn_counts = spark.createDataFrame(
+        [(source, n, ",".join(map(str, counts))) for (source, n), counts in zip(sizes, matrix.tolist())], "source int, rows bigint, counts string"
+    )
+    slots = spark.createDataFrame([(i, *block[:2]) for i, block in enumerate(blocks)], "block int, shard int, start bigint")
+    cells = drawn_counts.select("source", "rows", F.posexplode(F.split("counts", ",").cast("array<bigint>")).alias("block", "n"))
+    high = F.sum("n").over(Window.partitionBy("source").orderBy("block"))
+    # A source's places are cut into as many steps as there are blocks, so a row meets the few cells of its step, not all.
+    step_rows = F.greatest(F.lit(1), F.ceil(F.col("rows") / max(1, len(blocks))))
+    deal = cells.withColumn("high", high).where("n > 0").withColumns({"low": F.col("high") - F.col("n"), "step_rows": step_rows}).select(
+        "source", "block", "low", "high", F.explode(F.expr("sequence(low div step_rows, (high - 1) div step_rows)")).alias("step")
+    ).join(F.broadcast(slots), "block")
+    permuted = (
+        drawn.withColumn("place", F.row_number().over(Window.partitionBy("source").orderBy("first_draw")) - 1)
+        .join(F.broadcast(drawn_counts.select("source", step_rows.alias("step_rows"))), "source")
+        .withColumn("step", F.expr("place div step_rows"))
     )
+    # The deal has at most twice MOST_PARTS squared rows, so it can always be sent to every executor.
+    dealt = permuted.join(F.broadcast(deal), ["source", "step"]).where("place >= low and place < high")
     within = F.row_number().over(Window.partitionBy("block").orderBy("second_draw")) - 1
     return dealt.select("row", "shard", (F.col("start") + within).alias("slot")).select("row.*", "shard", "slot")
