@@ -13,9 +13,12 @@ from skillgrid.sources.sheets import Sheets
 from skillgrid.sources.storage import materialized
 
 
-def occupation_dimension(occupations: DataFrame) -> DataFrame:
+SOURCE = ("file_id", "row_num")
+
+
+def occupation_dimension(occupations: DataFrame, keep_source: bool = False) -> DataFrame:
     """Every occupation row as delivered: code, title, description (no dedup, no trim)."""
-    return occupations.select("onet_soc_code", "title", "description")
+    return occupations.select(*SOURCE * keep_source, "onet_soc_code", "title", "description")
 
 
 def element_dimension(ratings: DataFrame) -> DataFrame:
@@ -27,9 +30,10 @@ def element_dimension(ratings: DataFrame) -> DataFrame:
     return ratings.select("element_id", "element_name").distinct()
 
 
-def task_dimension(tasks: DataFrame) -> DataFrame:
+def task_dimension(tasks: DataFrame, keep_source: bool = False) -> DataFrame:
     """Every task statement row, with the respondent count typed as a whole number."""
     return tasks.select(
+        *SOURCE * keep_source,
         "task_id",
         "task",
         "task_type",
@@ -43,9 +47,8 @@ def rating_fact(ratings: DataFrame, key: str, keep_source: bool = False, extra:
     Codes, keys, scale, date and domain source are copied unchanged; value and
     standard error are read as numbers and n as a count, unreadable cells null.
     """
-    source = ["file_id", "row_num"] if keep_source else []
     return ratings.select(
-        *source,
+        *SOURCE * keep_source,
         "onet_soc_code",
         key,
         "scale_id",

@@ -10,21 +10,21 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrid.functions.cells import sql_number
-from skillgrid.operators.model import numbered_fact, rating_fact, warehouse_frames
+from skillgrid.operators.model import (
+    element_dimension, numbered_fact, occupation_dimension, rating_fact, task_dimension, warehouse_frames,
+)
 from skillgrid.operators.profiles import occupation_profiles
 from skillgrid.operators.repair import with_quarantine_reason
 from skillgrid.plans.catalog import publish_tables
 from skillgrid.sources.sheets import Sheets
-from skillgrid.sources.storage import bounded_broadcast, shared_dir
+from skillgrid.sources.storage import materialized, path_exists
 from skillgrid.spec import DIMENSIONS, KIND_TO_SHEET, RATING_SHEETS, WAREHOUSE_TABLES, BY_SHEET
 
 FACTS = {r.fact: r for r in RATING_SHEETS}
-# Pending files per load batch are broadcast to the sheet scans after this check.
-BATCH_FILES_MAX_ROWS = 1_000_000
 
 
 def _write_counted(df: DataFrame, path: str) -> int:
@@ -87,92 +87,80 @@ def refresh_warehouse(
     )
 
 
-def _kind_rows(sheets: Sheets, sheet: str) -> DataFrame:
-    """Rows a file of a sheet kind contributes to its warehouse table."""
-    raw = sheets[sheet]
-    if sheet in BY_SHEET:
-        return rating_fact(raw, BY_SHEET[sheet].key, keep_source=True)
-    return raw
+MANIFEST_SCHEMA = "file_id bigint, sheet_kind string, rows_loaded bigint, status string, load string"
+
+
+def loaded_files(spark: SparkSession, target: str) -> DataFrame:
+    """The record of files loaded into ``target``, with the load that each came with."""
+    if not path_exists(spark, f"{target}/_manifest"):
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{target}/_manifest")
+
+
+def loaded_table(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """Rows of one warehouse table in ``target``, without those of a load that stopped before it was recorded."""
+    recorded = loaded_files(spark, target).select("load").distinct()
+    return spark.read.parquet(f"{target}/{table}").join(recorded, "load", "left_semi").drop("load")
 
 
 def load_new_files(
     sheets: Sheets, target: str, files_per_batch: int | None = None, max_batches: int | None = None
 ) -> DataFrame:
-    """Load only files not loaded before, recording each file's outcome.
-
-    A manifest under ``target`` records every processed file with its row
-    count and status (``loaded`` or ``empty``). Rows go to one table per sheet
-    kind, partitioned by file_id and written with dynamic partition overwrite:
-    if a run stops after writing rows but before recording them, the rerun
-    rewrites exactly those files' partitions, so no file is ever loaded twice.
-    ``max_batches`` stops early (as a crash would); calling again resumes.
+    """Append only files not loaded before to the warehouse tables, recording each file's outcome.
+
+    Every load appends one part to each table it has rows for and then records its files
+    (``loaded`` or ``empty``). Parts count only once they are recorded, see :func:`loaded_table`: files of a load
+    that stopped half-way are simply loaded again, so none is ever loaded twice.
+    ``max_batches`` stops early; calling again resumes.
     """
     spark = sheets.spark
-    manifest_path = f"{target}/_manifest"
     files = sheets.workbook_files.select("file_id", "sheet_kind", "delivered_at")
-    done = _read_or_empty(spark, manifest_path)
-    pending = files.join(done.select("file_id"), "file_id", "left_anti") if done is not None else files
-    n_pending = pending.count()
-    per_batch = files_per_batch or max(n_pending, 1)
-    n_batches = -(-n_pending // per_batch)
-    ranked = pending.withColumn(
-        "_batch",
-        F.floor((F.row_number().over(_file_order()) - 1) / per_batch).cast("int"),
-    )
-    # Pin the batch assignment: recomputing it after manifest appends would
-    # see a different pending set.
-    shared_dir(spark)
-    ranked = bounded_broadcast(ranked.checkpoint(eager=True), BATCH_FILES_MAX_ROWS)
-    for b in range(n_batches):
-        if max_batches is not None and b >= max_batches:
+    loads = 0
+    while max_batches is None or loads < max_batches:
+        pending = files.join(loaded_files(spark, target), "file_id", "left_anti")
+        if files_per_batch:
+            pending = pending.orderBy("delivered_at", "file_id").limit(files_per_batch)
+        batch = materialized(pending, "incremental")
+        if batch.isEmpty():
             break
-        batch = ranked.where(F.col("_batch") == b)
-        counts = []
-        for kind, sheet in KIND_TO_SHEET.items():
-            ids = batch.where(F.col("sheet_kind") == kind).select("file_id")
-            if ids.limit(1).count() == 0:
-                continue
-            rows = _kind_rows(sheets, sheet).join(ids, "file_id", "left_semi")
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("file_id")
-                .parquet(f"{target}/{sheet}")
-            )
-            counts.append(
-                spark.read.schema(rows.schema)
-                .parquet(f"{target}/{sheet}")
-                .join(ids, "file_id", "left_semi")
-                .groupBy("file_id")
-                .agg(F.count(F.lit(1)).alias("rows_loaded"))
-            )
-        per_file = spark.createDataFrame([], "file_id bigint, rows_loaded bigint")
-        for c in counts:
-            per_file = per_file.unionByName(c)
-        record = batch.join(per_file, "file_id", "left").select(
-            "file_id",
-            "sheet_kind",
-            F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
-            F.when(F.coalesce("rows_loaded", F.lit(0)) > 0, "loaded").otherwise("empty").alias("status"),
-        )
-        record.write.mode("append").parquet(manifest_path)
-    final = _read_or_empty(spark, manifest_path)
-    if final is None:
-        return spark.createDataFrame([], "file_id bigint, sheet_kind string, rows_loaded bigint, status string")
-    return final.select("file_id", "sheet_kind", "rows_loaded", "status")
-
-
-def _file_order():
-    return Window.orderBy("delivered_at", "file_id")
-
-
-def _read_or_empty(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+        _load_files(sheets, batch, target)
+        loads += 1
+    return loaded_files(spark, target).drop("load")
+
+
+def _load_files(sheets: Sheets, batch: DataFrame, target: str) -> None:
+    """Append the rows of the files in ``batch`` to their dimensions and facts, then record the files."""
+    spark, load = sheets.spark, f"load-{uuid.uuid4().hex}"
+
+    def append(rows: DataFrame, table: str) -> DataFrame:
+        path = f"{target}/{table}/load={load}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    counts = spark.createDataFrame([], "file_id bigint, n bigint")
+    for kind in [r.sheet_kind for r in batch.select("sheet_kind").distinct().collect()]:
+        sheet = KIND_TO_SHEET[kind]
+        rows = sheets[sheet].join(batch.where(F.col("sheet_kind") == kind), "file_id", "left_semi")
+        if sheet in BY_SHEET:
+            rating = BY_SHEET[sheet]
+            written = append(rating_fact(rows, rating.key, keep_source=True), rating.fact)
+            if rating.domain:
+                elements = element_dimension(rows)
+                if path_exists(spark, f"{target}/{rating.dimension}"):
+                    known = loaded_table(spark, target, rating.dimension)
+                    same = [elements[c].eqNullSafe(known[c]) for c in elements.columns]
+                    elements = elements.join(known, same, "left_anti")
+                append(elements, rating.dimension)
+        elif sheet == "task_sheet":
+            written = append(task_dimension(rows, keep_source=True), "dim_tasks")
+        else:
+            written = append(occupation_dimension(rows, keep_source=True), "dim_occupations")
+        counts = counts.unionAll(written.groupBy("file_id").agg(F.count("*").alias("n")))
+    n = F.coalesce("n", F.lit(0).cast("bigint"))
+    batch.join(counts, "file_id", "left").select(
+        "file_id", "sheet_kind", n.alias("rows_loaded"), F.when(n > 0, "loaded").otherwise("empty").alias("status"),
+        F.lit(load).alias("load"),
+    ).write.mode("append").parquet(f"{target}/_manifest")
 
 
 def write_partitioned_facts(sheets: Sheets, target: str) -> DataFrame:

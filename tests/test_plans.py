@@ -14,7 +14,9 @@ from skillgrid import jobs
 from skillgrid.operators.deliveries import upsert_ratings, with_previous
 from skillgrid.operators.model import with_surrogate_key
 from skillgrid.plans import warehouse
+from skillgrid.plans.clean_load import load_clean_warehouse
 from skillgrid.sources.sheets import Sheets
+from skillgrid.spec import DATA_SHEETS
 from skillgrid.streaming import ingest
 
 
@@ -79,8 +81,17 @@ def test_incremental_load_resumes_without_duplicates(spark, tmp_path):
     assert sorted(map(tuple, final)) == sorted(map(tuple, once))
     files = sheets.workbook_files.count()
     assert len(final) == files and len({r.file_id for r in final}) == files
-    loaded = spark.read.parquet(os.path.join(target, "task_rating_sheet")).count()
-    assert loaded == sheets.task_rating_sheet.count()
+    # a load that stopped before it was recorded leaves rows behind, which do not count
+    left = spark.read.parquet(f"{target}/fact_task_ratings").drop("load").limit(3)
+    left.write.parquet(f"{target}/fact_task_ratings/load=load-stopped")
+    facts = warehouse.loaded_table(spark, target, "fact_task_ratings")
+    assert facts.count() == sheets.task_rating_sheet.count()
+    assert dict(facts.dtypes)["data_value"] == "double"
+    assert warehouse.loaded_table(spark, target, "dim_occupations").count() == sheets.occupation_sheet.count()
+    assert warehouse.loaded_table(spark, target, "dim_tasks").count() == sheets.task_sheet.count()
+    elements = warehouse.loaded_table(spark, target, "dim_skills")
+    assert elements.exceptAll(sheets.skill_sheet.select("element_id", "element_name").distinct()).count() == 0
+    assert elements.count() == sheets.skill_sheet.select("element_id", "element_name").distinct().count()
     counts = {r.file_id: r.rows_loaded for r in final}
     per_file = {r.file_id: r["count"] for r in sheets.skill_sheet.groupBy("file_id").count().collect()}
     for fid, n in per_file.items():
@@ -196,3 +207,18 @@ def test_facts_have_their_number_in_ad_hoc_sql(spark):
     sheets = Sheets(spark, data_dir("sf0.001"))
     found = warehouse.warehouse_sql(sheets, "select min(fact_id), max(fact_id), count(distinct fact_id) from fact_skills").first()
     assert tuple(found) == (1, sheets.skill_sheet.count(), sheets.skill_sheet.count())
+
+
+def test_clean_load_repairs_codes_and_sets_orphans_aside(spark, tmp_path):
+    delivered = Sheets(spark, write_golden(spark, str(tmp_path / "in")))
+    sheets = {name: delivered[name] for name in DATA_SHEETS}
+    # Made up: a padded lower-case code fits after repair, a suppressed row and two orphans stay out.
+    sheets["skill_sheet"] = sheets["skill_sheet"].withColumns({
+        "onet_soc_code": F.expr("if(row_num = 2, ' o1 ', onet_soc_code)"), "recommend_suppress": F.expr("if(row_num = 3, 'Y', null)"),
+    })
+    report = {r.table_name: tuple(r)[1:] for r in load_clean_warehouse(spark, sheets, str(tmp_path / "out"), "clean_wh").collect()}
+    assert report["fact_skills"] == (10, 7, 1, 2) and report["dim_occupations"] == (5, 5, 0, 0)
+    facts = spark.table("clean_wh.fact_skills").orderBy("fact_id").collect()
+    assert [f.fact_id for f in facts] == list(range(1, 8)) and facts[0].onet_soc_code == "O1" and facts[0].data_value == 4.5
+    orphans = spark.read.parquet(f"{tmp_path}/out/clean-*/orphans/fact_skills").collect()
+    assert {(o.onet_soc_code, o.row_num) for o in orphans} == {("O9", 9), (None, 11)}
