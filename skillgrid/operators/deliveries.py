@@ -18,7 +18,7 @@ from skillgrid.functions.cells import (
 )
 from skillgrid.operators.model import _union
 from skillgrid.sources.sheets import Sheets
-from skillgrid.sources.storage import bounded_broadcast, path_exists
+from skillgrid.sources.storage import path_exists
 from skillgrid.spec import DATA_SHEETS, RATING_SHEETS
 
 # Nominal publication date of each release, 00:00 UTC, in release order.
@@ -31,9 +31,6 @@ RELEASE_DATES = (
     ("r26.2", "2026-07-15"),
 )
 CORRECTION_SUFFIX = "(correction).xlsx"
-# The file list has one row per delivered workbook; it is broadcast to the
-# row-level joins only after checking it holds at most this many files.
-FILE_LIST_MAX_ROWS = 2_000_000
 
 
 def _utc_micros(day: str) -> int:
@@ -167,15 +164,8 @@ def file_acceptance(audit: DataFrame, limits: dict | None = None) -> DataFrame:
 
 def delivery_order(ratings: DataFrame, files: DataFrame) -> DataFrame:
     """Rating rows with their file's delivery time and correction flag; rows of
-    unlisted files drop. The file list is broadcast after a size check."""
-    listed = bounded_broadcast(
-        files.select(
-            "file_id",
-            "delivered_at",
-            F.col("path").endswith(CORRECTION_SUFFIX).alias("is_correction"),
-        ),
-        FILE_LIST_MAX_ROWS,
-    )
+    unlisted files drop."""
+    listed = files.select("file_id", "delivered_at", F.col("path").endswith(CORRECTION_SUFFIX).alias("is_correction"))
     return ratings.join(listed, "file_id")
 
 

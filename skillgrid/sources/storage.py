@@ -1,4 +1,4 @@
-"""Where jobs write, and size-checked broadcasting."""
+"""Where jobs write and keep intermediate tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -65,15 +64,3 @@ def materialized(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The side is cached and counted, so the bound is checked on the actual data
-    rather than trusted from an estimate. Past the bound the frame is returned
-    unmarked and the join falls back to a shuffle join planned by Spark.
-    """
-    cached = df.cache()
-    n = cached.limit(max_rows + 1).count()
-    return F.broadcast(cached) if n <= max_rows else cached

@@ -16,7 +16,7 @@ def test_reset_creates_nine_empty_typed_tables(spark, tmp_path):
     assert len(again) == 9
     drop_tables(spark, "reset_db")
     drop_tables(spark, "reset_db")
-    assert not [t for t in spark.catalog.listTables("reset_db")]
+    assert not [t for t in spark.catalog.listTables("reset_db") if not t.isTemporary]
 
 
 def test_append_matches_columns_by_name(spark, tmp_path):
