@@ -10,8 +10,8 @@ For each language the posterior combines
 The last two are estimated over all documents by grouped sums of the text-only
 posteriors, so a declaration or host counts only as far as it proves reliable.
 
-The trigram statistics are fitted on a random sample of about
-``training_rows`` rows with a declared language. One more class, ``und``, stands for text
+The trigram statistics of every declared language, however rare, are fitted on a random sample of
+about ``training_rows`` of its rows, or on all if it has fewer. One more class, ``und``, stands for text
 that no language explains, such as encoded data; it gives every trigram the same probability, and as text in
 a language is far more common, it starts with a small prior.
 
@@ -24,8 +24,9 @@ judged alike and all returned.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +40,14 @@ from skillgrid.sources.storage import materialized
 ship_with_tasks(__name__)
 
 TRAINING_ROWS = 5000
-MAX_LANGUAGES = 64
+LANGUAGES_AT_ONCE = 64
 SLOT_BITS = 16
 UNKNOWN = "und"
 UNKNOWN_PRIOR = math.log(1e-4)
 CELLS_AT_ONCE = 1 << 23
+# Priors and declarations move the log-scores of a document by less than 110 in a corpus of up to 10^12 documents,
+# so a language this far behind the likeliest one changes no result by as much as a rounding error.
+HOPELESS = 200.0
 LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -59,33 +63,58 @@ def _slots(text: bytes) -> np.ndarray:
     return ((b[:-2] | b[1:-1] << 8 | b[2:] << 16) * np.uint32(2654435761)) >> np.uint32(32 - SLOT_BITS)
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(1 << SLOT_BITS, dtype=np.int64))
-    rows: dict[str, int] = defaultdict(int)
-    for batch in batches:
-        for language, text in zip(batch["language"].to_pylist(), batch["text"].to_pylist()):
-            counts[language] += np.bincount(_slots(text), minlength=1 << SLOT_BITS)
-            rows[language] += 1
-    for language, own in counts.items():
-        yield pa.RecordBatch.from_pydict({"language": [language], "rows": [rows[language]], "counts": [own.tobytes()]})
+class Profile(NamedTuple):
+    """Log-probabilities of the trigram slots of one language."""
 
+    language: str
+    slots: np.ndarray  # those seen in its texts
+    logs: np.ndarray
+    unseen: float  # of each other slot
 
-def train_trigrams(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
-    """Languages and log-probabilities of trigram slots (slots x languages) from columns ``language`` and ``text``.
 
-    At most ``MAX_LANGUAGES`` languages, the most frequent ones, are learned.
-    """
-    share = min(1.0, training_rows / max(1, labelled.count()))
-    sample = labelled.sample(share, seed=7).repartition(8)
-    totals: dict[str, np.ndarray] = {}
-    rows: dict[str, int] = defaultdict(int)
-    for r in sample.mapInArrow(_count_trigrams, "language string, rows bigint, counts binary").toLocalIterator():
-        own = np.frombuffer(r.counts, np.int64)
-        totals[r.language] = totals.get(r.language, 0) + own
-        rows[r.language] += r.rows
-    languages = sorted(sorted(totals, key=lambda x: (-rows[x], x))[:MAX_LANGUAGES])
-    smoothed = np.array([totals[x] + 0.5 for x in languages]).reshape(-1, 1 << SLOT_BITS)
-    return languages, np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).T.astype(np.float32)
+def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The seen slots of each language and their counts, from rows sorted by language."""
+    rows = (row for batch in batches for row in zip(batch["language"].to_pylist(), batch["text"].to_pylist()))
+    for language, own in groupby(rows, key=lambda row: row[0]):
+        counts = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+        for _, text in own:
+            counts += np.bincount(_slots(text), minlength=1 << SLOT_BITS)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"language": [language], "slots": [seen.tobytes()], "counts": [counts[seen].tobytes()]})
+
+
+def train_trigrams(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> list[Profile]:
+    """A profile of every language in columns ``language`` and ``text``, from about ``training_rows`` rows of each."""
+    rows = {r.language: r.n for r in labelled.groupBy("language").agg(F.count("*").alias("n")).collect()}
+    if not rows:
+        return []
+    sample = labelled.sampleBy("language", {x: min(1.0, training_rows / n) for x, n in rows.items()}, seed=7)
+    counted = sample.repartition(8 + len(rows) // 8).sortWithinPartitions("language").mapInArrow(
+        _count_trigrams, "language string, slots binary, counts binary"
+    )
+    totals = {x: (np.empty(0, np.int64), np.empty(0)) for x in sorted(rows)}
+    for r in counted.toLocalIterator():
+        slots, counts = totals[r.language]
+        both = np.bincount(
+            np.concatenate([slots, np.frombuffer(r.slots, np.int64)]), np.concatenate([counts, np.frombuffer(r.counts, np.int64)])
+        )
+        seen = np.flatnonzero(both)
+        totals[r.language] = seen, both[seen]
+    profiles = []
+    for language, (slots, counts) in totals.items():
+        size = math.log(counts.sum() + 0.5 * (1 << SLOT_BITS))
+        profiles.append(Profile(
+            language, slots.astype(np.uint16), (np.log(counts + 0.5) - size).astype(np.float32), math.log(0.5) - size
+        ))
+    return profiles
+
+
+def _table(profiles: list[Profile]) -> np.ndarray:
+    """Log-probabilities as slots x languages."""
+    table = np.tile(np.array([p.unseen for p in profiles], np.float32), (1 << SLOT_BITS, 1))
+    for i, p in enumerate(profiles):
+        table[p.slots, i] = p.logs
+    return table
 
 
 def _primary(tag: Column) -> Column:
@@ -111,68 +140,85 @@ def identify_languages(
         evidence(suffix_column).alias("suffix"), utf8(F.lower(text_column)).alias("text"),
     )
     labelled = rows.where("declared != ''").select(F.col("declared").alias("language"), "text")
-    languages, table = train_trigrams(labelled, training_rows)
-    classes = [*languages, UNKNOWN]
-    table = np.hstack([table, np.full((1 << SLOT_BITS, 1), -SLOT_BITS * math.log(2), np.float32)])
-    shared = documents.sparkSession.sparkContext.broadcast(table)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = CELLS_AT_ONCE // len(classes)
-        for batch in batches:
-            likelihood = np.zeros((batch.num_rows, len(classes)))
-            likelihood[:, -1] = UNKNOWN_PRIOR
-            for row, text in enumerate(batch["text"]):
+    unknown = Profile(UNKNOWN, np.empty(0, np.uint16), np.empty(0, np.float32), -SLOT_BITS * math.log(2))
+    profiles = [*train_trigrams(labelled, training_rows), unknown]
+    classes = [p.language for p in profiles]
+    shared = documents.sparkSession.sparkContext.broadcast(profiles)
+
+    def likelihoods(texts: pa.Array) -> np.ndarray:
+        found = np.zeros((len(texts), len(classes)))
+        for first in range(0, len(classes), LANGUAGES_AT_ONCE):
+            table = _table(shared.value[first : first + LANGUAGES_AT_ONCE])
+            step = CELLS_AT_ONCE // table.shape[1]
+            for row, text in enumerate(texts):
                 slots = _slots(text.as_py())
                 for at in range(0, len(slots), step):
                     # Each byte is in three trigrams but is one piece of evidence.
-                    likelihood[row] += shared.value[slots[at : at + step]].sum(axis=0, dtype=np.float64) / 3
-            likelihood -= likelihood.max(axis=1, keepdims=True)
-            share = np.exp(likelihood)
-            share /= share.sum(axis=1, keepdims=True)
-            columns = [batch[c] for c in ("id", "declared", "host", "suffix")]
-            columns.append(pa.array([len(t.as_py()) > 0 for t in batch["text"]], pa.bool_()))
-            columns += [pa.array(list(m), pa.list_(pa.float64())) for m in (likelihood, share)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "declared", "host", "suffix", "filled", "likelihood", "share"])
+                    found[row, first : first + table.shape[1]] += table[slots[at : at + step]].sum(axis=0, dtype=np.float64) / 3
+        found[:, -1] += UNKNOWN_PRIOR
+        return found
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows_at_once = max(1, CELLS_AT_ONCE // len(classes))
+        for whole in batches:
+            for batch in (whole.slice(at, rows_at_once) for at in range(0, whole.num_rows, rows_at_once)):
+                likelihood = likelihoods(batch["text"])
+                likelihood -= likelihood.max(axis=1, keepdims=True)
+                row, near = np.nonzero(likelihood > -HOPELESS)
+                log_share = likelihood - np.log(np.exp(likelihood).sum(axis=1, keepdims=True))
+                ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
+                columns = [batch[c] for c in ("id", "declared", "host", "suffix")]
+                columns.append(pa.array([len(t.as_py()) > 0 for t in batch["text"]], pa.bool_()))
+                columns.append(pa.ListArray.from_arrays(
+                    ends, pa.StructArray.from_arrays([near.astype(np.int32), log_share[row, near]], ["class", "log_share"])
+                ))
+                yield pa.RecordBatch.from_arrays(columns, ["id", "declared", "host", "suffix", "filled", "near"])
 
     id_type = rows.schema["id"].dataType.simpleString()
     scored = materialized(
         rows.mapInArrow(score, f"id {id_type}, declared string, host string, suffix string, filled boolean, "
-                               "likelihood array<double>, share array<double>"),
+                               "near array<struct<class:int,log_share:double>>"),
         "language",
     )
-    each = range(len(classes))
-    sums = [F.sum(F.col("share")[i]).alias(f"n{i}") for i in each]
-    again = [F.sum(f"n{i}").alias(f"n{i}") for i in each]
-    hosts = materialized(scored.where("filled").groupBy("host", "suffix").agg(*sums), "language")
-    suffixes = hosts.groupBy("suffix").agg(*again)
-    total = hosts.agg(*again).first()
-    total = [x or 0.0 for x in total]
-    corpus = [(x + 1) / (sum(total) + len(classes)) for x in total]
-
-    def smoothed(counts: str, parents: list[Column], weight: float) -> list[Column]:
-        size = sum((F.coalesce(F.col(f"{counts}.n{i}"), F.lit(0.0)) for i in each), F.lit(0.0))
-        return [(F.coalesce(F.col(f"{counts}.n{i}"), F.lit(0.0)) + weight * parents[i]) / (size + weight) for i in each]
-
-    by_suffix = smoothed("s", [F.lit(x) for x in corpus], 10.0)
-    by_host = smoothed("h", [F.col(f"p{i}") for i in each], 10.0)
-    priors = (
-        hosts.alias("h").join(
-            suffixes.alias("s").select("s.suffix", *[by_suffix[i].alias(f"p{i}") for i in each]), "suffix"
-        ).select("host", "suffix", F.array(*[F.log(p) for p in by_host]).alias("prior"))
+    sums = materialized(
+        scored.where("filled").select("host", "suffix", "declared", F.inline("near"))
+        .groupBy("host", "suffix", "declared", "class").agg(F.sum(F.exp("log_share")).alias("n")),
+        "language",
     )
-    declarations = scored.where("filled").groupBy("declared").agg(*sums)
-    tagged = declarations.select(
-        "declared",
-        F.array(*[F.log((F.col(f"n{i}") + 0.5) / F.lit(total[i] + 1.0)) for i in each]).alias("tag"),
+    total = [0.0] * len(classes)
+    for r in sums.groupBy("class").agg(F.sum("n").alias("n")).collect():
+        total[r["class"]] = r.n
+    corpus = F.lit([(x + 1) / (sum(total) + len(classes)) for x in total])
+
+    def counts(name: str, *keys: str) -> DataFrame:
+        """For each value of the keys, its number of documents by class in ``name`` and their sum in ``name``_size."""
+        by_class = F.map_from_entries(F.collect_list(F.struct("class", "n")))
+        grouped = sums.groupBy(*keys, "class").agg(F.sum("n").alias("n")).groupBy(*keys).agg(
+            by_class.alias("by_class"), F.sum("n").alias(f"{name}_size")
+        )
+        every = F.sequence(F.lit(0), F.lit(len(classes) - 1))
+        filled = F.transform(every, lambda i: F.coalesce(F.try_element_at("by_class", i), F.lit(0.0)))
+        return grouped.select(*keys, filled.alias(name), f"{name}_size")
+
+    def smoothed(name: str, i: Column, parent: Column) -> Column:
+        own, size = F.coalesce(F.col(name)[i], F.lit(0.0)), F.coalesce(F.col(f"{name}_size"), F.lit(0.0))
+        return (own + 10.0 * parent) / (size + 10.0)
+
+    def evidence_sum(near: Column) -> Column:
+        i = near["class"]
+        prior = smoothed("by_host", i, smoothed("by_suffix", i, corpus[i]))
+        tag = F.log((F.col("by_tag")[i] + 0.5) / (F.lit(total)[i] + 1.0))
+        return near["log_share"] + F.log(prior) + F.coalesce(tag, F.lit(0.0))
+
+    joined = (
+        scored.join(counts("by_host", "host", "suffix"), ["host", "suffix"], "left")
+        .join(counts("by_suffix", "suffix"), "suffix", "left").join(counts("by_tag", "declared"), "declared", "left")
     )
-    flat = F.array(*[F.lit(math.log(x)) for x in corpus])
-    joined = scored.join(priors, ["host", "suffix"], "left").join(tagged, "declared", "left")
-    evidence_sum = [
-        F.col("likelihood")[i] + F.coalesce(F.col("prior")[i], flat[i]) + F.coalesce(F.col("tag")[i], F.lit(0.0)) for i in each
-    ]
-    best = F.array_max(F.array(*[F.struct(e.alias("score"), F.lit(c).alias("language")) for e, c in zip(evidence_sum, classes)]))
-    fused = joined.select("id", "declared", "filled", best.alias("best"), F.array(*evidence_sum).alias("scores"))
-    confidence = 1 / F.aggregate("scores", F.lit(0.0), lambda acc, s: acc + F.exp(s - F.col("best.score")))
+    names = F.lit(classes)
+    fused = joined.select("id", "declared", "filled", F.transform(
+        "near", lambda near: F.struct(evidence_sum(near).alias("score"), names[near["class"]].alias("language"))
+    ).alias("scores")).withColumn("best", F.array_max("scores"))
+    confidence = 1 / F.aggregate("scores", F.lit(0.0), lambda acc, s: acc + F.exp(s["score"] - F.col("best.score")))
     known = F.col("filled") & (F.col("best.language") != UNKNOWN)
     return fused.select(
         F.col("id").alias(id_column), F.nullif("declared", F.lit("")).alias("declared"),

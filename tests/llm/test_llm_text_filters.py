@@ -96,6 +96,20 @@ def test_languages_follow_the_text_then_host_and_declaration(spark):
     assert kept.columns == table.columns and kept.count() == len(rows) - 3
 
 
+def test_rare_languages_among_many_are_learned(spark):
+    rng = random.Random(8)
+    rows = [(i, spoken(rng, "en", 40), "en", "host") for i in range(1500)]
+    for k in range(80):  # invented languages, each with its own few syllables
+        syllables = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(6)]
+        code = "q" + chr(97 + k // 26) + chr(97 + k % 26)
+        rows += [(10_000 + 10 * k + i, " ".join(rng.choices(syllables, k=80)), code if i else None, "host") for i in range(6)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string").repartition(4)
+    found = {r.doc_id: r for r in language.identify_languages(table, training_rows=20).collect()}
+    own = {10 * (i // 10): lang for i, _, lang, _ in rows if lang and i >= 10_000}
+    assert len(own) == 80 and len(found) == len(rows)
+    assert all(r.accepted and r.language == (own[10 * (i // 10)] if i >= 10_000 else "en") for i, r in found.items())
+
+
 def test_languages_without_labels_or_rows(spark):
     table = spark.createDataFrame([(1, "some text", None, "h")], "doc_id bigint, text string, lang string, source string")
     only = language.identify_languages(table).collect()
