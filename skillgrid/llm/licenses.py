@@ -1,9 +1,9 @@
 """Find licence statements in whole texts with ordered signature rules.
 
 Texts are compared as words: runs of letters, digits and non-ASCII characters,
-with A-Z lower-cased. Each licence family has a keyword, its names and a label;
-each way of stating a licence is a pattern with a place for the name. Families times
-statements make the signature rules, in order of priority. The rules of a family run only on
+with A-Z lower-cased. Each name of a licence has a label and a keyword that it always contains;
+each way of stating a licence is a pattern with a place for the name. Names times
+statements make the signature rules, in order of priority. The rules of a name run only on
 texts that hold its keyword. Where detections overlap, one that lies inside
 another of the same or a higher priority is dropped, so ``gnu lesser general public license`` is not
 also reported as the plain one.
@@ -31,50 +31,59 @@ ship_with_tasks(__name__)
 
 WORDS_ONLY = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
-# Label: (keyword, pattern of the licence's names in lower-case words).
-FAMILIES = {
-    "agpl-3": ("affero", r"(?:gnu )?affero general public licen[sc]e(?: (?:version|v) ?3(?: 0)?| v3)?"),
-    "lgpl-2.1": ("lesser", r"(?:gnu )?(?:lesser|library) general public licen[sc]e (?:version |v)?2(?: [01])?"),
-    "lgpl-3": ("lesser", r"(?:gnu )?lesser general public licen[sc]e(?: (?:version |v)?3(?: 0)?)?"),
-    "gpl-2": ("general public", r"(?:gnu )?general public licen[sc]e (?:version |v)?2(?: 0)?"),
-    "gpl-3": ("general public", r"(?:gnu )?general public licen[sc]e (?:version |v)?3(?: 0)?"),
-    "gpl": ("general public", r"(?:gnu )?general public licen[sc]e"),
-    "apache-1.1": ("apache", r"apache (?:software )?licen[sc]e (?:version |v)?1 1"),
-    "apache-2": ("apache", r"apache (?:software )?(?:licen[sc]e )?(?:version |v)?2(?: 0)?(?: licen[sc]e)?"),
-    "apache": ("apache", r"apache (?:software )?licen[sc]e"),
-    "mit-0": ("mit", r"mit (?:no attribution|0)(?: licen[sc]e)?"),
-    "mit": ("mit", r"(?:mit|expat|x11) licen[sc]e"),
-    "bsd-2-clause": ("bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: licen[sc]e)?"),
-    "bsd-3-clause": ("bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: licen[sc]e)?"),
-    "bsd-4-clause": ("bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)(?: licen[sc]e)?"),
-    "bsd": ("bsd", r"bsd(?: style)? licen[sc]e"),
-    "isc": ("isc", r"isc licen[sc]e"),
-    "mpl-1.1": ("mozilla", r"mozilla public licen[sc]e (?:version |v)?1 1"),
-    "mpl-2": ("mozilla", r"mozilla public licen[sc]e(?: (?:version |v)?2(?: 0)?)?"),
-    "epl-1": ("eclipse", r"eclipse public licen[sc]e (?:version |v)?1(?: 0)?"),
-    "epl-2": ("eclipse", r"eclipse public licen[sc]e(?: (?:version |v)?2(?: 0)?)?"),
-    "cddl": ("common development", r"common development and distribution licen[sc]e(?: (?:version |v)?1 [01])?"),
-    "eupl": ("european union public", r"european union public licen[sc]e(?: (?:version |v)?1 [012])?"),
-    "artistic-2": ("artistic", r"artistic licen[sc]e(?: (?:version |v)?2(?: 0)?)?"),
-    "boost-1": ("boost", r"boost software licen[sc]e(?: (?:version |v)?1(?: 0)?)?"),
-    "zlib": ("zlib", r"zlib(?: libpng)? licen[sc]e"),
-    "unlicense": ("unlicense", r"unlicense"),
-    "wtfpl": ("wtfpl", r"wtfpl"),
-    "ofl-1.1": ("open font", r"(?:sil )?open font licen[sc]e(?: (?:version |v)?1 1)?"),
-    "python-2": ("python software", r"python software foundation licen[sc]e(?: (?:version |v)?2)?"),
-    "postgresql": ("postgresql", r"postgresql licen[sc]e"),
-    "odbl": ("open database", r"open database licen[sc]e"),
-    "gfdl": ("free documentation", r"(?:gnu )?free documentation licen[sc]e(?: (?:version |v)?1 [123])?"),
-    "cc0": ("cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    "cc-by-nc-nd": ("nd", r"(?:cc by nc nd|(?:creative commons )?attribution noncommercial noderiv(?:ative)?s)(?: [1-4] [05])?"),
-    "cc-by-nc-sa": ("sa", r"(?:cc by nc sa|(?:creative commons )?attribution noncommercial sharealike)(?: [1-4] [05])?"),
-    "cc-by-nc": ("nc", r"(?:cc by nc|(?:creative commons )?attribution non ?commercial)(?: [1-4] [05])?"),
-    "cc-by-nd": ("nd", r"(?:cc by nd|(?:creative commons )?attribution noderiv(?:ative)?s)(?: [1-4] [05])?"),
-    "cc-by-sa": ("sa", r"(?:cc by sa|(?:creative commons )?attribution sharealike)(?: [1-4] [05])?"),
-    "cc-by": ("cc", r"(?:cc by|creative commons attribution)(?: [1-4] [05])?"),
-    "public-domain": ("public domain", r"public domain"),
-    "proprietary": ("all rights", r"all rights reserved"),
-}
+# (label, keyword, pattern of a licence's name in lower-case words). Every text of the pattern contains the keyword.
+NAMES = (
+    ("agpl-3", "affero", r"(?:gnu )?affero general public licen[sc]e(?: (?:version|v) ?3(?: 0)?| v3)?"),
+    ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public licen[sc]e (?:version |v)?2(?: [01])?"),
+    ("lgpl-2.1", "library general", r"(?:gnu )?library general public licen[sc]e(?: (?:version |v)?2(?: [01])?)?"),
+    ("lgpl-3", "lesser", r"(?:gnu )?lesser general public licen[sc]e(?: (?:version |v)?3(?: 0)?)?"),
+    ("gpl-2", "general public", r"(?:gnu )?general public licen[sc]e (?:version |v)?2(?: 0)?"),
+    ("gpl-3", "general public", r"(?:gnu )?general public licen[sc]e (?:version |v)?3(?: 0)?"),
+    ("gpl", "general public", r"(?:gnu )?general public licen[sc]e"),
+    ("apache-1.1", "apache", r"apache (?:software )?licen[sc]e (?:version |v)?1 1"),
+    ("apache-2", "apache", r"apache (?:software )?(?:licen[sc]e )?(?:version |v)?2(?: 0)?(?: licen[sc]e)?"),
+    ("apache", "apache", r"apache (?:software )?licen[sc]e"),
+    ("mit-0", "mit", r"mit (?:no attribution|0)(?: licen[sc]e)?"),
+    ("mit", "mit licen", r"mit licen[sc]e"),
+    ("mit", "expat", r"expat licen[sc]e"),
+    ("mit", "x11", r"x11 licen[sc]e"),
+    ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: licen[sc]e)?"),
+    ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: licen[sc]e)?"),
+    ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)(?: licen[sc]e)?"),
+    ("bsd", "bsd", r"bsd(?: style)? licen[sc]e"),
+    ("isc", "isc", r"isc licen[sc]e"),
+    ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e (?:version |v)?1 1"),
+    ("mpl-2", "mozilla", r"mozilla public licen[sc]e(?: (?:version |v)?2(?: 0)?)?"),
+    ("epl-1", "eclipse", r"eclipse public licen[sc]e (?:version |v)?1(?: 0)?"),
+    ("epl-2", "eclipse", r"eclipse public licen[sc]e(?: (?:version |v)?2(?: 0)?)?"),
+    ("cddl", "common development", r"common development and distribution licen[sc]e(?: (?:version |v)?1 [01])?"),
+    ("eupl", "european union public", r"european union public licen[sc]e(?: (?:version |v)?1 [012])?"),
+    ("artistic-2", "artistic", r"artistic licen[sc]e(?: (?:version |v)?2(?: 0)?)?"),
+    ("boost-1", "boost", r"boost software licen[sc]e(?: (?:version |v)?1(?: 0)?)?"),
+    ("zlib", "zlib", r"zlib(?: libpng)? licen[sc]e"),
+    ("unlicense", "unlicense", r"unlicense"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+    ("ofl-1.1", "open font", r"(?:sil )?open font licen[sc]e(?: (?:version |v)?1 1)?"),
+    ("python-2", "python software", r"python software foundation licen[sc]e(?: (?:version |v)?2)?"),
+    ("postgresql", "postgresql", r"postgresql licen[sc]e"),
+    ("odbl", "open database", r"open database licen[sc]e"),
+    ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[sc]e(?: (?:version |v)?1 [123])?"),
+    ("cc0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
+    ("cc-by-nc-nd", "cc by nc nd", r"cc by nc nd(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", "attribution", r"(?:creative commons )?attribution non ?commercial no ?deriv(?:ative)?s(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "cc by nc sa", r"cc by nc sa(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "attribution", r"(?:creative commons )?attribution non ?commercial share ?alike(?: [1-4] [05])?"),
+    ("cc-by-nc", "cc by nc", r"cc by nc(?: [1-4] [05])?"),
+    ("cc-by-nc", "attribution", r"(?:creative commons )?attribution non ?commercial(?: [1-4] [05])?"),
+    ("cc-by-nd", "cc by nd", r"cc by nd(?: [1-4] [05])?"),
+    ("cc-by-nd", "attribution", r"(?:creative commons )?attribution no ?deriv(?:ative)?s(?: [1-4] [05])?"),
+    ("cc-by-sa", "cc by sa", r"cc by sa(?: [1-4] [05])?"),
+    ("cc-by-sa", "attribution", r"(?:creative commons )?attribution share ?alike(?: [1-4] [05])?"),
+    ("cc-by", "cc by", r"cc by(?: [1-4] [05])?"),
+    ("cc-by", "commons attribution", r"creative commons attribution(?: [1-4] [05])?"),
+    ("public-domain", "public domain", r"public domain"),
+    ("proprietary", "all rights", r"all rights reserved"),
+)
 # Ways to state a licence, highest priority first: pattern around the name, and confidence.
 STATEMENTS = (
     (r"spdx licen[sc]e identifier {}", 1.0),
@@ -101,8 +110,8 @@ def signature_rules() -> dict[bytes, list[tuple[int, re.Pattern, str, float]]]:
     """By keyword, its rules as (priority, pattern, label, confidence)."""
     rules: dict[bytes, list] = {}
     for priority, (statement, confidence) in enumerate(STATEMENTS):
-        for label, (keyword, names) in FAMILIES.items():
-            pattern = re.compile(f" {statement.format(f'(?:{names})')}(?= )".encode())
+        for label, keyword, name in NAMES:
+            pattern = re.compile(f" {statement.format(f'(?:{name})')}(?= )".encode())
             rules.setdefault(keyword.encode(), []).append((priority, pattern, label, confidence))
     return rules
 

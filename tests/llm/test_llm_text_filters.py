@@ -147,6 +147,24 @@ def test_overlapping_detections_are_resolved():
     assert labels("mit dem licht") == labels("nothing of the kind") == []
 
 
+@settings(max_examples=25, deadline=None)
+@given(st.data())
+def test_every_name_contains_its_keyword(data):
+    for label, keyword, name in licenses.NAMES:
+        text = data.draw(st.from_regex(re.compile(name, re.ASCII), fullmatch=True))
+        assert keyword in text, label
+
+
+def test_names_are_found_without_other_words():
+    rules = licenses.signature_rules()
+    for text, label in {
+        "gnu library general public license version 2": "lgpl-2.1", "creative commons attribution 4 0": "cc-by",
+        "expat license": "mit", "x11 license": "mit", "attribution sharealike 4 0": "cc-by-sa", "attribution noderivs": "cc-by-nd",
+        "creative commons attribution noncommercial noderivatives 4 0": "cc-by-nc-nd",
+    }.items():
+        assert [d.label for d in licenses.detections(f" {text} ".encode(), rules)] == [label]
+
+
 def test_held_out_quality_is_predicted(spark):
     rng = random.Random(11)
     rows, marks = [], []
