@@ -150,7 +150,7 @@ def test_overlapping_detections_are_resolved():
 @settings(max_examples=25, deadline=None)
 @given(st.data())
 def test_every_name_contains_its_keyword(data):
-    for label, keyword, name in licenses.NAMES:
+    for label, keyword, name in licenses.NAMES + licenses.SENTENCES:
         text = data.draw(st.from_regex(re.compile(name, re.ASCII), fullmatch=True))
         assert keyword in text, label
 
@@ -165,6 +165,35 @@ def test_names_are_found_without_other_words():
         assert [d.label for d in licenses.detections(f" {text} ".encode(), rules)] == [label]
 
 
+NOTICES = {
+    "SPDX-License-Identifier: MIT": ["mit"],
+    "SPDX-License-Identifier: GPL-3.0-only": ["gpl-3"],
+    "// SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR BSD-3-Clause) AND ISC */ and so on": ["gpl-2", "bsd-3-clause", "isc"],
+    "SPDX-License-Identifier: MPL-2.0": ["mpl-2"],
+    "SPDX-License-Identifier: CC-BY-SA-4.0": ["cc-by-sa"],
+    "This is GPLv3 code": ["gpl-3"], "GNU GPL, version 2": ["gpl-2"], "LGPL": ["lgpl"], "LGPLv2.1+": ["lgpl-2.1"], "AGPL-3.0": ["agpl-3"],
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+    'files (the "Software"), to deal in the Software without restriction, including': ["mit"],
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that": ["bsd"],
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission.": ["bsd-3-clause"],
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice": ["isc"],
+    "You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n": ["apache-2"],
+    "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of": ["lgpl-3"],
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2"],
+    "This is free and unencumbered software released into the public domain.": ["unlicense"],
+}
+
+
+def test_usual_notices_are_found():
+    rules = licenses.signature_rules()
+    for text, labels in NOTICES.items():
+        assert [d.label for d in licenses.detections(b" " + licenses.words_of(text) + b" ", rules)] == labels, text
+    for words, label in licenses.SPDX.items():
+        assert label in [d.label for d in licenses.detections(b" spdx license identifier " + words + b" ", rules)], words
+
+
 def test_held_out_quality_is_predicted(spark):
     rng = random.Random(11)
     rows, marks = [], []
