@@ -1,8 +1,8 @@
 """Turn raw documents into packed training sequences.
 
 Each stage takes the documents that the stage before it kept, and its result is
-written before the next one reads it. The last stage returns the place of every
-tokenized piece instead of documents.
+written before the next one reads it. The last stage returns tokenized
+pieces, each with its token ids and its place in a sequence, instead of documents.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of tokenized documents packed into training sequences."""
-    return packing.pack(docs, tokenizer_path(), keep_ids=False)
+    return packing.pack(docs, tokenizer_path())
 
 
 STAGES = [

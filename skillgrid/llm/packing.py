@@ -115,10 +115,11 @@ def pack(
     )
     by_task = cut.groupBy("task", "length").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = by_task.select("task", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    counts = {r.length: r.n for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # a row per length
+    # Written first, so that Spark knows how small the ranks are and does not move the token ids to join them.
+    ranks = materialized(by_task.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))), "packing")
+    counts = {r.length: r.n for r in ranks.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # a row per length
     plan = documents.sparkSession.createDataFrame(packing_plan(counts, sequence_length), PLAN_SCHEMA)
-    ranked = cut.join(ranks, ["task", "length"]).withColumn("i", F.col("before") + F.col("nth"))
+    ranked = cut.join(ranks.drop("n"), ["task", "length"]).withColumn("i", F.col("before") + F.col("nth"))
     placed = ranked.join(
         F.broadcast(plan.withColumnRenamed("length", "slot_length")),
         (F.col("length") == F.col("slot_length")) & (F.col("i") >= F.col("first_rank"))
@@ -131,3 +132,19 @@ def pack(
         (F.col("first_offset") + F.col("length") * F.floor(i / F.col("sequences"))).cast("bigint").alias("offset"),
         *["ids"] * keep_ids,
     )
+
+
+def digests(packed: DataFrame) -> DataFrame:
+    """The packed pieces with ``ids_crc32`` computed from the ``ids`` that they hold now, in place of the ids."""
+    kept = [c for c in packed.columns if c not in ("ids", "ids_crc32")]
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["ids"]
+            tokens, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+            sums = pa.array([zlib.crc32(tokens[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), sums], [*kept, "ids_crc32"])
+
+    rows = packed.select(*kept, "ids")
+    schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in kept)
+    return rows.mapInArrow(digest, f"{schema}, ids_crc32 bigint").select([c for c in packed.columns if c != "ids"])

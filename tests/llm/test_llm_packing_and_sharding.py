@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skillgrid.llm import packing, sharding
@@ -72,6 +73,15 @@ def test_pieces_restore_every_document_and_fill_sequences_without_gaps(spark):
     assert len(sequences) <= 1 + 1.1 * sum(r.length for r in packed) / 64
 
 
+def test_digests_follow_the_ids_that_packed_rows_hold(spark):
+    table = spark.createDataFrame(documents(), "doc_id bigint, text string, length string, task int")
+    packed = packing.pack(table, TOKENIZER, sequence_length=64).withColumn("ids", F.reverse("ids"))
+    found = packing.digests(packed)
+    assert found.columns == [c for c in packed.columns if c != "ids"]
+    place = lambda r: (r.sequence_id, r.offset)
+    assert {place(r): r.ids_crc32 for r in found.collect()} == {place(r): zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in packed.collect()}
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.dictionaries(st.integers(1, 50), st.integers(1, 400), max_size=30))
 def test_plan_gives_every_rank_one_slot_and_equals_best_fit_decreasing(counts):
