@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrid.llm import (
-    decontamination, exact_dedup, language, licenses, packing, quality, sharding, simhash, urls,
+    alignment, collocations, decontamination, exact_dedup, html_text, language, licenses, packing, quality, sharding, simhash, urls,
 )
 from skillgrid.llm.tables import utf8
 
@@ -83,3 +83,19 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
     placed = sharding.shuffle_into_shards(rows, shards=24)
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two and three words of every language."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(table(spark, folder, "pages"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer match in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align_tokens(table(spark, folder, "documents"), *files)

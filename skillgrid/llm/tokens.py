@@ -1,8 +1,8 @@
 """Token ids of whole texts by a public tokenizer file, fast enough for large corpora.
 
 The tokenizer is a JSON file of the ``tokenizers`` library. Strings of special
-tokens inside a text are ordinary text. Lower-casing word-level BPE files are
-run by the faster BPE engine of ``tiktoken`` on the same vocabulary, which gives
+tokens inside a text are ordinary text. Byte-level BPE files and lower-casing word-level
+ones are run by the faster BPE engine of ``tiktoken`` on the same vocabulary, which gives
 the same ids; texts with rare characters, and all other tokenizers, go through
 ``tokenizers`` itself.
 """
@@ -27,6 +27,8 @@ ship_with_tasks(__name__)
 # characters, Latin letters with marks, common punctuation.
 RARE = re.compile("[^\t\n\r -~¡-±´-¸º»¿-ɏ‐-‧‰-⁞]")
 WORD_END = "\0"
+# How byte-level BPE files split a text before merging bytes.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -57,15 +59,41 @@ def _word_bpe(spec: dict) -> tuple[tiktoken.Encoding, str] | None:
     return engine, splits[0]["pattern"]["Regex"]
 
 
+def token_bytes(definition: str) -> list[bytes]:
+    """The bytes that each token id of a byte-level vocabulary stands for, given the JSON of its tokenizer."""
+    spec, letters = json.loads(definition), _byte_of_letter()
+    special = {t["content"] for t in spec["added_tokens"]}
+    vocabulary = {i: token for token, i in spec["model"]["vocab"].items() if token not in special}
+    return [bytes(letters[c] for c in vocabulary.get(i, "")) for i in range(max(vocabulary) + 1)]
+
+
+def _byte_bpe(spec: dict, definition: str) -> tiktoken.Encoding | None:
+    """A BPE engine for a byte-level BPE whose ids follow the order of its merges; None for other kinds."""
+    model, splits = spec["model"], spec.get("pre_tokenizer") or {}
+    if (
+        model.get("type") != "BPE" or model.get("end_of_word_suffix") or model.get("ignore_merges") or spec.get("normalizer")
+        or (splits.get("type"), splits.get("add_prefix_space"), splits.get("use_regex")) != ("ByteLevel", False, True)
+    ):
+        return None
+    merged = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    ranks = {token: i for i, token in enumerate(token_bytes(definition)) if token}
+    return tiktoken.Encoding("bytes", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
 def token_encoder(definition: str) -> Callable[[list[str]], list[np.ndarray]]:
     """A function from texts to their token ids (unsigned 32-bit), given the JSON of a tokenizer."""
     exact = Tokenizer.from_str(definition)
     exact.encode_special_tokens = True
-    words = _word_bpe(json.loads(definition))
+    spec = json.loads(definition)
+    words, plain = _word_bpe(spec), _byte_bpe(spec, definition)
 
     def exactly(text: str) -> np.ndarray:
         return np.array(exact.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
+    if plain:
+        return lambda texts: [exactly(t) if RARE.search(t) else np.array(plain.encode_ordinary(t), dtype="<u4") for t in texts]
     if words is None:
         return lambda texts: [exactly(t) for t in texts]
     engine, pattern = words
