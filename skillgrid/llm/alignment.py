@@ -147,7 +147,8 @@ class _Aligner:
 
 
 def _joined(table: pa.Array, ids: np.ndarray) -> bytes:
-    return b"".join(table.take(pa.array(ids)).to_pylist())
+    offsets, data = table.take(pa.array(ids)).buffers()[1:]
+    return memoryview(data or b"")[: np.frombuffer(offsets, dtype=np.int32)[len(ids)]].tobytes()
 
 
 def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

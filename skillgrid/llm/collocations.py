@@ -42,7 +42,8 @@ RANKING_PARTS = 256
 _UPPER = bytes(range(65, 91))
 _FOLD = bytes.maketrans(_UPPER + b"\t" + BREAKS, _UPPER.lower() + b" " + b"." * len(BREAKS))
 
-STRIPES = "lang string, word string, part int, followers array<struct<next: string, n: bigint>>"
+# Followers are lines of what follows, then a tab and how often unless that is once: neither occurs in a word.
+STRIPES = "lang string, word string, part int, followers string"
 
 
 def words_and_breaks(text: bytes) -> list[bytes]:
@@ -57,7 +58,7 @@ def _texts(documents: DataFrame, text_column: str, lang_column: str) -> DataFram
 
 
 def stripe_parts(texts: DataFrame, sample_rows: int = SAMPLE_ROWS, share: float = SHARE) -> dict[bytes, int]:
-    """For each frequent word, over how many parts its stripe is dealt; at most ``2 / share`` words."""
+    """For each frequent word, over how many parts its stripe is dealt; at most ``1 / share`` words."""
     rows = texts.count()
     if not rows:
         return {}
@@ -71,9 +72,8 @@ def stripe_parts(texts: DataFrame, sample_rows: int = SAMPLE_ROWS, share: float
 
     sample = texts.select("text").sample(min(1.0, sample_rows / rows), seed=1)
     counts = sample.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    total = counts.where(F.length("word") == 0).select(F.col("n").alias("total"))
-    frequent = counts.join(F.broadcast(total), F.col("n") > share * F.col("total")).where(F.length("word") > 0)
-    return {bytes(r.word): int(r.n / r.total / share) + 1 for r in frequent.collect()}
+    (whole, *frequent) = counts.orderBy(F.desc("n"), F.length("word")).limit(int(1 / share) + 1).collect()
+    return {bytes(r.word): int(r.n / whole.n / share) + 1 for r in frequent if r.n > share * whole.n}
 
 
 def _stripes_of(texts: list[pa.Array], longest: int, parts: dict[bytes, int]) -> tuple[pa.Array, pa.Array, pa.Array]:
@@ -113,12 +113,13 @@ def _stripes_of(texts: list[pa.Array], longest: int, parts: dict[bytes, int]) ->
     order = np.argsort(key * size + following, kind="stable")
     key = key[order]
     starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-    followers = pa.StructArray.from_arrays(
-        [pa.chunked_array(texts).take(pa.array(order)).combine_chunks().cast(pa.string()), pa.array(number[order])], ["next", "n"]
-    )
-    words = pc.if_else(pa.array(head[order][starts] == 0), pa.scalar(b"", pa.binary()), vocabulary.take(pa.array(head[order][starts])))
-    offsets = pa.array(np.append(starts, len(key)).astype(np.int32))
-    return words.cast(pa.string()), pa.array(part[order][starts].astype(np.int32)), pa.ListArray.from_arrays(offsets, followers)
+    entries, repeats = pa.chunked_array(texts).take(pa.array(order)).combine_chunks(), number[order]
+    more = pc.binary_join_element_wise(entries, pa.array(repeats).cast(pa.string()).cast(pa.binary()), b"\t")
+    entries = pc.if_else(pa.array(repeats != 1), more, entries)
+    followers = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(starts, len(key)).astype(np.int32)), entries), b"\n")
+    heads = head[order][starts]
+    words = pc.if_else(pa.array(heads == 0), pa.scalar(b"", pa.binary()), vocabulary.take(pa.array(heads)))
+    return words.cast(pa.string()), pa.array(part[order][starts].astype(np.int32)), followers.cast(pa.string())
 
 
 def count_phrases(
@@ -156,7 +157,12 @@ def count_phrases(
 
     # Stripes move whole. Their entries are then summed where they are, as the grouping contains the keys of the shuffle.
     dealt = rows.mapInArrow(stripes, STRIPES).repartition("lang", "word", "part")
-    merged = dealt.select("lang", "word", "part", F.inline("followers")).groupBy("lang", "word", "part", "next").agg(F.sum("n").alias("n"))
+    entries = dealt.select("lang", "word", "part", F.explode(F.split("followers", "\n")).alias("entry"))
+    times = F.when(F.instr("entry", "\t") == 0, 1).otherwise(F.substring_index("entry", "\t", -1).cast("bigint"))
+    merged = (
+        entries.select("lang", "word", "part", F.substring_index("entry", "\t", 1).alias("next"), times.alias("n"))
+        .groupBy("lang", "word", "part", "next").agg(F.sum("n").alias("n"))
+    )
     phrase = F.filter(F.concat(F.array("word"), F.split("next", " ")), lambda w: w != "")
     return merged.where(F.col("n") >= least).select("lang", phrase.alias("words"), "n")
 
