@@ -14,7 +14,6 @@ Repeated rows are packed as often as they occur; an empty table gives no pieces.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -30,43 +29,47 @@ from skillgrid.llm.tokens import token_encoder
 
 ship_with_tasks(__name__)
 
+ROWS_AT_ONCE = 1000  # documents whose ids a task holds at a time
 PLAN_SCHEMA = "length int, first_rank bigint, sequences bigint, layers int, first_sequence bigint, first_offset int"
 
 
 def pieces(
-    documents: DataFrame, tokenizer_file: str, sequence_length: int, end_token: int, keep_ids: bool,
-    id_column: str = "doc_id", text_column: str = "text",
+    documents: DataFrame, tokenizer_file: str, sequence_length: int, end_token: int, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The tokenized pieces of all documents, with their place among the pieces of equal length in the same task.
 
-    Columns: ``id``, ``piece`` (from 0), ``start`` (tokens of the document before it), ``length``,
-    ``ids_crc32`` of the little-endian ids, ``task`` and ``nth``; with ``keep_ids`` also ``ids``.
+    Columns: ``id``, ``piece`` (from 0), ``start`` (tokens of the document before it), ``length``, ``task``, ``nth``,
+    and ``ids``, which holds the token ids as unsigned little-endian 32-bit numbers.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, piece int, start bigint, length int, ids_crc32 bigint, task int, nth bigint"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, task = token_encoder(definition), TaskContext.get().partitionId()
         seen = np.zeros(sequence_length + 1, dtype=np.int64)
-        for batch in batches:
-            owner, out = [], []
-            for row, text in enumerate(batch["text"]):
-                ids = np.append(encode([text.as_py()])[0], np.uint32(end_token)).astype("<u4")
-                for piece, start in enumerate(range(0, len(ids), sequence_length)):
-                    part = ids[start : start + sequence_length]
-                    owner.append(row)
-                    out.append((piece, start, len(part), zlib.crc32(part.tobytes()), task, seen[len(part)], part))
-                    seen[len(part)] += 1
-            columns = list(zip(*out)) or [()] * 7
-            arrays = [batch["id"].take(pa.array(owner, pa.int64()))]
-            arrays += [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64()))]
-            if keep_ids:
-                arrays.append(pa.array(columns[6], pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays(arrays, ["id", "piece", "start", "length", "ids_crc32", "task", "nth"] + ["ids"] * keep_ids)
-
-    return rows.mapInArrow(cut, schema + ", ids array<int>" * keep_ids)
+        for batch in (whole.slice(i, ROWS_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, ROWS_AT_ONCE)):
+            texts = [np.append(encode([text.as_py()])[0], np.uint32(end_token)) for text in batch["text"]]
+            sizes = np.array([*map(len, texts)])
+            counts = -(-sizes // sequence_length)
+            owner = np.repeat(np.arange(len(texts)), counts)
+            piece = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+            start = piece * sequence_length
+            length = np.minimum(sizes[owner] - start, sequence_length)
+            order = np.argsort(length, kind="stable")
+            nth = np.empty(len(owner), dtype=np.int64)
+            nth[order] = np.arange(len(owner)) - np.searchsorted(length[order], length[order]) + seen[length[order]]
+            seen += np.bincount(length, minlength=sequence_length + 1)
+            ends = np.append(0, np.cumsum(length) * 4).astype(np.int32)
+            ids = pa.Array.from_buffers(
+                pa.binary(), len(owner), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(texts).astype("<u4"))]
+            )
+            columns = [piece.astype(np.int32), start, length.astype(np.int32), np.full(len(owner), task, dtype=np.int32), nth]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(pa.array(owner)), *map(pa.array, columns), ids], ["id", "piece", "start", "length", "task", "nth", "ids"]
+            )
+
+    return rows.mapInArrow(cut, f"id {id_type}, piece int, start bigint, length int, task int, nth bigint, ids binary")
 
 
 def packing_plan(counts: dict[int, int], sequence_length: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -102,17 +105,15 @@ def packing_plan(counts: dict[int, int], sequence_length: int) -> list[tuple[int
 
 
 def pack(
-    documents: DataFrame, tokenizer_file: str, sequence_length: int = 2048, end_token: int = 0, keep_ids: bool = True,
+    documents: DataFrame, tokenizer_file: str, sequence_length: int = 2048, end_token: int = 0,
     id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """One row per piece with its ``sequence_id`` and ``offset`` there; sequences have no gaps.
 
-    The other columns are the document's id, ``piece``, ``start``, ``length``, ``ids_crc32`` and, with
-    ``keep_ids``, the token ``ids``.
+    The other columns are the document's id, ``piece``, ``start``, ``length`` and the token ``ids`` as
+    unsigned little-endian 32-bit numbers.
     """
-    cut = materialized(
-        pieces(documents, tokenizer_file, sequence_length, end_token, keep_ids, id_column, text_column), "packing"
-    )
+    cut = materialized(pieces(documents, tokenizer_file, sequence_length, end_token, id_column, text_column), "packing")
     by_task = cut.groupBy("task", "length").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     # Written first, so that Spark knows how small the ranks are and does not move the token ids to join them.
@@ -127,24 +128,9 @@ def pack(
     )
     i = F.col("i") - F.col("first_rank")
     return placed.select(
-        F.col("id").alias(id_column), "piece", "start", F.col("length").cast("bigint").alias("length"), "ids_crc32",
+        F.col("id").alias(id_column), "piece", "start", F.col("length").cast("bigint").alias("length"),
         (F.col("first_sequence") + i % F.col("sequences")).alias("sequence_id"),
         (F.col("first_offset") + F.col("length") * F.floor(i / F.col("sequences"))).cast("bigint").alias("offset"),
-        *["ids"] * keep_ids,
+        "ids",
     )
 
-
-def digests(packed: DataFrame) -> DataFrame:
-    """The packed pieces with ``ids_crc32`` computed from the ``ids`` that they hold now, in place of the ids."""
-    kept = [c for c in packed.columns if c not in ("ids", "ids_crc32")]
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["ids"]
-            tokens, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
-            sums = pa.array([zlib.crc32(tokens[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), sums], [*kept, "ids_crc32"])
-
-    rows = packed.select(*kept, "ids")
-    schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in kept)
-    return rows.mapInArrow(digest, f"{schema}, ids_crc32 bigint").select([c for c in packed.columns if c != "ids"])

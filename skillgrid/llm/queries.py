@@ -50,7 +50,8 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every tokenized document in sequences of 2048 tokens, and a checksum of its packed ids."""
-    return packing.digests(packing.pack(table(spark, folder, "documents"), tokenizer_path()))
+    packed = packing.pack(table(spark, folder, "documents"), tokenizer_path())
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
