@@ -48,6 +48,50 @@ CELLS_AT_ONCE = 1 << 23
 # Priors and declarations move the log-scores of a document by less than 110 in a corpus of up to 10^12 documents,
 # so a language this far behind the likeliest one changes no result by as much as a rounding error.
 HOPELESS = 200.0
+# Codes and names under which one language is declared, the two-letter code first.
+LANGUAGE_NAMES = """ar ara arabic
+bg bul bulgarian
+bn ben bengali
+ca cat catalan
+cs ces cze czech
+da dan danish
+de deu ger german deutsch
+el ell gre greek
+en eng english
+es spa spanish español
+et est estonian
+fa fas per persian
+fi fin finnish
+fr fra fre french français
+he heb hebrew
+hi hin hindi
+hr hrv croatian
+hu hun hungarian
+id ind indonesian
+it ita italian italiano
+ja jpn japanese
+ko kor korean
+lt lit lithuanian
+lv lav latvian
+ms msa may malay
+nl nld dut dutch
+no nor norwegian
+pl pol polish
+pt por portuguese
+ro ron rum romanian
+ru rus russian
+sk slk slo slovak
+sl slv slovenian
+sr srp serbian
+sv swe swedish
+sw swa swahili
+ta tam tamil
+th tha thai
+tr tur turkish
+uk ukr ukrainian
+ur urd urdu
+vi vie vietnamese
+zh zho chi chinese"""
 LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -109,17 +153,20 @@ def train_trigrams(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> l
     return profiles
 
 
-def _table(profiles: list[Profile]) -> np.ndarray:
+def _table(profiles: list[tuple[str, np.ndarray, np.ndarray, float]]) -> np.ndarray:
     """Log-probabilities as slots x languages."""
-    table = np.tile(np.array([p.unseen for p in profiles], np.float32), (1 << SLOT_BITS, 1))
-    for i, p in enumerate(profiles):
-        table[p.slots, i] = p.logs
+    table = np.tile(np.array([unseen for *_, unseen in profiles], np.float32), (1 << SLOT_BITS, 1))
+    for i, (_, slots, logs, _) in enumerate(profiles):
+        table[slots, i] = logs
     return table
 
 
 def _primary(tag: Column) -> Column:
-    """``en`` for ``en-US`` or `` EN_gb``; empty for null."""
-    return F.coalesce(F.regexp_extract(F.lower(F.trim(tag)), "^[a-z]+", 0), F.lit(""))
+    """``en`` for ``en-US``, `` EN_gb``, ``eng`` or ``English``; empty for null and for words that are no language code."""
+    word = F.regexp_extract(F.lower(F.trim(tag)), "^[\\p{L}]+", 0)
+    names = [F.lit(x) for line in LANGUAGE_NAMES.split("\n") for name in line.split() for x in (name, line.split()[0])]
+    code = F.when(F.length(word) <= 3, word)
+    return F.coalesce(F.try_element_at(F.create_map(*names), word), code, F.lit(""))
 
 
 def identify_languages(
@@ -143,7 +190,7 @@ def identify_languages(
     unknown = Profile(UNKNOWN, np.empty(0, np.uint16), np.empty(0, np.float32), -SLOT_BITS * math.log(2))
     profiles = [*train_trigrams(labelled, training_rows), unknown]
     classes = [p.language for p in profiles]
-    shared = documents.sparkSession.sparkContext.broadcast(profiles)
+    shared = documents.sparkSession.sparkContext.broadcast([tuple(p) for p in profiles])  # plain values: workers need no package
 
     def likelihoods(texts: pa.Array) -> np.ndarray:
         found = np.zeros((len(texts), len(classes)))
