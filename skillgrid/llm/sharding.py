@@ -1,17 +1,17 @@
 """Uniformly random order over shards of exact size, by a hypergeometric communication matrix.
 
-A uniform shuffle decides at once how many rows each source partition sends to
-each target: those counts follow a multivariate hypergeometric law. The matrix
-of counts is drawn first. Then every source permutes its rows and deals them out by
-the drawn counts, the rows move once, and every target permutes what it got.
+A uniform shuffle decides at once how many rows each partition sends to
+each shard: those counts follow a multivariate hypergeometric law. Every partition first
+permutes its rows. The matrix of counts is then drawn, each partition deals its rows
+out by its counts, the rows move once, and every shard permutes what it got.
 The outcome is a uniformly random order of all rows in which shard sizes are
 exact: they differ by one row at most.
 
-Large shards consist of several targets (blocks of consecutive slots), so no task
-sorts more than a block. Sources and blocks are at most ``MOST_PARTS`` each,
-which bounds the matrix. Nulls, ties and repeated rows do not matter: rows are told
-apart by random draws that are written down before they are used. An empty
-table gives no rows.
+Shards are permuted in blocks of about ``BLOCK_ROWS`` rows, so no task sorts a whole
+shard. The matrix has one row per partition of the table and one column per shard.
+Nulls, equal draws and repeated rows do not matter: rows are told apart by partition
+and place, which are written down before they are used. Columns named ``shard`` or ``slot`` are
+replaced. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -23,76 +23,73 @@ from pyspark.sql import functions as F
 from skillgrid.sources.storage import materialized
 
 BLOCK_ROWS = 1 << 18
-MOST_PARTS = 1024
-SAMPLER_LIMIT = 1_000_000_000
+SAMPLER_LIMIT = 1_000_000_000  # numpy draws from fewer items than this
+PLACE_BITS = 33  # of Spark's row ids, below the number of the partition
 
 
-def target_blocks(rows: int, shards: int) -> list[tuple[int, int, int]]:
-    """Blocks of slots as (shard, first slot, rows); shard sizes differ by one at most."""
-    most = max(BLOCK_ROWS, -(-rows // max(1, MOST_PARTS - shards)))
-    blocks = []
-    for shard in range(shards):
-        size = rows // shards + (shard < rows % shards)
-        parts = -(-size // most)
-        cuts = [size * i // parts for i in range(parts + 1)] if parts else []
-        blocks += [(shard, a, b - a) for a, b in zip(cuts, cuts[1:])]
-    return blocks
+def _draw(rng: np.random.Generator, good: int, bad: int, taken: int) -> int:
+    """How many of ``taken`` items, picked from ``good`` and ``bad`` ones, are good.
 
+    Above numpy's limit the law is summed up outwards from its likeliest value, where neighbours have simple ratios.
+    """
+    if good + bad < SAMPLER_LIMIT:
+        return int(rng.hypergeometric(good, bad, taken)) if taken else 0
+    total = good + bad
+    least, most = max(0, taken - bad), min(taken, good)
+    middle = min(max((taken + 1) * (good + 1) // (total + 2), least), most)
+    spread = (taken * (good / total) * (bad / total) * ((total - taken) / (total - 1))) ** 0.5
+    reach = int(12 * spread) + 50
+    up, down = (np.arange(n, dtype=float) for n in (min(reach, most - middle), min(reach, middle - least)))
+    k = middle + up
+    above = np.cumprod((good - k) * (taken - k) / ((k + 1) * (bad - taken + k + 1)))
+    k = middle - down
+    below = np.cumprod(k * (bad - taken + k) / ((good - k + 1) * (taken - k + 1)))
+    weights = np.cumsum(np.concatenate([below[::-1], [1.0], above]))
+    return middle - len(below) + int(np.searchsorted(weights, rng.random() * weights[-1], side="right"))
 
-def draw_matrix(sources: list[int], targets: list[int], seed: int) -> np.ndarray:
-    """Counts of rows from each source to each target, as a uniform shuffle would give.
 
-    Above ``SAMPLER_LIMIT`` rows, where numpy's exact sampler ends, each count is rounded from the
-    normal law of the same mean and variance; row and column sums stay exact.
-    """
+def draw_matrix(sources: list[int], targets: list[int], seed: int) -> np.ndarray:
+    """Counts of rows from each source to each target, as a uniform shuffle would give."""
     rng, left = np.random.default_rng(seed), np.array(targets, dtype=np.int64)
     matrix = np.zeros((len(sources), len(targets)), dtype=np.int64)
     for row, size in enumerate(sources):
-        if left.sum() < SAMPLER_LIMIT:
+        total = int(left.sum())
+        if total < SAMPLER_LIMIT:
             matrix[row] = rng.multivariate_hypergeometric(left, size, method="marginals")
         else:
-            rest, total = size, int(left.sum())
             for column, room in enumerate(left.tolist()):
-                share = room / total if total else 0.0
-                spread = (rest * share * (1 - share) * (total - rest) / max(1, total - 1)) ** 0.5
-                drawn = round(rng.normal(rest * share, spread))
-                matrix[row, column] = min(max(drawn, 0, rest - (total - room)), rest, room)
-                rest, total = rest - int(matrix[row, column]), total - room
+                matrix[row, column] = _draw(rng, room, total - room, size)
+                size, total = size - int(matrix[row, column]), total - room
         left -= matrix[row]
     return matrix
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """All rows with all columns, plus ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard)."""
-    spark = rows.sparkSession
-    drawn = materialized(
-        rows.select(
-            F.struct("*").alias("row"), (F.spark_partition_id() % MOST_PARTS).alias("source"),
-            F.rand(seed).alias("first_draw"), F.rand(seed + 1).alias("second_draw"),
-        ),
+    # Spark adds the partition's number to a seed, so the seeds of two draws must lie further apart than that.
+    first, second = (F.rand((2 * seed + i) << 32) for i in (0, 1))
+    kept = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
+    row_id = F.monotonically_increasing_id()
+    permuted = materialized(
+        rows.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), first.alias("first_draw"), second.alias("draw"))
+        .sortWithinPartitions("first_draw")
+        .select("row", "draw", F.shiftright(row_id, PLACE_BITS).cast("int").alias("source"), row_id.bitwiseAND((1 << PLACE_BITS) - 1).alias("place")),
         "sharding",
     )
-    sizes = sorted((r["source"], r["count"]) for r in drawn.groupBy("source").count().collect())  # at most MOST_PARTS
-    blocks = target_blocks(sum(n for _, n in sizes), shards)
-    matrix = draw_matrix([n for _, n in sizes], [n for _, _, n in blocks], seed)
-    # One row per source with its counts as text: at most MOST_PARTS rows of MOST_PARTS counts.
-    drawn_counts = spark.createDataFrame(
-        [(source, n, ",".join(map(str, counts))) for (source, n), counts in zip(sizes, matrix.tolist())], "source int, rows bigint, counts string"
+    sizes = sorted((r["source"], r["count"]) for r in permuted.groupBy("source").count().collect())  # a row per partition
+    total = sum(n for _, n in sizes)
+    matrix = draw_matrix([n for _, n in sizes], [total // shards + (i < total % shards) for i in range(shards)], seed)
+    deal = rows.sparkSession.createDataFrame(
+        [(source, ends) for (source, _), ends in zip(sizes, matrix.cumsum(axis=1).tolist())], "source int, ends array<bigint>"
     )
-    slots = spark.createDataFrame([(i, *block[:2]) for i, block in enumerate(blocks)], "block int, shard int, start bigint")
-    cells = drawn_counts.select("source", "rows", F.posexplode(F.split("counts", ",").cast("array<bigint>")).alias("block", "n"))
-    high = F.sum("n").over(Window.partitionBy("source").orderBy("block"))
-    # A source's places are cut into as many steps as there are blocks, so a row meets the few cells of its step, not all.
-    step_rows = F.greatest(F.lit(1), F.ceil(F.col("rows") / max(1, len(blocks))))
-    deal = cells.withColumn("high", high).where("n > 0").withColumns({"low": F.col("high") - F.col("n"), "step_rows": step_rows}).select(
-        "source", "block", "low", "high", F.explode(F.expr("sequence(low div step_rows, (high - 1) div step_rows)")).alias("step")
-    ).join(F.broadcast(slots), "block")
-    permuted = (
-        drawn.withColumn("place", F.row_number().over(Window.partitionBy("source").orderBy("first_draw")) - 1)
-        .join(F.broadcast(drawn_counts.select("source", step_rows.alias("step_rows"))), "source")
-        .withColumn("step", F.expr("place div step_rows"))
+    blocks = max(1, -(-total // shards // BLOCK_ROWS))
+    dealt = permuted.join(deal, "source").withColumns({
+        "shard": F.size(F.filter("ends", lambda end: end <= F.col("place"))), "block": F.floor(F.col("draw") * blocks),
+    }).drop("ends")
+    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("shard", "block").count().select("shard", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("shard", "block").orderBy("draw", "source", "place")) - 1
+    return (
+        dealt.withColumn("within", within).join(starts, ["shard", "block"])
+        .select("row", "shard", (F.col("start") + F.col("within")).alias("slot")).select("row.*", "shard", "slot")
     )
-    # The deal has at most twice MOST_PARTS squared rows, so it can always be sent to every executor.
-    dealt = permuted.join(F.broadcast(deal), ["source", "step"]).where("place >= low and place < high")
-    within = F.row_number().over(Window.partitionBy("block").orderBy("second_draw")) - 1
-    return dealt.select("row", "shard", (F.col("start") + within).alias("slot")).select("row.*", "shard", "slot")

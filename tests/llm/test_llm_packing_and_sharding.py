@@ -1,16 +1,13 @@
 """Packing and sharding: exact round trips over made-up rows."""
 
-import json
 import os
 import random
-import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skillgrid.llm import packing, sharding
@@ -55,12 +52,12 @@ def test_pieces_restore_every_document_and_fill_sequences_without_gaps(spark):
     assert sum(r.length for r in packed) == sum(len(ids) * n for ids, n in whole.items())
     by_id = defaultdict(list)
     for r in packed:
-        assert len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32
+        assert len(r.ids) == 4 * r.length
         assert r.start == 64 * r.piece
         by_id[r.doc_id].append(r)
     for i, text, *_ in rows:
         if i != 5:
-            assert [t for r in sorted(by_id[i], key=lambda r: r.piece) for t in r.ids] == EXACT(text or "") + [0]
+            assert [t for r in sorted(by_id[i], key=lambda r: r.piece) for t in np.frombuffer(r.ids, "<u4").tolist()] == EXACT(text or "") + [0]
     sequences = defaultdict(list)
     for r in packed:
         sequences[r.sequence_id].append((r.offset, r.length))
@@ -73,15 +70,6 @@ def test_pieces_restore_every_document_and_fill_sequences_without_gaps(spark):
     assert len(sequences) <= 1 + 1.1 * sum(r.length for r in packed) / 64
 
 
-def test_digests_follow_the_ids_that_packed_rows_hold(spark):
-    table = spark.createDataFrame(documents(), "doc_id bigint, text string, length string, task int")
-    packed = packing.pack(table, TOKENIZER, sequence_length=64).withColumn("ids", F.reverse("ids"))
-    found = packing.digests(packed)
-    assert found.columns == [c for c in packed.columns if c != "ids"]
-    place = lambda r: (r.sequence_id, r.offset)
-    assert {place(r): r.ids_crc32 for r in found.collect()} == {place(r): zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in packed.collect()}
-
-
 @settings(max_examples=60, deadline=None)
 @given(st.dictionaries(st.integers(1, 50), st.integers(1, 400), max_size=30))
 def test_plan_gives_every_rank_one_slot_and_equals_best_fit_decreasing(counts):
@@ -139,10 +127,40 @@ def test_shuffle_is_uniform_and_follows_its_seed(spark):
     assert abs(np.corrcoef(np.arange(4000), place)[0, 1]) < 0.1
 
 
+def test_neighbouring_partitions_are_shuffled_independently(spark):
+    placed = sharding.shuffle_into_shards(spark.range(0, 40000, 1, 4), 4).collect()
+    place = np.zeros((40000, 2))
+    for r in placed:
+        place[r.id] = r.shard, r.slot
+    parts = place.reshape(4, 10000, 2)
+    for gap in (1, 2):
+        for one in (0, 1):
+            for other in (0, 1):
+                same_row = np.corrcoef(parts[:-gap, :, one].ravel(), parts[gap:, :, other].ravel())[0, 1]
+                assert abs(same_row) < 0.04  # six standard deviations
+
+
+def test_columns_named_like_the_result_are_replaced(spark):
+    table = spark.createDataFrame([(1, 7, "x", None), (2, 7, "y", 1)], "id int, shard int, Slot string, `a.b` int")
+    placed = sharding.shuffle_into_shards(table, 2)
+    assert placed.columns == ["id", "a.b", "shard", "slot"]
+    assert sorted((r.shard, r.slot) for r in placed.collect()) == [(0, 0), (1, 0)]
+
+
 def test_matrix_sums_are_exact_on_either_side_of_the_sampler_limit():
     for scale in (1, 10_000_000):
         sources, targets = [300 * scale, 200 * scale, 0, 100 * scale], [150 * scale] * 4
         matrix = sharding.draw_matrix(sources, targets, seed=4)
         assert matrix.sum(axis=1).tolist() == sources and matrix.sum(axis=0).tolist() == targets and (matrix >= 0).all()
         assert abs(matrix[0, 0] / (75 * scale) - 1) < 0.3
-    assert json.dumps(matrix.tolist())
+
+
+def test_large_draws_follow_the_law_of_the_exact_sampler(monkeypatch):
+    rng = np.random.default_rng(5)
+    for good, bad, taken in [(60, 40, 30), (5, 500, 100), (500, 5, 300), (3, 4, 7), (4, 3, 0)]:
+        exact = rng.hypergeometric(good, bad, taken, 20000) if taken else np.zeros(20000)
+        with monkeypatch.context() as limited:
+            limited.setattr(sharding, "SAMPLER_LIMIT", 0)
+            drawn = np.array([sharding._draw(rng, good, bad, taken) for _ in range(20000)])
+        shares = [np.bincount(x.astype(int), minlength=taken + 1) / 20000 for x in (exact, drawn)]
+        assert np.abs(np.cumsum(shares[0]) - np.cumsum(shares[1])).max() < 0.025

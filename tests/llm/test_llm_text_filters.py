@@ -219,3 +219,14 @@ def test_held_out_quality_is_predicted(spark):
 def test_calibration_rises(outcomes):
     ends, levels = quality.isotonic_steps(list(range(len(outcomes))), [min(g, n) for g, n in outcomes], [n for _, n in outcomes])
     assert (np.diff(levels) >= 0).all() and (np.diff(ends) >= 0).all() and (levels > 0).all() and (levels < 1).all()
+
+
+def test_names_and_codes_of_one_language_are_one_class(spark):
+    rng = random.Random(4)
+    tags = ["en", "eng", "English", "en-US"]
+    rows = [(i, spoken(rng, "en", 30), tags[i % 4]) for i in range(200)] + [(1000 + i, spoken(rng, "de", 30), "Deutsch") for i in range(50)]
+    rows.append((2000, spoken(rng, "en", 30), "unknown"))
+    table = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    found = {r.doc_id: r for r in language.identify_languages(table, host_column=None).collect()}
+    assert {(r.language, r.accepted) for i, r in found.items() if i < 1000 or i == 2000} == {("en", True)}
+    assert {r.language for i, r in found.items() if 1000 <= i < 2000} == {"de"} and found[2000].declared is None
