@@ -15,6 +15,7 @@ from skillgrid.operators import (
     approx,
     checks,
     deliveries,
+    discovery,
     history,
     learning,
     model,
@@ -24,7 +25,7 @@ from skillgrid.operators import (
     similarity,
     text,
 )
-from skillgrid.plans import clean_load, report, warehouse
+from skillgrid.plans import clean_load, delivery_checks, release_merge, report, warehouse
 from skillgrid.sources.sheets import Sheets
 from skillgrid.sources.storage import run_dir
 from skillgrid.spec import RATING_SHEETS
@@ -523,3 +524,36 @@ def missing_value_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
 def imputation_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out error of the imputation next to the plain scale mean."""
     return learning.imputation_holdout_error(Sheets(spark, base_dir))
+
+
+def validation_by_delivery(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Quality figures of the nine tables after every delivered file; ``target`` keeps them between deliveries."""
+    s = Sheets(spark, base_dir)
+    return delivery_checks.check_deliveries(s, s.workbook_files, target or run_dir(spark, "delivery_checks"))
+
+
+def warehouse_release_merge(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Merge every release into nine tables with one row per key and report what each release added and updated."""
+    s = Sheets(spark, base_dir)
+    return release_merge.merge_releases(s, s.workbook_files, target or run_dir(spark, "releases"))
+
+
+def titles_at_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rating row with the occupation title in force when it was delivered."""
+    return history.titles_at_delivery(Sheets(spark, base_dir))
+
+
+def ambiguous_title_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods in which one title stood for several occupations."""
+    s = Sheets(spark, base_dir)
+    return history.ambiguous_title_periods(s.occupation_sheet, s.workbook_files)
+
+
+def key_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every minimal set of columns that identifies the rows of each sheet."""
+    return discovery.discover_keys(Sheets(spark, base_dir))
+
+
+def foreign_key_discovery(spark: SparkSession, base_dir: str, max_orphans: float = 0.1) -> DataFrame:
+    """Which delivered columns refer to which dimension, and how many of their rows point nowhere."""
+    return discovery.discover_foreign_keys(Sheets(spark, base_dir), max_orphans)

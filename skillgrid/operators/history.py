@@ -84,6 +84,48 @@ def element_trends(sheets: Sheets, scale: str = "IM") -> DataFrame:
     )
 
 
+def titles_at_delivery(sheets: Sheets) -> DataFrame:
+    """Every rating row with the occupation title that was in force when it was delivered.
+
+    All ratings of a code in one file share the title, so one row per code and file is placed on
+    the code's timeline, between the deliveries of its titles, and takes the last one before it. A code rated very often
+    has no more such rows than there are files.
+    """
+    files = sheets.workbook_files.select("file_id", "delivered_at")
+    rated = reduce(DataFrame.unionAll, [
+        sheets[r.sheet].select(F.lit(r.sheet).alias("table_name"), "file_id", "row_num", normalized_code("onet_soc_code").alias("code"))
+        for r in RATING_SHEETS
+    ]).join(files, "file_id")
+    title = F.struct("title", F.col("delivered_at").alias("title_delivered_at"))
+    titles = sheets.occupation_sheet.join(files, "file_id").select(
+        normalized_code("onet_soc_code").alias("code"), "delivered_at", F.lit(False).alias("rated"), "file_id", "row_num", title.alias("named")
+    )
+    ratings = rated.where("code != ''").groupBy("code", "file_id", "delivered_at").agg(F.lit(True).alias("rated")).select(
+        "code", "delivered_at", "rated", "file_id", F.lit(0).cast("bigint").alias("row_num"), F.lit(None).cast(titles.schema["named"].dataType).alias("named")
+    )
+    timeline = Window.partitionBy("code").orderBy("delivered_at", "rated", "file_id", "row_num")
+    in_force = titles.unionByName(ratings).withColumn("named", F.last("named", ignorenulls=True).over(timeline)).where("rated")
+    return rated.join(in_force.select("code", "file_id", "named"), ["code", "file_id"], "left").select(
+        "table_name", "file_id", "row_num", F.col("code").alias("onet_soc_code"), "named.*"
+    )
+
+
+def ambiguous_title_periods(occupations: DataFrame, files: DataFrame) -> DataFrame:
+    """Periods in which a title stood for two or more occupations, with their number.
+
+    A code takes a title up when a version of it starts and lays it down when that version ends. Changes at
+    the same moment are added up first, so a period only ends when the number of occupations changes.
+    """
+    held = occupation_history(occupations, files).where("title is not null")
+    changes = held.select("title", F.col("valid_from").alias("at"), F.lit(1).alias("change")).unionAll(
+        held.where("valid_to is not null").select("title", "valid_to", F.lit(-1))
+    ).groupBy("title", "at").agg(F.sum("change").alias("change")).where("change != 0")
+    timeline = Window.partitionBy("title").orderBy("at")
+    return changes.select(
+        "title", F.col("at").alias("valid_from"), F.lead("at").over(timeline).alias("valid_to"), F.sum("change").over(timeline).alias("codes")
+    ).where("codes >= 2")
+
+
 # --- reference SQL (DuckDB) stating the same results, used by the tests ------
 
 _V = sql_number("data_value")
@@ -125,3 +167,20 @@ WITH m AS (SELECT table_name, c, item_id, CAST(right(date, 4) AS INTEGER) AS yea
 SELECT a.table_name, a.item_id AS element_id, a.year, count(*) AS occupations, round(avg(a.mean - b.mean), 9) AS mean_change
 FROM m a JOIN m b ON a.table_name = b.table_name AND a.c = b.c AND a.item_id = b.item_id AND a.year = b.year + 1
 GROUP BY a.table_name, a.item_id, a.year"""
+
+
+TITLES_IN_FORCE_SQL = f"""
+WITH t AS (SELECT {_C} AS c, f.delivered_at, s.title FROM occupation_sheet s JOIN workbook_files f USING (file_id)
+           QUALIFY row_number() OVER (PARTITION BY c, f.delivered_at ORDER BY s.file_id DESC, s.row_num DESC) = 1),
+r AS (SELECT u.*, f.delivered_at FROM ({_RATED_ITEMS}) u JOIN workbook_files f USING (file_id))
+SELECT r.table_name, r.file_id, r.row_num, r.c AS onet_soc_code, t.title, t.delivered_at AS title_delivered_at
+FROM r ASOF LEFT JOIN t ON nullif(r.c, '') = t.c AND r.delivered_at >= t.delivered_at"""
+
+SHARED_TITLE_PERIODS_SQL = f"""
+WITH h AS ({OCCUPATION_VERSIONS_SQL}),
+times AS (SELECT DISTINCT title, unnest([valid_from, valid_to]) AS moment FROM h WHERE title IS NOT NULL),
+counted AS (SELECT t.title, t.moment, count(h.title) AS codes FROM times t
+            LEFT JOIN h ON h.title = t.title AND h.valid_from <= t.moment AND (h.valid_to IS NULL OR h.valid_to > t.moment)
+            WHERE t.moment IS NOT NULL GROUP BY 1, 2),
+changed AS (SELECT * FROM counted QUALIFY codes IS DISTINCT FROM lag(codes) OVER (PARTITION BY title ORDER BY moment))
+SELECT title, moment AS valid_from, lead(moment) OVER (PARTITION BY title ORDER BY moment) AS valid_to, codes FROM changed QUALIFY codes >= 2"""

@@ -237,7 +237,7 @@ def task_relevance_by_type(task_ratings: DataFrame, tasks: DataFrame) -> DataFra
 
 def survey_month(date: F.Column) -> F.Column:
     """First day of the month of an ``MM/YYYY`` cell (month 01-12); else null."""
-    ok = date.rlike(r"^(0[1-9]|1[0-2])/[0-9]{4}$")
+    ok = date.rlike(r"\A(0[1-9]|1[0-2])/[0-9]{4}\z")
     year = F.substring(date, 4, 4).cast("int")
     month = F.substring(date, 1, 2).cast("int")
     return F.when(ok & (year >= 1), F.make_date(year, month, F.lit(1)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,9 @@ from skillgrid.spec import ELEMENT_SHEETS
 
 
 def query_words(query: str) -> list[str]:
-    return sorted(set(re.findall(r"[^\W_]+", query)))
+    """Words of a query without their accents, however these are encoded."""
+    plain = "".join(c for c in unicodedata.normalize("NFD", query) if not unicodedata.combining(c))
+    return sorted(set(re.findall(r"[^\W_]+", plain)))
 
 
 def title_search(occupations: DataFrame, query: str = "software developers") -> DataFrame:
@@ -30,6 +33,37 @@ def title_search(occupations: DataFrame, query: str = "software developers") ->
     return occupations.where(found).select("file_id", "row_num", "onet_soc_code", "title")
 
 
+def match_spellings(typed: DataFrame, listed: DataFrame, max_edits: int = 2) -> DataFrame:
+    """The listed texts nearest to each typed text, if at most ``max_edits`` characters were inserted, deleted or replaced.
+
+    Both tables have one column ``text`` of distinct texts. A listed text is cut into ``max_edits`` + 1 segments. As
+    many edits leave one of them intact, so it stands in the typed text, moved by ``max_edits`` places
+    at most. Texts are joined on such segments and only those pairs are compared. A typed text without a match has one row
+    with null ``suggestion`` and ``edits`` and no ``suggestions``; among several nearest texts each has a row.
+    """
+    segments = max_edits + 1
+    size, length = F.length("text"), F.col("length")
+    cut = F.explode(F.sequence(F.lit(0), F.lit(max_edits))).alias("nth")
+    start, end = (F.floor((F.col("nth") + i) * length / segments).cast("int") for i in (0, 1))
+    indexed = listed.select("text", size.alias("length"), cut).select(
+        F.col("text").alias("suggestion"), "length", "nth", F.expr("text").substr(start + 1, end - start).alias("segment")
+    )
+    lengths = F.explode(F.sequence(F.greatest(size - max_edits, F.lit(1)), size + max_edits)).alias("length")
+    shifts = F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits))).alias("shift")
+    probes = typed.select("text", lengths).select("*", cut).select("*", shifts).where(
+        (start + F.col("shift") >= 0) & (end + F.col("shift") <= size)
+    ).select("text", "length", "nth", F.expr("text").substr(start + F.col("shift") + 1, end - start).alias("segment")).distinct()
+    pairs = probes.join(indexed, ["length", "nth", "segment"]).select("text", "suggestion").distinct()
+    near = pairs.withColumn("edits", F.levenshtein("text", "suggestion", max_edits)).where("edits >= 0")
+    nearest = near.groupBy("text", "edits").agg(F.collect_set("suggestion").alias("found")).groupBy("text").agg(
+        F.min(F.struct("edits", "found")).alias("best")
+    )
+    return typed.join(nearest, "text", "left").select(
+        F.col("text").alias("typed"), F.explode_outer("best.found").alias("suggestion"), "best.edits",
+        F.greatest(F.size("best.found"), F.lit(0)).cast("bigint").alias("suggestions"),
+    )
+
+
 def shared_titles(occupations: DataFrame) -> DataFrame:
     """Titles carried by more than one distinct exact code."""
     rows = occupations.where(F.col("title").isNotNull() & F.col("onet_soc_code").isNotNull())
