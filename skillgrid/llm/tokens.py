@@ -27,7 +27,7 @@ ship_with_tasks(__name__)
 # characters, Latin letters with marks, common punctuation.
 RARE = re.compile("[^\t\n\r -~¡-±´-¸º»¿-ɏ‐-‧‰-⁞]")
 WORD_END = "\0"
-SHORT_FORMS, LETTERS = "'s|'t|'re|'ve|'m|'ll|'d|", r"[^\W\d_]+|"
+LETTERS = r"[^\W\d_]+"
 # How byte-level BPE files split a text before merging bytes.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -100,14 +100,17 @@ def token_encoder(definition: str) -> Callable[[list[str]], list[np.ndarray]]:
     engine, pattern = words
     # For common characters the standard library's classes mean the same as the Unicode properties, and are faster.
     common = pattern.replace(r"[^\s\p{L}\p{N}]", r"(?:[^\s\w]|_)").replace(r"[\p{L}]", r"[^\W\d_]").replace(r"[\p{N}]", r"\d")
-    if common.startswith(SHORT_FORMS + LETTERS):  # neither can begin like the other, so the frequent one may be tried first
-        common = LETTERS + SHORT_FORMS + common.removeprefix(SHORT_FORMS + LETTERS)
+    plain_letters = LETTERS in common.split("|")
     find = re.compile(common).findall if r"\p" not in common else regex.compile(pattern).findall
 
     def encode(text: str) -> np.ndarray:
         if RARE.search(text):
             return exactly(text)
-        found = find(unicodedata.normalize("NFC", text).lower())
+        cleaned = unicodedata.normalize("NFC", text).lower()
+        if plain_letters:  # most words are letters only and need no pattern
+            found = [word for part in cleaned.split() for word in ((part,) if part.isalpha() else find(part))]
+        else:
+            found = find(cleaned)
         ids = engine.encode_ordinary(WORD_END.join(found) + WORD_END) if found else []
         return np.array(ids, dtype="<u4")
 
