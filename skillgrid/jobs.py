@@ -29,7 +29,7 @@ from skillgrid.plans import clean_load, delivery_checks, release_merge, report,
 from skillgrid.sources.sheets import Sheets
 from skillgrid.sources.storage import run_dir
 from skillgrid.spec import RATING_SHEETS
-from skillgrid.streaming import ingest
+from skillgrid.streaming import alarms, ingest
 
 
 def occupation_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -557,3 +557,19 @@ def key_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
 def foreign_key_discovery(spark: SparkSession, base_dir: str, max_orphans: float = 0.1) -> DataFrame:
     """Which delivered columns refer to which dimension, and how many of their rows point nowhere."""
     return discovery.discover_foreign_keys(Sheets(spark, base_dir), max_orphans)
+
+
+def value_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far rating distributions moved between releases, and whether that is more than chance."""
+    return profiles.value_shifts(Sheets(spark, base_dir))
+
+
+def survey_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occupations surveyed by year, source, sheet and element, with every subtotal."""
+    return profiles.survey_reach(Sheets(spark, base_dir))
+
+
+def overdue_releases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One alarm for each release that was still incomplete when it was due, from the stream of deliveries."""
+    out = run_dir(spark, "overdue_releases")
+    return alarms.watch_releases(spark, base_dir, f"{out}/alarms", f"{out}/checkpoint")

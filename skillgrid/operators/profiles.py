@@ -3,6 +3,8 @@ roll-ups, distributions, coverage and freshness."""
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from skillgrid.functions.cells import (
     sql_trim,
     trim_space,
 )
-from skillgrid.operators.model import _union
+from skillgrid.operators.model import _union, with_surrogate_key
 from skillgrid.sources.sheets import Sheets
+from skillgrid.sources.storage import materialized
 from skillgrid.spec import ELEMENT_SHEETS, RATING_SHEETS
 
 
@@ -366,6 +369,63 @@ def importance_level_fit(sheets: Sheets) -> DataFrame:
     return _union(parts)
 
 
+def value_shifts(sheets: Sheets) -> DataFrame:
+    """How far the distribution of each element's and task scale's ratings moved from one release to the next.
+
+    The distance is the largest difference between the shares of values up to any number. Values are counted first, so
+    a release is a short list of values and counts however many ratings it has.
+    """
+    releases = sheets.workbook_files.select("file_id", "release")
+    group = ["table_name", "element_id", "scale_id"]
+    counted = _union([
+        sheets[r.sheet].select(
+            "file_id", F.lit(r.sheet).alias("table_name"), (F.col("element_id") if r.domain else F.lit(None).cast("string")).alias("element_id"),
+            "scale_id", numeric_value("data_value").alias("value"),
+        ).where("value is not null and scale_id is not null" + " and element_id is not null" * bool(r.domain))
+        for r in RATING_SHEETS
+    ]).join(releases, "file_id").groupBy(*group, "release", "value").agg(F.count("*").alias("n"))
+    in_order = Window.partitionBy(*group).orderBy("release")
+    steps = counted.groupBy(*group, "release").agg(F.sum("n").alias("rating_values")).select(
+        *group, "release", "rating_values", F.lag("release").over(in_order).alias("previous_release"), F.lag("rating_values").over(in_order).alias("previous_values")
+    ).where("previous_release is not null")
+    same = lambda other, release: [F.col(f"s.{c}").eqNullSafe(F.col(f"c.{c}")) for c in group] + [F.col(f"s.{release}") == F.col(f"c.{other}")]
+    both = _union([
+        steps.alias("s").join(counted.alias("c"), same("release", release)).select("s.*", "value", sign.alias("share"))
+        for release, sign in (("release", F.col("n") / F.col("rating_values")), ("previous_release", -F.col("n") / F.col("previous_values")))
+    ]).groupBy(*steps.columns, "value").agg(F.sum("share").alias("share"))
+    upto = F.sum("share").over(Window.partitionBy(*group, "release").orderBy("value"))
+    distances = both.withColumn("gap", F.abs(upto)).groupBy(*steps.columns).agg(F.round(F.max("gap"), 9).alias("distance"))
+    limit = 1.95 * F.sqrt(1 / F.col("rating_values") + 1 / F.col("previous_values"))
+    return distances.select(*group, "release", "previous_release", "rating_values", "previous_values", "distance", (F.col("distance") > limit).alias("shifted"))
+
+
+def survey_reach(sheets: Sheets) -> DataFrame:
+    """Exact number of occupations rated, and of ratings, by year, source, sheet and element with every subtotal.
+
+    Occupations are numbered without gaps, and each combination of the four columns keeps its occupations as bitmaps over these
+    numbers. Subtotals merge bitmaps, so the ratings are read and moved once for all levels.
+    """
+    levels = ["year", "domain_source", "table_name", "element_id"]
+    year = F.when(F.col("date").rlike(r"\A(0[1-9]|1[0-2])/[0-9]{4}\z"), F.substring("date", 4, 4).cast("int"))
+    rated = _union([
+        sheets[r.sheet].where(numeric_value("data_value").isNotNull()).select(
+            year.alias("year"), F.coalesce("domain_source", F.lit("Unknown")).alias("domain_source"), F.lit(r.sheet).alias("table_name"),
+            "element_id", normalized_code("onet_soc_code").alias("code"),
+        )
+        for r in ELEMENT_SHEETS
+    ]).where("year is not null and element_id is not null and code != ''").groupBy(*levels, "code").agg(F.count("*").alias("ratings"))
+    rated = materialized(rated, "survey_reach")
+    numbers = with_surrogate_key(rated.select("code").distinct(), ["code"], "number")
+    bitmaps = rated.join(numbers, "code").groupBy(*levels, F.bitmap_bucket_number("number").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("occupations"), F.sum("ratings").alias("ratings")
+    )
+    subsets = [["bucket", *chosen] for size in range(5) for chosen in combinations(levels, size)]
+    merged = bitmaps.groupingSets(subsets, *levels, "bucket").agg(
+        F.bitmap_count(F.bitmap_or_agg("occupations")).alias("occupations"), F.sum("ratings").alias("ratings")
+    )
+    return merged.groupBy(*levels).agg(F.sum("occupations").alias("occupations"), F.sum("ratings").alias("ratings"))
+
+
 # --- reference SQL (DuckDB) stating the same results, used by the tests ------
 
 _SHEETS = ("skill_sheet", "knowledge_sheet", "ability_sheet", "task_rating_sheet")
@@ -494,3 +554,37 @@ SELECT m.c AS onet_soc_code, any_value(t.title) AS title,
        list(struct_pack(domain := m.domain, element_id := m.element_id, importance := m.importance)
             ORDER BY m.domain, m.element_id NULLS FIRST) AS elements
 FROM m LEFT JOIN t ON m.c = t.c GROUP BY m.c"""
+
+
+_VALUES = " UNION ALL ".join(
+    f"SELECT '{sheet}' AS table_name, {element} AS element_id, scale_id, release, {sql_number('data_value')} AS v "
+    f"FROM {sheet} JOIN workbook_files USING (file_id) WHERE v IS NOT NULL AND scale_id IS NOT NULL{more}"
+    for sheet, element, more in (
+        *[(r.sheet, "element_id", " AND element_id IS NOT NULL") for r in ELEMENT_SHEETS], ("task_rating_sheet", "CAST(NULL AS VARCHAR)", ""),
+    )
+)
+
+VALUE_SHIFTS_SQL = f"""
+WITH v AS (SELECT *, coalesce(element_id, '') AS e FROM ({_VALUES})),
+s AS (SELECT table_name, e, any_value(element_id) AS element_id, scale_id, release, count(*) AS n, list(v) AS vs,
+             lag(release) OVER w AS p, lag(count(*)) OVER w AS pn, lag(list(v)) OVER w AS ps
+      FROM v GROUP BY table_name, e, scale_id, release WINDOW w AS (PARTITION BY table_name, e, scale_id ORDER BY release)),
+x AS (SELECT table_name, e, scale_id, release, unnest(list_distinct(list_concat(vs, ps))) AS x FROM s WHERE p IS NOT NULL),
+up AS (SELECT x.*, count(*) FILTER (WHERE v.release = s.release) / s.n AS own, count(*) FILTER (WHERE v.release = s.p) / s.pn AS before
+       FROM x JOIN s USING (table_name, e, scale_id, release)
+       JOIN v ON v.table_name = x.table_name AND v.e = x.e AND v.scale_id = x.scale_id AND v.release IN (s.release, s.p) AND v.v <= x.x
+       GROUP BY x.table_name, x.e, x.scale_id, x.release, x.x, s.n, s.pn)
+SELECT table_name, s.element_id, scale_id, release, s.p AS previous_release, s.n AS rating_values, s.pn AS previous_values,
+       round(max(abs(own - before)), 9) AS distance, distance > 1.95 * sqrt(1 / s.n + 1 / s.pn) AS shifted
+FROM up JOIN s USING (table_name, e, scale_id, release) GROUP BY table_name, s.element_id, scale_id, release, s.p, s.n, s.pn"""
+
+_SURVEYED = " UNION ALL ".join(
+    f"""SELECT CASE WHEN regexp_full_match(date, '(0[1-9]|1[0-2])/[0-9][0-9][0-9][0-9]') THEN CAST(right(date, 4) AS INTEGER) END AS year,
+    coalesce(domain_source, 'Unknown') AS domain_source, '{r.sheet}' AS table_name, element_id, {sql_code("onet_soc_code")} AS c
+    FROM {r.sheet} WHERE {sql_number("data_value")} IS NOT NULL AND element_id IS NOT NULL"""
+    for r in ELEMENT_SHEETS
+)
+
+SURVEYED_OCCUPATIONS_SQL = f"""
+SELECT year, domain_source, table_name, element_id, count(DISTINCT c) AS occupations, count(*) AS ratings
+FROM ({_SURVEYED}) WHERE year IS NOT NULL AND c <> '' GROUP BY CUBE (year, domain_source, table_name, element_id)"""

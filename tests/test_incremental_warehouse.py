@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
+import time
 import uuid
 
 import pytest
@@ -13,6 +16,7 @@ from conftest import data_dir
 from skillgrid.plans import delivery_checks, release_merge
 from skillgrid.sources.sheets import Sheets
 from skillgrid.spec import DATA_SHEETS, WAREHOUSE_TABLES
+from skillgrid.streaming import alarms
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
@@ -65,3 +69,23 @@ def test_small_release_rewrites_few_parts_and_a_stopped_merge_changes_nothing(sp
     old, now = _folders(spark, target, last), _folders(spark, target, "r99.1")
     assert len(set(now.items()) - set(old.items())) == 1 and old.keys() == now.keys()
     assert before["dim_tasks"] == sorted(map(str, release_merge.read_release(spark, target, "r99.1", "dim_tasks").collect()))
+
+
+def test_alarms_survive_restarts_without_loss_or_repetition(spark, scratch_dir, duck_sf001):
+    run = os.path.join(scratch_dir, uuid.uuid4().hex)
+    landing = f"{run}/landing/workbook_files.parquet"
+    os.makedirs(landing)
+    files = Sheets(spark, data_dir("sf0.01")).workbook_files
+    order = [r.file_id for r in files.orderBy("delivered_at", "file_id").collect()]
+    for nth, start in enumerate(range(0, len(order), 4)):  # files land one after another, four deliveries each
+        part = f"{run}/part{nth}"
+        files.where(F.col("file_id").isin(order[start : start + 4])).coalesce(1).write.parquet(part)
+        landed = shutil.copy(glob.glob(f"{part}/*.parquet")[0], f"{landing}/{nth}.parquet")
+        os.utime(landed, (time.time() - 100 + nth,) * 2)
+    watch = lambda once: alarms.watch_releases(
+        spark, f"{run}/landing", f"{run}/alarms", f"{run}/checkpoint", max_files_per_batch=1, once=once
+    )
+    watch(True)
+    watch(True)
+    watch(False)
+    assert_same_rows(watch(False), duck_sf001.sql(alarms.INCOMPLETE_RELEASES_SQL))
