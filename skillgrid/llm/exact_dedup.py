@@ -161,6 +161,6 @@ def drop_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     hashes = materialized(rows.select("hash"), "exact_dedup")
     repeated = possibly_repeated(hashes, hashes.count())(F.col("hash"))
     single = rows.where(~repeated).select("document")
-    first = F.struct(F.col("id").isNull().alias("no_id"), "id", F.xxhash64("document").alias("tie"))
+    first = F.struct(F.col("id").isNull().alias("no_id"), "id")
     one_each = rows.where(repeated).groupBy("digest").agg(F.min_by("document", first).alias("document")).select("document")
     return single.unionAll(one_each).select("document.*")

@@ -140,3 +140,9 @@ def test_components_of_a_long_chain_a_hub_and_text_nodes(spark):
     assert found == {i: 0 for i in range(301)} | {1000 + i: 1000 for i in range(400)}
     named = connected_components(spark.createDataFrame([("c", "b"), ("b", "a"), ("x", "y")], "a string, b string"))
     assert {tuple(r) for r in named.collect()} == {("a", "a"), ("b", "a"), ("c", "a"), ("x", "x"), ("y", "x")}
+
+
+def test_copies_are_dropped_from_tables_with_map_columns(spark):
+    table = spark.sql("select id % 3 doc_id, concat('text ', id % 2) text, map('a', id) extra from range(12)")
+    kept = exact_dedup.drop_copies(table)
+    assert kept.columns == table.columns and sorted((r.doc_id, r.text) for r in kept.collect()) == [(0, "text 0"), (0, "text 1")]

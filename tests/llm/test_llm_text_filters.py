@@ -28,9 +28,10 @@ def least_edits(passage, text):
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.binary(min_size=1, max_size=12), st.binary(max_size=25))
-def test_alignment_counts_the_fewest_edits(passage, text):
-    assert decontamination.alignment_edits(passage, text, 99) == least_edits(passage, text)
+@given(st.text("abя😀", min_size=1, max_size=12), st.text("abя😀", max_size=25), st.integers(0, 12))
+def test_alignment_counts_the_fewest_edits(passage, text, allowed):
+    found, fewest = decontamination.alignment_edits(passage, text, allowed), least_edits(passage, text)
+    assert found == fewest if fewest <= allowed else found > allowed
 
 
 def test_leaked_items_are_found_within_the_edit_budget_and_nothing_else(spark):
@@ -49,14 +50,14 @@ def test_leaked_items_are_found_within_the_edit_budget_and_nothing_else(spark):
         documents.append((i, text, "extra", 0))
     part_of_long = items[-1][1][500:1400]
     documents += [(100, "say " + part_of_long, "", 0), (101, None, "", 0), (102, "", "", 0), (103, "short", "", 0), (None, items[0][1], "", 0)]
-    expected |= {100: 52, None: 0}
+    expected |= {100: 52, 103: 51, None: 0}
     table = spark.createDataFrame(documents, SCHEMA).repartition(5)
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     found = decontamination.benchmark_matches(table, benchmark).collect()
     assert {r.doc_id: r.item_id for r in found} == expected and len(found) == len(expected)
     kept = decontamination.drop_contaminated(table, benchmark)
     assert kept.columns == table.columns
-    assert {r.doc_id for r in kept.collect()} == {d[0] for d in documents} - set(expected)
+    assert {r.doc_id for r in kept.collect()} == {d[0] for d in documents} - set(expected) | {103}  # one word is no leak
 
 
 def test_benchmark_in_blocks_gives_the_same_matches(spark, monkeypatch):
@@ -72,6 +73,36 @@ def test_benchmark_in_blocks_gives_the_same_matches(spark, monkeypatch):
     assert decontamination.benchmark_matches(table.limit(0), benchmark).count() == 0
 
 
+def test_short_and_cyrillic_items_are_found_as_a_search_of_all_pairs_finds_them(spark):
+    rng = random.Random(12)
+    letters = "абвгдежзиклмнопрст"
+    speech = lambda n: " ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(n))
+    items = {i: speech(14) for i in range(8)} | {20: "What is the capital of France?", 21: "Yes", 22: "да нет", 23: "?!", 24: "capital"}
+    documents = []
+    for i in range(80):
+        passage = list(items[i % 8])
+        for at in rng.sample(range(len(passage)), rng.choice([0, 2, 5, 40])):
+            passage[at] = rng.choice(letters)
+        short = rng.choice(["yes, what is the CAPITAL of France?! so", "yesterday", "да... нет", "да не нет", "capitals", ""])
+        documents.append((i, f"{speech(30)} {''.join(passage) if i % 4 else ''} {short} {speech(9)}", "", 0))
+    words = lambda text: " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split())
+    want = set()
+    for doc_id, text, *_ in documents:
+        for item, own in ((i, words(t)) for i, t in items.items()):
+            if len(own.encode()) < decontamination.MIN_CHARS:
+                if own and f" {own} " in f" {words(text)} ":
+                    want.add((doc_id, item, 0))
+            elif least_edits(own, words(text)) <= int(len(own) * decontamination.EDIT_SHARE):
+                want.add((doc_id, item, least_edits(own, words(text))))
+    table = spark.createDataFrame(documents, SCHEMA)
+    benchmark = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    got = decontamination.benchmark_matches(table, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in got} == want and len(got) == len(want)
+    asked = {r.doc_id for r in got if r.item_id == 20}
+    kept = {r.doc_id for r in decontamination.drop_contaminated(table, benchmark).collect()}
+    assert asked and not asked & kept and any(r.item_id in (21, 22, 24) and r.doc_id in kept for r in got)
+
+
 def spoken(rng, lang, n):
     syllables = {"en": ["the", "ing", "ion", "wh", "er"], "de": ["ung", "sch", "ein", "ich", "keit"], "fr": ["eau", "que", "ou", "oi", "é"]}
     return " ".join("".join(rng.choices(syllables[lang], k=rng.randint(1, 3))) for _ in range(n))
