@@ -148,20 +148,17 @@ def alignment_edits(passage: str, region: str, allowed: int) -> int:
     if width <= 0:
         return allowed + 1
     steps, edge = np.arange(width), np.full(allowed + 1, -1)
+    # Letters before and after the region equal none of the passage, so an alignment gains nothing there.
     padded = np.concatenate([edge, text, edge])
-
-    def inside(row: np.ndarray, done: int) -> np.ndarray:
-        """``row`` without the places before and after the region."""
-        row[: max(0, -low - done)] = never
-        row[max(0, len(text) - done - low + 1) :] = never
-        return row
-
-    row = inside(np.zeros(width, dtype=np.int64), 0)
+    row, above = np.where(steps + low >= 0, 0, never), np.full(width + 1, never)
     for done, letter in enumerate(own.tolist(), 1):
-        replaced = row + (padded[done : done + width] != letter)  # the padding makes up for the first diagonal
-        best = np.minimum(replaced, np.append(row[1:] + 1, never))
-        row = inside(np.minimum.accumulate(best - steps) + steps, done)
-        if row.min() > allowed:
+        above[:-1] = row
+        row += padded[done : done + width] != letter
+        np.minimum(row, above[1:] + 1, out=row)
+        row -= steps
+        np.minimum.accumulate(row, out=row)
+        row += steps
+        if done % 16 == 0 and row.min() > allowed:
             break
     return int(row.min())
 
