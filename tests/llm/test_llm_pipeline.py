@@ -26,7 +26,7 @@ def test_stages_drop_copies_and_leaks_and_keep_the_rest(spark):
     assert not any(item in text for item in items for text in left.values())
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(left)
-    assert packed.where("size(ids) = length").count() == packed.count()
+    assert packed.where("octet_length(ids) = 4 * length").count() == packed.count()
 
 
 JOBS = (
