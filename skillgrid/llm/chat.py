@@ -48,12 +48,21 @@ def text_part(text: Column) -> Column:
 
 
 def flattened(parts: Column) -> Column:
-    """Content parts as one string of escaped text and placeholders, in order."""
-    def visit(part: Column) -> Column:
+    """Content parts as one string of escaped text and placeholders, in order.
+
+    Neighbouring texts are joined before they are escaped, so no sequence of them can make up a control string.
+    """
+    def visit(read: Column, part: Column) -> Column:
         known = F.when(part["kind"].isin(*TOKENS_PER_UNIT), part["kind"]).otherwise("other")
-        return F.when(part["kind"] == "text", escaped(part["text"])).otherwise(F.concat(F.lit("<|"), known, F.lit("|>")))
+        is_text = part["kind"].eqNullSafe(F.lit("text"))
+        placed = F.concat(read["done"], escaped(read["text"]), F.lit("<|"), known, F.lit("|>"))
+        return F.struct(
+            F.when(is_text, read["done"]).otherwise(placed).alias("done"),
+            F.when(is_text, F.concat(read["text"], F.coalesce(part["text"], F.lit("")))).otherwise("").alias("text"),
+        )
 
-    return F.coalesce(F.array_join(F.transform(parts, visit), ""), F.lit(""))
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.coalesce(F.aggregate(parts, nothing, visit, lambda read: F.concat(read["done"], escaped(read["text"]))), F.lit(""))
 
 
 def attachments(parts: Column) -> Column:
