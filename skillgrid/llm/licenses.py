@@ -10,6 +10,10 @@ which each one joined by ``and`` or ``or`` is a detection. Where detections over
 another of the same or a higher priority is dropped, so ``gnu lesser general public license`` is not
 also reported as the plain one.
 
+Most names count wherever they stand. Short ones that also name products and other things, such as ``apache 2`` or
+``epl 2``, count only where a statement surrounds them. A detection right after a negation
+(``not licensed under the gpl``) is dropped, and ``all rights reserved`` counts only in texts that state no other licence.
+
 Besides the rules there are plain phrases, each with a label, that count wherever
 their words stand consecutively and are never suppressed.
 
@@ -44,15 +48,16 @@ NAMES = (
     ("gpl-3", "general public", r"(?:gnu )?general public licen[sc]e (?:version |v)?3(?: 0)?"),
     ("gpl", "general public", r"(?:gnu )?general public licen[sc]e"),
     ("apache-1.1", "apache", r"apache (?:software )?licen[sc]e (?:version |v)?1 1"),
-    ("apache-2", "apache", r"apache (?:software )?(?:licen[sc]e )?(?:version |v)?2(?: 0)?(?: licen[sc]e)?"),
+    ("apache-2", "apache", r"apache (?:software )?licen[sc]e (?:version |v)?2(?: 0)?"),
+    ("apache-2", "apache", r"apache (?:version |v)?2(?: 0)? licen[sc]e"),
     ("apache", "apache", r"apache (?:software )?licen[sc]e"),
     ("mit-0", "mit", r"mit (?:no attribution|0)(?: licen[sc]e)?"),
     ("mit", "mit licen", r"mit licen[sc]e"),
     ("mit", "expat", r"expat licen[sc]e"),
     ("mit", "x11", r"x11 licen[sc]e"),
-    ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: licen[sc]e)?"),
-    ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: licen[sc]e)?"),
-    ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)(?: licen[sc]e)?"),
+    ("bsd-2-clause", "bsd", r"(?:(?:bsd 2 clause|2 clause bsd)(?: licen[sc]e)?|(?:simplified bsd|freebsd) licen[sc]e)"),
+    ("bsd-3-clause", "bsd", r"(?:(?:bsd 3 clause|3 clause bsd)(?: licen[sc]e)?|(?:new|modified|revised) bsd licen[sc]e)"),
+    ("bsd-4-clause", "bsd", r"(?:(?:bsd 4 clause|4 clause bsd)(?: licen[sc]e)?|original bsd licen[sc]e)"),
     ("bsd", "bsd", r"bsd(?: style)? licen[sc]e"),
     ("isc", "isc", r"isc licen[sc]e"),
     ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e (?:version |v)?1 1"),
@@ -84,7 +89,6 @@ NAMES = (
     ("cc-by-sa", "attribution", r"(?:creative commons )?attribution share ?alike(?: [1-4] [05])?"),
     ("cc-by", "cc by", r"cc by(?: [1-4] [05])?"),
     ("cc-by", "commons attribution", r"creative commons attribution(?: [1-4] [05])?"),
-    ("public-domain", "public domain", r"public domain"),
     ("proprietary", "all rights", r"all rights reserved"),
     ("agpl-3", "agpl", r"(?:gnu )?agpl(?: ?(?:version |v)?3(?: 0)?)?"),
     ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?(?:version |v)?2(?: [01])?"),
@@ -94,14 +98,19 @@ NAMES = (
     ("gpl-3", "gpl", r"(?:gnu )?gpl ?(?:version |v)?3(?: 0)?"),
     ("gpl", "gpl", r"(?:gnu )?gpl"),
     ("gfdl", "gfdl", r"(?:gnu )?gfdl(?: ?(?:version |v)?1 [123])?"),
+    ("cddl", "cddl", r"cddl(?: ?(?:version |v)?1 [01])?"),
+    ("eupl", "eupl", r"eupl(?: ?(?:version |v)?1 [012])?"),
+    ("odbl", "odbl", r"odbl(?: ?(?:version |v)?1 0)?"),
+)
+# The same for short names that also stand for other things; they count only inside a statement.
+SHORT_NAMES = (
+    ("public-domain", "public domain", r"public domain"),
+    ("apache-2", "apache", r"apache (?:version |v)?2(?: 0)?"),
     ("apache-2", "asl", r"asl ?(?:version |v)?2(?: 0)?"),
     ("mpl-1.1", "mpl", r"mpl ?(?:version |v)?1 1"),
     ("mpl-2", "mpl", r"mpl ?(?:version |v)?2(?: 0)?"),
     ("epl-1", "epl", r"epl ?(?:version |v)?1(?: 0)?"),
     ("epl-2", "epl", r"epl ?(?:version |v)?2(?: 0)?"),
-    ("cddl", "cddl", r"cddl(?: ?(?:version |v)?1 [01])?"),
-    ("eupl", "eupl", r"eupl(?: ?(?:version |v)?1 [012])?"),
-    ("odbl", "odbl", r"odbl(?: ?(?:version |v)?1 0)?"),
     ("ofl-1.1", "ofl", r"(?:sil )?ofl ?(?:version |v)?1 1"),
 )
 # (label, keyword, pattern) of sentences that tell a licence's own text or standard notice from others.
@@ -125,6 +134,7 @@ SENTENCES = (
     ("gpl", "licenses for most software", r"the licenses for most software(?: and other practical works)? are designed to take away your freedom to share and change"),
     ("mpl-2", "this source code form", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("zlib", "altered source versions", r"altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("public-domain", "is in the public domain", r"(?:work|file|code|software|text|document|program|it|this) is in the public domain"),
     ("unlicense", "free and unencumbered", r"this is free and unencumbered software released into the public domain"),
     ("wtfpl", "you just do what", r"you just do what the fuck you want to"),
     ("cc0", "related or neighboring rights", r"waived all copyright and related or neighboring rights"),
@@ -161,8 +171,14 @@ STATEMENTS = (
     (r"(?:subject to|governed by|covered by|in accordance with) (?:the )?(?:terms of (?:the )?)?{}", 0.9),
     (r"(?:released|placed|dedicated) (?:in|into|to) the {}", 0.9),
     (r"licen[sc]e (?:is )?(?:the )?{}", 0.8),
+    (r"{} licen[sc]ed?", 0.8),
     (r"{}", 0.5),
 )
+# What stands before a statement that a licence does not apply.
+NEGATION = re.compile(
+    rb" (?:not|never|no longer|cannot|isn t|aren t|wasn t|weren t|without)(?: (?:be|been|being|yet|currently|a|an|the|any|under|covered by))*$"
+)
+NEGATION_REACH = 80  # characters; longer than any usual negation
 # Phrases that count at every place, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -190,7 +206,7 @@ def signature_rules() -> dict[bytes, list[tuple[int, re.Pattern, str, float]]]:
     """By keyword, its rules as (priority, pattern, label, confidence)."""
     rules: dict[bytes, list] = {}
     for priority, (statement, confidence) in enumerate(STATEMENTS):
-        for label, keyword, name in NAMES:
+        for label, keyword, name in NAMES if statement == "{}" else NAMES + SHORT_NAMES:
             pattern = re.compile(f" {statement.format(f'(?:{name})')}(?= )".encode())
             rules.setdefault(keyword.encode(), []).append((priority, pattern, label, confidence))
     for label, keyword, sentence in SENTENCES:
@@ -222,7 +238,7 @@ def detections(joined: bytes, rules: dict[bytes, list[tuple[int, re.Pattern, str
         if max(reach[: d.priority + 1]) < d.end:
             kept.append(d)
         reach[d.priority] = max(reach[d.priority], d.end)
-    return kept
+    return [d for d in kept if not NEGATION.search(joined, max(0, d.start - NEGATION_REACH), d.start)]
 
 
 def places(joined: bytes, phrase: bytes) -> list[int]:
@@ -267,6 +283,8 @@ def scan_licenses(
                     at[label] += places(joined, phrase)
                 starts, base = [s for own in at.values() for s in own], {label for label, own in at.items() if own}
                 found = detections(joined, rules)
+                if base or any(d.label != "proprietary" for d in found):
+                    found = [d for d in found if d.label != "proprietary"]
                 spans, word, last = [], 0, 0
                 for d in found:
                     word, last = word + joined.count(b" ", last, d.start), d.start

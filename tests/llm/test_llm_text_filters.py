@@ -181,7 +181,7 @@ def test_overlapping_detections_are_resolved():
 @settings(max_examples=25, deadline=None)
 @given(st.data())
 def test_every_name_contains_its_keyword(data):
-    for label, keyword, name in licenses.NAMES + licenses.SENTENCES:
+    for label, keyword, name in licenses.NAMES + licenses.SHORT_NAMES + licenses.SENTENCES:
         text = data.draw(st.from_regex(re.compile(name, re.ASCII), fullmatch=True))
         assert keyword in text, label
 
@@ -225,6 +225,27 @@ def test_usual_notices_are_found():
         assert label in [d.label for d in licenses.detections(b" spdx license identifier " + words + b" ", rules)], words
 
 
+# Made-up texts and the labels they state.
+MENTIONS = {
+    "It runs on FreeBSD 13 behind Apache 2.4, like the original BSD.": "",
+    "Leeds finished EPL 2 in the league, and many songs are public domain by now.": "",
+    "This tool is not licensed under the GPL.": "",
+    "It is no longer available under the MIT license": "mit",  # the phrase counts wherever it stands
+    "Not only licensed under the GPL": "gpl",
+    "This is no legal advice. Licensed under the EPL 2.": "epl-2",
+    "Available under Apache 2.0": "apache-2",
+    "This work is in the public domain": "public-domain",
+    "Copyright 2001. All rights reserved.": "proprietary",
+    "All rights reserved. Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+}
+
+
+def test_only_statements_are_labelled(spark):
+    texts = list(MENTIONS)
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {texts[r.doc_id]: r.labels for r in found} == MENTIONS
+
+
 def test_held_out_quality_is_predicted(spark):
     rng = random.Random(11)
     rows, marks = [], []
