@@ -44,20 +44,36 @@ def plain_address(url: Column) -> Column:
     return F.concat(F.lit("https://"), bare, F.regexp_replace(query, "[?&]$", ""))
 
 
-def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """Links ``a``, ``b`` between addresses of the same page: canonical links, refresh redirects and usual variants."""
-    url = F.col(url_column)
-    origin = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+def absolute_address(target: Column, page: Column) -> Column:
+    """Where a link target leads from a page, without its fragment; null for an empty target or one that is no web address."""
+    link = F.regexp_extract(F.replace(target, F.lit("&amp;"), F.lit("&")), r"(?s)^([^#]*)", 1)
+    origin, place, query = (F.regexp_extract(x, p, 1) for x, p in (
+        (page, r"(?s)^(.*?://[^/?#]*)"), (link, r"(?s)^([^?]*)"), (link, r"(?s)^[^?]*(\?.*)")))
+    folder = F.when(place.startswith("/"), "").when(place == "", path_of(page)).otherwise(F.regexp_extract(path_of(page), "(?s)^(.*/)", 1))
+    segments = F.split(F.regexp_replace(F.concat(folder, place), "^/", ""), "/")
+    # The last segment of a path that ends in a dot segment is empty: a/b/.. is a/
+    whole = F.when(F.element_at(segments, -1).isin(".", ".."), F.concat(segments, F.array(F.lit("")))).otherwise(segments)
+    kept = F.aggregate(
+        whole, F.array().cast("array<string>"),
+        lambda done, s: F.when(s == ".", done).when(s == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .otherwise(F.concat(done, F.array(s))),
+    )
+    return (
+        F.when(link == "", None)
+        .when(link.startswith("//"), F.concat(F.regexp_extract(page, "^([^:]*:)", 1), link))
+        .when(link.rlike("(?i)^[a-z][a-z0-9+.-]*:"), F.when(link.contains("://"), link))
+        .otherwise(F.concat(origin, F.lit("/"), F.array_join(kept, "/"), query))
+    )
 
-    def absolute(target: Column) -> Column:
-        return (
-            F.when(target.startswith("//"), F.concat(F.regexp_extract(url, "^([^:]*:)", 1), target))
-            .when(target.startswith("/"), F.concat(origin, target))
-            .when(target.contains("://"), target)
-        )
 
-    stated = F.array(*[absolute(F.regexp_extract(html_column, p, 1)) for p in (CANONICAL_LINK, REFRESH)], plain_address(url))
-    return pages.where(url.contains("://")).select(url.alias("a"), F.explode(stated).alias("b")).where("b != a")
+def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
+    """Links ``a``, ``b`` between addresses of the same page: canonical links, refresh redirects, and the usual variants of all these."""
+    url = F.col(url_column)
+    targets = [absolute_address(F.regexp_extract(html_column, p, 1), url) for p in (CANONICAL_LINK, REFRESH)]
+    addressed = pages.where(url.contains("://")).select(url.alias("a"), F.array_compact(F.array(*targets)).alias("targets"))
+    own = addressed.select("a", F.explode(F.concat("targets", F.array(plain_address(F.col("a"))))).alias("b"))
+    variants = addressed.select(F.explode("targets").alias("a")).select("a", plain_address(F.col("a")).alias("b"))
+    return own.unionAll(variants).where("b != a")
 
 
 def _covering_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from urllib.parse import urldefrag, urljoin
 
 from pyspark.sql import functions as F
 
@@ -93,7 +94,35 @@ def test_links_of_pages(spark):
     rows = [("http://www.Old.org/a/?utm_source=feed&page=2#top", html), ("https://plain.org/b", None), (None, html), ("odd", "")]
     found = {tuple(r) for r in urls.page_links(spark.createDataFrame(rows, "url string, html string")).collect()}
     own = rows[0][0]
-    assert found == {(own, "http://www.Old.org/real"), (own, "https://new.org/x"), (own, "https://old.org/a?page=2")}
+    assert found == {
+        (own, "http://www.Old.org/real"), (own, "https://new.org/x"), (own, "https://old.org/a?page=2"),
+        ("http://www.Old.org/real", "https://old.org/real"),
+    }
+
+
+def test_link_targets_lead_where_browsers_go(spark):
+    pages = ["http://a.org/x/y/page.html?q=/1/2#f", "http://a.org", "https://a.org/x/"]
+    targets = ["other.html", "../z?a=1&amp;b=2#top", "./", "..", "../../../../up", "/root/./r", "?p=2", "//b.org/c", "HTTP://b.org/../d", "a:b", "g/./h/../i", "q?r=../s"]
+    rows = [(page, target) for page in pages for target in targets]
+    found = spark.createDataFrame(rows, "page string, target string").select(
+        "page", "target", urls.absolute_address(F.col("target"), F.col("page")).alias("address")
+    ).collect()
+    for r in found:
+        if r.target in ("a:b", "HTTP://b.org/../d"):
+            assert r.address == (None if r.target == "a:b" else r.target)
+        else:
+            expected = urldefrag(urljoin(r.page, r.target.replace("&amp;", "&"))).url
+            assert r.address in (expected, expected.replace("a.org?", "a.org/?")), r
+    empty = spark.createDataFrame([("", pages[0]), (None, pages[0]), ("#top", pages[0])], "target string, page string")
+    assert {r[0] for r in empty.select(urls.absolute_address(F.col("target"), F.col("page"))).collect()} == {None}
+
+
+def test_relative_canonical_links_carry_verdicts(spark):
+    html = "<link rel=canonical href='{}'>"
+    pages = [(1, "http://fine.com/a/p", html.format("../b/q")), (2, "http://fine.com/a/r", html.format("//www.bad.net/s")), (3, "https://fine.com/b/q", None)]
+    table = spark.createDataFrame(pages, "page_id int, url string, html string")
+    rules = spark.createDataFrame([("bad.net", "/", "block"), ("fine.com", "/b/", "block")], "host string, path string, action string")
+    assert {r.verdict for r in urls.judge_urls(table, rules, urls.page_links(table)).collect()} == {"block"}
 
 
 def test_no_pages_rules_or_links(spark):
