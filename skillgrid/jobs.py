@@ -22,12 +22,13 @@ from skillgrid.operators import (
     profiles,
     rankings,
     repair,
+    routes,
     similarity,
     text,
 )
-from skillgrid.plans import clean_load, delivery_checks, release_merge, report, warehouse
+from skillgrid.plans import clean_load, delivery_checks, release_merge, report, warehouse, withdrawal
 from skillgrid.sources.sheets import Sheets
-from skillgrid.sources.storage import run_dir
+from skillgrid.sources.storage import materialized, run_dir
 from skillgrid.spec import RATING_SHEETS
 from skillgrid.streaming import alarms, ingest
 
@@ -497,6 +498,12 @@ def task_similarity(spark: SparkSession, base_dir: str, k: int = 5, scale: str =
     return similarity.similar_by_tasks(similarity.task_vectors(s.task_rating_sheet, s.task_activities, scale).cache(), k)
 
 
+def reskilling_routes(spark: SparkSession, base_dir: str, from_code: str = "99-9099.90", k: int = 5) -> DataFrame:
+    """How people in one occupation reach every other through moves between similar ones, with the least new skill to acquire."""
+    vectors = materialized(similarity.skill_vectors(Sheets(spark, base_dir).skill_sheet), "routes")
+    return routes.reskilling_routes(vectors, from_code, k)
+
+
 def occupation_clusters(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
     """Occupations clustered into k groups by skill profile."""
     vectors = similarity.skill_vectors(Sheets(spark, base_dir).skill_sheet).cache()
@@ -538,6 +545,12 @@ def warehouse_release_merge(spark: SparkSession, base_dir: str, target: str | No
     return release_merge.merge_releases(s, s.workbook_files, target or run_dir(spark, "releases"))
 
 
+def release_rollback(spark: SparkSession, base_dir: str, release: str = "r25.2", target: str | None = None) -> DataFrame:
+    """Withdraw a faulty release from the current ratings, bringing back what it had replaced; ``target`` keeps the ratings."""
+    s = Sheets(spark, base_dir)
+    return withdrawal.withdraw_release(s, s.workbook_files, release, target or run_dir(spark, "current_ratings"))
+
+
 def titles_at_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every rating row with the occupation title in force when it was delivered."""
     return history.titles_at_delivery(Sheets(spark, base_dir))

@@ -3,6 +3,7 @@ each checked against a brute-force computation or a held-out measure."""
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections import defaultdict
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from skillgrid import jobs
 from skillgrid.functions.cells import normalized_code, numeric_value
-from skillgrid.operators import similarity, text
+from skillgrid.operators import routes, similarity, text
 from skillgrid.sources.sheets import Sheets
 
 
@@ -180,6 +181,51 @@ def test_imputation_holds_up_on_held_out_values(spark):
     assert filled.where("imputed_value IS NULL").count() == 0
 
 
+def _least_costs(moves, start):
+    costs, waiting = {}, [(0.0, start)]
+    while waiting:
+        cost, here = heapq.heappop(waiting)
+        if here not in costs:
+            costs[here] = cost
+            for there, step in moves.get(here, {}).items():
+                heapq.heappush(waiting, (cost + step, there))
+    return costs
+
+
+def test_cheapest_routes(spark):
+    # Made-up moves: a cheap detour of many steps, free cycles, an island and places that can't be left.
+    rng = np.random.default_rng(5)
+    made = [(f"n{a}", f"n{b}", float(rng.integers(0, 6))) for a, b in rng.integers(0, 40, (110, 2)) if a != b]
+    made += [(f"n{i}", f"n{i + 1}", 0.0) for i in range(8)] + [("n3", "n2", 0.0), ("far", "away", 1.0)]
+    moves = defaultdict(dict)
+    for a, b, cost in made:
+        moves[a][b] = min(cost, moves[a].get(b, math.inf))
+    table = spark.createDataFrame(made, "here string, there string, cost double")
+    start = spark.createDataFrame([("n0",)], "place string")
+    found = routes.cheapest_routes(table, start).collect()
+    assert {r.place: r.cost for r in found} == _least_costs(moves, "n0")
+    for r in found:
+        assert r.route[0] == "n0" and r.route[-1] == r.place
+        assert sum(moves[a][b] for a, b in zip(r.route, r.route[1:])) == r.cost
+    assert routes.cheapest_routes(table, start.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_reskilling_routes_take_the_least_new_skill(spark, folder):
+    rows = similarity.skill_vectors(Sheets(spark, data_dir(folder)).skill_sheet).select("onet_soc_code", "vec").collect()
+    skills = {r.onet_soc_code: np.array(r.vec) for r in rows if r.onet_soc_code}
+    alike = lambda a, b: round(float(skills[a] @ skills[b] / np.linalg.norm(skills[a]) / np.linalg.norm(skills[b])), 9)
+    moves = defaultdict(dict)
+    for a in skills:
+        for b in sorted(skills.keys() - {a}, key=lambda b: (-alike(a, b), b))[:5]:
+            for here, there in ((a, b), (b, a)):
+                moves[here][there] = float(np.maximum(skills[there] - skills[here], 0).sum())
+    start = "99-9099.90" if "99-9099.90" in skills else min(skills)
+    found = {r.onet_soc_code: r.effort for r in jobs.reskilling_routes(spark, data_dir(folder), start).collect()}
+    assert found == pytest.approx(_least_costs(moves, start))
+    assert jobs.reskilling_routes(spark, data_dir(folder), "unknown").count() == 0
+
+
 def test_clusters_cover_every_profile_deterministically(spark):
     vectors = similarity.skill_vectors(Sheets(spark, data_dir("sf0.01")).skill_sheet).cache()
     first = {r.onet_soc_code: (r.cluster, r.distance) for r in similarity.kmeans_clusters(vectors, 4).collect()}

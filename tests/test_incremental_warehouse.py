@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from conftest import data_dir
-from skillgrid.plans import delivery_checks, release_merge
+from skillgrid.plans import delivery_checks, release_merge, withdrawal
 from skillgrid.sources.sheets import Sheets
 from skillgrid.spec import DATA_SHEETS, WAREHOUSE_TABLES
 from skillgrid.streaming import alarms
@@ -71,6 +71,33 @@ def test_small_release_rewrites_few_parts_and_a_stopped_merge_changes_nothing(sp
     assert before["dim_tasks"] == sorted(map(str, release_merge.read_release(spark, target, "r99.1", "dim_tasks").collect()))
 
 
+def _state(spark, target):
+    return sorted(map(str, withdrawal.current_ratings(spark, target).select(*withdrawal.KEY, "value", "release").collect()))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_withdrawn_releases_might_never_have_been_delivered(spark, scratch_dir, folder):
+    sheets, target = Sheets(spark, data_dir(folder)), os.path.join(scratch_dir, uuid.uuid4().hex)
+    files = sheets.workbook_files
+    assert withdrawal.withdraw_release(sheets, files, "unknown", target).count() == 0
+    for nth, release in enumerate(["r25.2", "r25.1", "r26.1"]):
+        before = _state(spark, target)
+        unreadable = F.raise_error(F.lit("stopped")).cast("string")  # a made-up fault halfway through a withdrawal
+        broken = {name: sheets[name] for name in DATA_SHEETS} | {"task_rating_sheet": sheets.task_rating_sheet.withColumn("scale_id", unreadable)}
+        with pytest.raises(Exception, match="stopped"):
+            withdrawal.withdraw_release(broken, files, release, target)
+        assert _state(spark, target) == before
+        report = sorted(map(str, withdrawal.withdraw_release(sheets, files, release, target).collect()))
+        after = _state(spark, target)
+        assert sorted(map(str, withdrawal.withdraw_release(sheets, files, release, target).collect())) == report
+        assert _state(spark, target) == after
+        gone = ["r25.2", "r25.1", "r26.1"][: nth + 1]
+        never = os.path.join(scratch_dir, uuid.uuid4().hex)
+        others = files.where(~F.col("release").isin(gone) | F.col("release").isNull())
+        withdrawal.withdraw_release(sheets, others, "unknown", never)
+        assert after == _state(spark, never)
+
+
 def test_alarms_survive_restarts_without_loss_or_repetition(spark, scratch_dir, duck_sf001):
     run = os.path.join(scratch_dir, uuid.uuid4().hex)
     landing = f"{run}/landing/workbook_files.parquet"
