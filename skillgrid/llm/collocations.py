@@ -36,7 +36,7 @@ ship_with_tasks(__name__)
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # a phrase never crosses these characters
 SAMPLE_ROWS = 5000  # documents read to spread the stripes of frequent words
 SHARE = 1e-4  # a part of a stripe holds about this share of all words
-BUFFER_BYTES = 16_000_000  # text whose stripes a task builds at once
+BUFFER_BYTES = 4_000_000  # text whose stripes a task builds at once; its memory is about 50 times as much
 RANKING_PARTS = 256
 
 _UPPER = bytes(range(65, 91))
