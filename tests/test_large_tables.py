@@ -23,3 +23,21 @@ def test_file_outcomes_do_not_read_cells(spark, tmp_path):
     outcomes = file_outcomes(spark.read.parquet(str(tmp_path / "decoded")), files)
     assert "cells" not in plan_of(outcomes)
     assert {(r.path, r.status, r.rows) for r in outcomes.collect()} == {("a", "loaded", 1), ("b", "unreadable", 0)}
+
+
+def test_each_occupation_is_copied_to_few_blocks():
+    assert similarity.block_count(500) == 1
+    assert similarity.block_count(200_000) <= 12
+    assert similarity.block_count(1_000_000) <= 32
+
+
+def test_neighbours_over_several_tiles_equal_sorting_all():
+    rng = np.random.default_rng(5)
+    units = rng.integers(0, 3, (2500, 4)).astype(float) + 0.01  # few different profiles, so that many tie
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    codes = [f"{i:05d}" for i in rng.permutation(2500)]
+    found = {}
+    for code, neighbor, _ in similarity._top_k_rows(codes[:50], units[:50], codes, units, 5):
+        found.setdefault(code, []).append(neighbor)
+    for code, sims in zip(codes[:50], np.round(units[:50] @ units.T, similarity.TIE_DECIMALS)):
+        assert found[code] == [c for _, c in sorted((-s, c) for s, c in zip(sims, codes) if c != code)[:5]]
