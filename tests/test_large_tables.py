@@ -41,3 +41,14 @@ def test_neighbours_over_several_tiles_equal_sorting_all():
         found.setdefault(code, []).append(neighbor)
     for code, sims in zip(codes[:50], np.round(units[:50] @ units.T, similarity.TIE_DECIMALS)):
         assert found[code] == [c for _, c in sorted((-s, c) for s, c in zip(sims, codes) if c != code)[:5]]
+
+
+def test_nearest_lists_are_found_in_little_memory():
+    rng = np.random.default_rng(6)
+    units, centers = rng.random((8000, 8)), rng.random((1000, 8))
+    tracemalloc.start()
+    near = similarity.nearest_lists(units, centers, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16e6  # all distances at once take 64 MB
+    assert (near[:, 0] == np.argmax(units @ centers.T, axis=1)).all()
