@@ -12,7 +12,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RANGE_ROWS = 1024  # positions per range
+from skillgrid.sources.storage import materialized
+
+RANGE_ROWS = 32  # positions per range; all rows of a range with a difference move
+FEW_RANGES = 1_000_000  # so many ranges are sent to every task, so that rows of other ranges stay where they are
 
 
 def differing_rows(delivered: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -31,7 +34,9 @@ def differing_rows(delivered: DataFrame, loaded: DataFrame) -> DataFrame:
     sums = both.select("file_id", block, "sign", row_hash.alias("hash")).groupBy("file_id", "block").agg(
         F.sum("sign").alias("rows"), *[F.sum(half * F.col("sign")).alias(f"half{i}") for i, half in enumerate(halves)]
     )
-    differing = sums.where("rows != 0 or half0 != 0 or half1 != 0").select("file_id", "block")
+    differing = materialized(sums.where("rows != 0 or half0 != 0 or half1 != 0").select("file_id", "block"), "reconcile")
+    if differing.count() <= FEW_RANGES:
+        differing = F.broadcast(differing)
     suspects = both.withColumn("block", block).join(differing, ["file_id", "block"], "left_semi")
     per_content = suspects.groupBy(*columns).agg(F.count_if(F.col("sign") > 0).alias("delivered"), F.count_if(F.col("sign") < 0).alias("loaded"))
     rows = per_content.groupBy("file_id", "row_num").agg(

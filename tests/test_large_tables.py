@@ -52,3 +52,11 @@ def test_nearest_lists_are_found_in_little_memory():
     tracemalloc.stop()
     assert peak < 16e6  # all distances at once take 64 MB
     assert (near[:, 0] == np.argmax(units @ centers.T, axis=1)).all()
+
+
+def test_only_rows_near_a_difference_move(spark):
+    rows = spark.range(2000).selectExpr("1L AS file_id", "id AS row_num", "cast(id AS string) AS data_value")
+    changed = rows.selectExpr("file_id", "row_num", "if(row_num % 1000 = 303, '0.01', data_value) AS data_value")
+    found = differing_rows(rows, changed)
+    assert "BroadcastHashJoin" in plan_of(found)
+    assert {(r.row_num, r.status) for r in found.collect()} == {(303, "changed"), (1303, "changed")}
