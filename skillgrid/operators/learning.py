@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skillgrid.functions.cells import count_value, normalized_code, numeric_value
 from skillgrid.operators.model import _union
 from skillgrid.sources.sheets import Sheets
+from skillgrid.sources.storage import materialized
 from skillgrid.spec import RATING_SHEETS
 
 FEATURES = ("value", "n", "se", "value_missing", "n_missing", "se_missing", "log_n", "se_ratio")
@@ -120,44 +121,48 @@ def _keyed_values(sheets: Sheets) -> DataFrame:
     return _union(parts)
 
 
-def fit_biases(known: DataFrame, shrink: float = 5.0) -> tuple[DataFrame, DataFrame, DataFrame]:
+def fit_biases(known: DataFrame, *shrinks: float) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Scale means plus shrunken occupation and item offsets (a baseline
     predictor): value ~ mean(scale) + b(occupation, scale) + b(item, scale).
-    Each term is one grouped aggregate; offsets with few ratings shrink to 0."""
-    mu = known.groupBy("table_name", "scale_id").agg(F.avg("v").alias("mu"))
-    with_mu = known.join(mu, ["table_name", "scale_id"])
-    b_occ = with_mu.groupBy("table_name", "scale_id", "onet_soc_code").agg(
-        (F.sum(F.col("v") - F.col("mu")) / (F.count(F.lit(1)) + shrink)).alias("b_occ")
-    )
+    Each term is one grouped aggregate; offsets with few ratings shrink to 0.
+    ``b_occ`` and ``b_item`` are arrays with an offset for each of ``shrinks``, all found in the same passes."""
+    mu = materialized(known.groupBy("table_name", "scale_id").agg(F.avg("v").alias("mu")), "offsets")  # one row per sheet and scale
+    with_mu = known.join(F.broadcast(mu), ["table_name", "scale_id"])
+    rest = F.col("v") - F.col("mu")
+    b_occ = materialized(with_mu.groupBy("table_name", "scale_id", "onet_soc_code").agg(
+        F.array(*[F.sum(rest) / (F.count(F.lit(1)) + shrink) for shrink in shrinks]).alias("b_occ")
+    ), "offsets")
     b_item = (
         with_mu.join(b_occ, ["table_name", "scale_id", "onet_soc_code"], "left")
         .groupBy("table_name", "scale_id", "item_id")
-        .agg(
-            (F.sum(F.col("v") - F.col("mu") - F.coalesce("b_occ", F.lit(0.0))) / (F.count(F.lit(1)) + shrink)).alias(
-                "b_item"
-            )
-        )
+        .agg(F.array(*[
+            F.sum(rest - F.coalesce(F.col("b_occ")[i], F.lit(0.0))) / (F.count(F.lit(1)) + shrink) for i, shrink in enumerate(shrinks)
+        ]).alias("b_item"))
     )
     return mu, b_occ, b_item
 
 
-def predict_values(rows: DataFrame, mu: DataFrame, b_occ: DataFrame, b_item: DataFrame, scales: DataFrame) -> DataFrame:
-    """Predicted value for each row, clipped to its scale's bounds when listed."""
+def predict_values(rows: DataFrame, mu: DataFrame, b_occ: DataFrame, b_item: DataFrame, scales: DataFrame, shrinks: int = 1) -> DataFrame:
+    """Predicted values for each row, one per shrinkage, clipped to its scale's bounds when listed."""
     pred = (
-        rows.join(mu, ["table_name", "scale_id"], "left")
+        rows.join(F.broadcast(mu), ["table_name", "scale_id"], "left")
         .join(b_occ, ["table_name", "scale_id", "onet_soc_code"], "left")
         .join(b_item, ["table_name", "scale_id", "item_id"], "left")
         .join(F.broadcast(scales.select("scale_id", "minimum", "maximum")), "scale_id", "left")
     )
-    raw = F.col("mu") + F.coalesce("b_occ", F.lit(0.0)) + F.coalesce("b_item", F.lit(0.0))
-    clipped = F.least(F.greatest(raw, F.coalesce("minimum", raw)), F.coalesce("maximum", raw))
+
+    def clipped(i: int) -> F.Column:
+        raw = F.col("mu") + F.coalesce(F.col("b_occ")[i], F.lit(0.0)) + F.coalesce(F.col("b_item")[i], F.lit(0.0))
+        return F.least(F.greatest(raw, F.coalesce("minimum", raw)), F.coalesce("maximum", raw))
+
     basis = F.concat_ws(
         "+",
         F.lit("scale"),
         F.when(F.col("b_occ").isNotNull(), F.lit("occupation")),
         F.when(F.col("b_item").isNotNull(), F.lit("item")),
     )
-    return pred.withColumn("imputed_value", clipped).withColumn("basis", F.when(F.col("mu").isNotNull(), basis))
+    values = {"imputed_value" if i == 0 else f"imputed_value{i}": clipped(i) for i in range(shrinks)}
+    return pred.withColumns(values).withColumn("basis", F.when(F.col("mu").isNotNull(), basis))
 
 
 SHRINK_CHOICES = (5.0, 25.0, 100.0, 1e12)
@@ -168,20 +173,18 @@ def choose_shrink(known: DataFrame, scales: DataFrame, choices=SHRINK_CHOICES) -
     known values (the largest choice amounts to the plain scale mean)."""
     hidden = holdout(10, salt="validation")
     train, valid = known.where(~hidden), known.where(hidden)
-    best, best_err = choices[-1], None
-    for shrink in choices:
-        pred = predict_values(valid, *fit_biases(train, shrink), scales)
-        err = pred.agg(F.avg((F.col("imputed_value") - F.col("v")) ** 2)).first()[0]
-        if err is not None and (best_err is None or err < best_err):
-            best, best_err = shrink, err
-    return best
+    pred = predict_values(valid, *fit_biases(train, *choices), scales, shrinks=len(choices))
+    names = ["imputed_value", *[f"imputed_value{i}" for i in range(1, len(choices))]]
+    errors = pred.agg(*[F.avg((F.col(name) - F.col("v")) * (F.col(name) - F.col("v"))) for name in names]).first()
+    measured = [(err, i) for i, err in enumerate(errors) if err is not None]
+    return choices[min(measured)[1]] if measured else choices[-1]
 
 
 def impute_missing_values(sheets: Sheets, shrink: float | None = None) -> DataFrame:
     """Fill each rating row whose value is missing (scale known) from the mean of
     its scale, its occupation's offset and its element's or task's offset, with
     the offsets' shrinkage chosen on held-out known values unless given."""
-    rows = _keyed_values(sheets).where(F.col("scale_id").isNotNull())
+    rows = materialized(_keyed_values(sheets).where(F.col("scale_id").isNotNull()), "imputation")
     known = rows.where(F.col("v").isNotNull())
     if shrink is None:
         shrink = choose_shrink(known, sheets.rating_scales)
@@ -195,7 +198,7 @@ def impute_missing_values(sheets: Sheets, shrink: float | None = None) -> DataFr
 def imputation_holdout_error(sheets: Sheets, fraction_pct: int = 10) -> DataFrame:
     """Hide a deterministic share of known values, impute them, and compare the
     root-mean-square error with that of the plain scale mean."""
-    rows = _keyed_values(sheets).where(F.col("scale_id").isNotNull() & F.col("v").isNotNull())
+    rows = materialized(_keyed_values(sheets).where(F.col("scale_id").isNotNull() & F.col("v").isNotNull()), "imputation")
     hidden = holdout(fraction_pct, salt="test")
     train, test = rows.where(~hidden), rows.where(hidden)
     mu, b_occ, b_item = fit_biases(train, choose_shrink(train, sheets.rating_scales))

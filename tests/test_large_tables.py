@@ -60,3 +60,12 @@ def test_only_rows_near_a_difference_move(spark):
     found = differing_rows(rows, changed)
     assert "BroadcastHashJoin" in plan_of(found)
     assert {(r.row_num, r.status) for r in found.collect()} == {(303, "changed"), (1303, "changed")}
+
+
+def test_offsets_for_several_shrinkages_come_from_one_fit(spark):
+    rows = [("t", "IM", f"c{i % 3}", f"e{i % 4}", float(i % 5)) for i in range(40)]
+    known = spark.createDataFrame(rows, "table_name string, scale_id string, onet_soc_code string, item_id string, v double")
+    both = {r.item_id: r.b_item for r in learning.fit_biases(known, 5.0, 100.0)[2].collect()}
+    for i, shrink in enumerate((5.0, 100.0)):
+        for r in learning.fit_biases(known, shrink)[2].collect():
+            assert both[r.item_id][i] == pytest.approx(r.b_item[0])
