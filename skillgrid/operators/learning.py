@@ -78,8 +78,9 @@ def fit_suppression_model(train: DataFrame) -> PipelineModel:
 def suppression_classifier(sheets: Sheets) -> DataFrame:
     """Train on 80% of labelled rows, report accuracy and ROC AUC on both the
     training and the held-out rows next to the majority-class baseline."""
-    rows = suppression_features(sheets).withColumn("held_out", holdout())
-    labelled = rows.where(F.col("label").isNotNull())
+    rows = suppression_features(sheets).where(F.col("label").isNotNull())
+    # Training and scoring pass over the rows many times, so their cells are read once.
+    labelled = materialized(rows.select("label", *FEATURES, holdout().alias("held_out")), "suppression")
     model = fit_suppression_model(labelled.where(~F.col("held_out")))
     scored = model.transform(labelled).withColumn("p", vector_to_array("probability")[1])
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label")

@@ -69,3 +69,10 @@ def test_offsets_for_several_shrinkages_come_from_one_fit(spark):
     for i, shrink in enumerate((5.0, 100.0)):
         for r in learning.fit_biases(known, shrink)[2].collect():
             assert both[r.item_id][i] == pytest.approx(r.b_item[0])
+
+
+def test_suppression_model_trains_on_cells_read_once(spark, monkeypatch):
+    plans, fit = [], learning.fit_suppression_model
+    monkeypatch.setattr(learning, "fit_suppression_model", lambda train: plans.append(plan_of(train)) or fit(train))
+    assert learning.suppression_classifier(Sheets(spark, data_dir("sf0.001"))).count() == 2
+    assert "data_value" not in plans[0]
