@@ -3,6 +3,8 @@ and imputing missing values."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -122,29 +124,42 @@ def _keyed_values(sheets: Sheets) -> DataFrame:
     return _union(parts)
 
 
-def fit_biases(known: DataFrame, *shrinks: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+def fit_biases(known: DataFrame, *shrinks: float, seen: F.Column | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Scale means plus shrunken occupation and item offsets (a baseline
     predictor): value ~ mean(scale) + b(occupation, scale) + b(item, scale).
     Each term is one grouped aggregate; offsets with few ratings shrink to 0.
-    ``b_occ`` and ``b_item`` are arrays with an offset for each of ``shrinks``, all found in the same passes."""
-    mu = materialized(known.groupBy("table_name", "scale_id").agg(F.avg("v").alias("mu")), "offsets")  # one row per sheet and scale
-    with_mu = known.join(F.broadcast(mu), ["table_name", "scale_id"])
-    rest = F.col("v") - F.col("mu")
-    b_occ = materialized(with_mu.groupBy("table_name", "scale_id", "onet_soc_code").agg(
-        F.array(*[F.sum(rest) / (F.count(F.lit(1)) + shrink) for shrink in shrinks]).alias("b_occ")
-    ), "offsets")
-    b_item = (
-        with_mu.join(b_occ, ["table_name", "scale_id", "onet_soc_code"], "left")
-        .groupBy("table_name", "scale_id", "item_id")
-        .agg(F.array(*[
-            F.sum(rest - F.coalesce(F.col("b_occ")[i], F.lit(0.0))) / (F.count(F.lit(1)) + shrink) for i, shrink in enumerate(shrinks)
-        ]).alias("b_item"))
+    ``mu``, ``b_occ`` and ``b_item`` are arrays with a place for each of ``shrinks``, all found in the same passes.
+    With ``seen`` they have twice as many: first those fitted to the rows it marks, then those fitted to all rows."""
+    scale = ["table_name", "scale_id"]
+    among = [F.lit(True)] if seen is None else [seen, F.lit(True)]
+    fits = [(i, shrink) for i in range(len(among)) for shrink in shrinks]
+    totals = [F.sum(F.when(part, F.col("v"))).alias(f"sum{i}") for i, part in enumerate(among)]
+    totals += [F.count_if(part).alias(f"n{i}") for i, part in enumerate(among)]
+    per_code = materialized(known.groupBy(*scale, "onet_soc_code").agg(*totals), "offsets")
+    mu = materialized(  # one row per sheet and scale
+        per_code.groupBy(*scale).agg(F.array(*[F.try_divide(F.sum(f"sum{i}"), F.sum(f"n{i}")) for i, _ in fits]).alias("mu")), "offsets"
     )
-    return mu, b_occ, b_item
-
 
-def predict_values(rows: DataFrame, mu: DataFrame, b_occ: DataFrame, b_item: DataFrame, scales: DataFrame, shrinks: int = 1) -> DataFrame:
-    """Predicted values for each row, one per shrinkage, clipped to its scale's bounds when listed."""
+    def above_mean(place: int) -> F.Column:
+        i = fits[place][0]
+        return F.col(f"sum{i}") - F.col(f"n{i}") * F.col("mu")[place]
+
+    b_occ = per_code.join(F.broadcast(mu), scale).select(*scale, "onet_soc_code", F.array(*[
+        above_mean(place) / (F.col(f"n{i}") + shrink) for place, (i, shrink) in enumerate(fits)
+    ]).alias("b_occ"))
+    explained = [
+        F.sum(F.when(among[i], F.coalesce(F.col("b_occ")[place], F.lit(0.0)))).alias(f"explained{place}") for place, (i, _) in enumerate(fits)
+    ]
+    # An occupation is once among the offsets, so that a frequent one is hashed as quickly as any other.
+    per_item = known.join(b_occ.hint("shuffle_hash"), [*scale, "onet_soc_code"], "left").groupBy(*scale, "item_id").agg(*totals, *explained)
+    b_item = per_item.join(F.broadcast(mu), scale).select(*scale, "item_id", F.array(*[
+        (above_mean(place) - F.col(f"explained{place}")) / (F.col(f"n{i}") + shrink) for place, (i, shrink) in enumerate(fits)
+    ]).alias("b_item"))
+    return mu, b_occ, materialized(b_item, "offsets")
+
+
+def predict_values(rows: DataFrame, mu: DataFrame, b_occ: DataFrame, b_item: DataFrame, scales: DataFrame, fits: Sequence[int] = (0,)) -> DataFrame:
+    """Predicted values for each row, one for each place of ``fits`` in the offsets, clipped to its scale's bounds when listed."""
     pred = (
         rows.join(F.broadcast(mu), ["table_name", "scale_id"], "left")
         .join(b_occ, ["table_name", "scale_id", "onet_soc_code"], "left")
@@ -153,7 +168,7 @@ def predict_values(rows: DataFrame, mu: DataFrame, b_occ: DataFrame, b_item: Dat
     )
 
     def clipped(i: int) -> F.Column:
-        raw = F.col("mu") + F.coalesce(F.col("b_occ")[i], F.lit(0.0)) + F.coalesce(F.col("b_item")[i], F.lit(0.0))
+        raw = F.col("mu")[i] + F.coalesce(F.col("b_occ")[i], F.lit(0.0)) + F.coalesce(F.col("b_item")[i], F.lit(0.0))
         return F.least(F.greatest(raw, F.coalesce("minimum", raw)), F.coalesce("maximum", raw))
 
     basis = F.concat_ws(
@@ -162,23 +177,23 @@ def predict_values(rows: DataFrame, mu: DataFrame, b_occ: DataFrame, b_item: Dat
         F.when(F.col("b_occ").isNotNull(), F.lit("occupation")),
         F.when(F.col("b_item").isNotNull(), F.lit("item")),
     )
-    values = {"imputed_value" if i == 0 else f"imputed_value{i}": clipped(i) for i in range(shrinks)}
-    return pred.withColumns(values).withColumn("basis", F.when(F.col("mu").isNotNull(), basis))
+    values = {"imputed_value" if nth == 0 else f"imputed_value{nth}": clipped(i) for nth, i in enumerate(fits)}
+    return pred.withColumns(values).withColumn("basis", F.when(F.col("mu").isNotNull(), basis)).withColumn("mu", F.col("mu")[fits[0]])
 
 
 SHRINK_CHOICES = (5.0, 25.0, 100.0, 1e12)
 
 
-def choose_shrink(known: DataFrame, scales: DataFrame, choices=SHRINK_CHOICES) -> float:
-    """The offset shrinkage with the lowest error on a validation share of the
-    known values (the largest choice amounts to the plain scale mean)."""
+def fit_best_biases(known: DataFrame, scales: DataFrame, choices=SHRINK_CHOICES) -> tuple[tuple[DataFrame, DataFrame, DataFrame], int]:
+    """Offsets fitted to all known values, and their place for the shrinkage that has the lowest error on a
+    validation share when fitted to the others (the largest choice amounts to the plain scale mean)."""
     hidden = holdout(10, salt="validation")
-    train, valid = known.where(~hidden), known.where(hidden)
-    pred = predict_values(valid, *fit_biases(train, *choices), scales, shrinks=len(choices))
+    offsets = fit_biases(known, *choices, seen=~hidden)
+    pred = predict_values(known.where(hidden), *offsets, scales, range(len(choices)))
     names = ["imputed_value", *[f"imputed_value{i}" for i in range(1, len(choices))]]
     errors = pred.agg(*[F.avg((F.col(name) - F.col("v")) * (F.col(name) - F.col("v"))) for name in names]).first()
     measured = [(err, i) for i, err in enumerate(errors) if err is not None]
-    return choices[min(measured)[1]] if measured else choices[-1]
+    return offsets, len(choices) + (min(measured)[1] if measured else len(choices) - 1)
 
 
 def impute_missing_values(sheets: Sheets, shrink: float | None = None) -> DataFrame:
@@ -187,11 +202,9 @@ def impute_missing_values(sheets: Sheets, shrink: float | None = None) -> DataFr
     the offsets' shrinkage chosen on held-out known values unless given."""
     rows = materialized(_keyed_values(sheets).where(F.col("scale_id").isNotNull()), "imputation")
     known = rows.where(F.col("v").isNotNull())
-    if shrink is None:
-        shrink = choose_shrink(known, sheets.rating_scales)
-    mu, b_occ, b_item = fit_biases(known, shrink)
+    offsets, fit = fit_best_biases(known, sheets.rating_scales) if shrink is None else (fit_biases(known, shrink), 0)
     missing = rows.where(F.col("v").isNull())
-    return predict_values(missing, mu, b_occ, b_item, sheets.rating_scales).select(
+    return predict_values(missing, *offsets, sheets.rating_scales, [fit]).select(
         "table_name", "file_id", "row_num", "onet_soc_code", "item_id", "scale_id", "imputed_value", "basis"
     )
 
@@ -202,8 +215,8 @@ def imputation_holdout_error(sheets: Sheets, fraction_pct: int = 10) -> DataFram
     rows = materialized(_keyed_values(sheets).where(F.col("scale_id").isNotNull() & F.col("v").isNotNull()), "imputation")
     hidden = holdout(fraction_pct, salt="test")
     train, test = rows.where(~hidden), rows.where(hidden)
-    mu, b_occ, b_item = fit_biases(train, choose_shrink(train, sheets.rating_scales))
-    pred = predict_values(test, mu, b_occ, b_item, sheets.rating_scales)
+    offsets, fit = fit_best_biases(train, sheets.rating_scales)
+    pred = predict_values(test, *offsets, sheets.rating_scales, [fit])
     return pred.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("held_out"),
         F.sqrt(F.avg((F.col("imputed_value") - F.col("v")) ** 2)).alias("rmse"),

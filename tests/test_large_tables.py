@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skillgrid.operators import learning, similarity
 from skillgrid.operators.reconcile import differing_rows
@@ -71,6 +72,16 @@ def test_offsets_for_several_shrinkages_come_from_one_fit(spark):
             assert both[r.item_id][i] == pytest.approx(r.b_item[0])
 
 
+def test_offsets_with_and_without_held_out_rows_come_from_one_fit(spark):
+    rows = [("t", "IM", f"c{i % 3}", f"e{i % 4}", float(i % 5), i % 7 > 0) for i in range(40)] + [("t", "LV", "c0", "e9", 2.0, False)]
+    known = spark.createDataFrame(rows, "table_name string, scale_id string, onet_soc_code string, item_id string, v double, seen boolean")
+    both = {(r.scale_id, r.item_id): r.b_item for r in learning.fit_biases(known, 5.0, 100.0, seen=F.col("seen"))[2].collect()}
+    assert both["LV", "e9"][:2] == [None, None]
+    for start, part in ((0, known.where("seen")), (2, known)):
+        for r in learning.fit_biases(part, 5.0, 100.0)[2].collect():
+            assert both[r.scale_id, r.item_id][start:start + 2] == pytest.approx(r.b_item)
+
+
 def test_suppression_model_trains_on_cells_read_once(spark, monkeypatch):
     plans, fit = [], learning.fit_suppression_model
     monkeypatch.setattr(learning, "fit_suppression_model", lambda train: plans.append(plan_of(train)) or fit(train))
