@@ -3,6 +3,7 @@
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,27 @@ def test_nearest_lists_are_found_in_little_memory():
     assert (near[:, 0] == np.argmax(units @ centers.T, axis=1)).all()
 
 
+def test_many_close_neighbours_equal_sorting_all_both_ways():
+    rng = np.random.default_rng(8)
+    units = 1 + rng.random((2200, 6)) * 1e-4  # similarities differ by less than single precision can tell
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    codes = [f"{i:05d}" for i in rng.permutation(2200)]
+    rows = pd.DataFrame({"onet_soc_code": codes, "unit": list(units), "bi": 0, "bj": 1, "side": [0] * 1100 + [1] * 1100})
+    found = similarity._block_pair_fn(3)(rows).groupby("onet_soc_code")["neighbor"].apply(list)
+    for own, others in ((slice(0, 1100), slice(1100, None)), (slice(1100, None), slice(0, 1100))):
+        for code, sims in zip(codes[own][::50], np.round(units[own][::50] @ units[others].T, similarity.TIE_DECIMALS)):
+            assert found[code] == [c for _, c in sorted((-s, c) for s, c in zip(sims, codes[others]))[:3]]
+
+
+def test_each_pair_of_tiles_is_compared_once(monkeypatch):
+    offered, offer = [], similarity._Nearest.offer
+    monkeypatch.setattr(similarity._Nearest, "offer", lambda self, others, start, rough: offered.append(rough) or offer(self, others, start, rough))
+    units = np.eye(8)
+    rows = pd.DataFrame({"onet_soc_code": list("abcdefgh"), "unit": list(units), "bi": 0, "bj": 1, "side": [0, 1] * 4})
+    similarity._block_pair_fn(3)(rows)
+    assert len(offered) == 2 and np.shares_memory(*offered) and offered[0].dtype == np.float32
+
+
 def test_only_rows_near_a_difference_move(spark):
     rows = spark.range(2000).selectExpr("1L AS file_id", "id AS row_num", "cast(id AS string) AS data_value")
     changed = rows.selectExpr("file_id", "row_num", "if(row_num % 1000 = 303, '0.01', data_value) AS data_value")
