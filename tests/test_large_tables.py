@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from skillgrid.operators import learning, similarity
 from skillgrid.operators.reconcile import differing_rows
+from skillgrid.plans import clean_load
 from skillgrid.sources.sheets import Sheets
 from skillgrid.sources.workbook import DECODED_SCHEMA, file_outcomes
+from skillgrid.spec import RATING_SHEETS
 from conftest import data_dir
 
 
@@ -77,6 +79,22 @@ def test_each_pair_of_tiles_is_compared_once(monkeypatch):
     assert len(offered) == 2 and np.shares_memory(*offered) and offered[0].dtype == np.float32
 
 
+def test_ratings_stay_in_place_while_orphans_are_found(spark, tmp_path):
+    spark.range(50_000).selectExpr("concat('C', id) AS onet_soc_code").write.parquet(str(tmp_path / "dim_occupations"))
+    spark.range(50_000).selectExpr("concat('E', id) AS element_id").write.parquet(str(tmp_path / "dim_skills"))
+    rows = spark.range(1000).selectExpr(
+        "id AS row_num", "if(id = 7, 'X', concat(' c', id)) AS onet_soc_code", "if(id = 8, null, concat('E', id)) AS element_id", "'N' AS recommend_suppress"
+    )
+    rating = next(r for r in RATING_SHEETS if r.sheet == "skill_sheet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        judged = clean_load.judged_ratings(rows, rating, str(tmp_path))
+        assert "Exchange hashpartitioning" not in plan_of(judged)
+        assert {r.row_num for r in judged.where("not fits").collect()} == {7, 8}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_only_rows_near_a_difference_move(spark):
     rows = spark.range(2000).selectExpr("1L AS file_id", "id AS row_num", "cast(id AS string) AS data_value")
     changed = rows.selectExpr("file_id", "row_num", "if(row_num % 1000 = 303, '0.01', data_value) AS data_value")
