@@ -47,25 +47,32 @@ def _typed_rows(sheets: Sheets, table: str, files: DataFrame) -> DataFrame:
     return rows.join(files.select("file_id", "delivered_at"), "file_id")
 
 
+def merged_rows(delivered: DataFrame, known: DataFrame | None, keys: tuple[str, ...]) -> DataFrame:
+    """The last row of each key among ``delivered`` and ``known`` ones, and in ``before`` the content of the known one.
+
+    Both have ``part``, the keys, the other columns as ``content``, and ``place``. Rows move to their part once, ready to be written there.
+    """
+    last = [F.max_by("content", "place").alias("content"), F.max("place").alias("place")]
+    rows = delivered.groupBy("part", *keys).agg(*last).withColumn("stored", F.lit(False))
+    if known is not None:
+        rows = rows.unionByName(known.withColumn("stored", F.lit(True)))
+    before = F.first(F.when(F.col("stored"), F.col("content")), ignorenulls=True).alias("before")
+    return rows.repartition("part").groupBy("part", *keys).agg(*last, before)
+
+
 def _merge_table(sheets: Sheets, table: str, files: DataFrame, stored: dict[int, str], folder: str, parts: int) -> DataFrame:
     """Write the parts of a table that get newer rows; the result has a manifest row for each of them."""
     spark, keys = files.sparkSession, KEYS[table]
-    content = F.struct(*[f.name for f in TABLE_COLUMNS[table]]).alias("content")
+    content = F.struct(*[f.name for f in TABLE_COLUMNS[table] if f.name not in keys]).alias("content")
     place, part = F.struct(*PLACE).alias("place"), F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int").alias("part")
-    new = _typed_rows(sheets, table, files).select(part, *keys, content, place).groupBy("part", *keys).agg(
-        F.max_by("content", "place").alias("content"), F.max("place").alias("place")
-    ).withColumn("before", F.lit(None).cast(T.StructType(TABLE_COLUMNS[table])))
-    touched = [r.part for r in new.select("part").distinct().collect()]  # at most ``parts``
-    old = [stored[p] for p in touched if p in stored]
+    delivered = _typed_rows(sheets, table, files).select(part, *keys, content, place)
+    touched = [r.part for r in delivered.select("part").distinct().collect()]  # at most ``parts``
+    old, known = [stored[p] for p in touched if p in stored], None
     if old:
-        rows = spark.read.schema(T.StructType(TABLE_COLUMNS[table] + _PLACE_FIELDS)).parquet(*old)
-        new = new.unionByName(rows.select(part, *keys, content, place).withColumn("before", F.col("content")))
-    merged = new.groupBy("part", *keys).agg(
-        F.max_by("content", "place").alias("content"), F.max("place").alias("place"), F.first("before", ignorenulls=True).alias("before")
-    )
+        known = spark.read.schema(T.StructType(TABLE_COLUMNS[table] + _PLACE_FIELDS)).parquet(*old).select(part, *keys, content, place)
+    merged = merged_rows(delivered, known, keys)
     change = F.when(F.col("before").isNull(), "added").when(~F.col("before").eqNullSafe(F.col("content")), "updated")
-    merged.select("part", "content.*", "place.*", change.alias("change")).repartition("part").write.partitionBy("part").mode(
-        "overwrite").parquet(folder)
+    merged.select("part", *keys, "content.*", "place.*", change.alias("change")).write.partitionBy("part").mode("overwrite").parquet(folder)
     written = spark.read.schema("change string, part int").parquet(folder)
     return written.groupBy("part").agg(
         F.count_if(F.col("change") == "added").alias("added"), F.count_if(F.col("change") == "updated").alias("updated"),

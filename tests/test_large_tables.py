@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skillgrid.operators import learning, similarity
 from skillgrid.operators.reconcile import differing_rows
-from skillgrid.plans import clean_load
+from skillgrid.plans import clean_load, release_merge
 from skillgrid.sources.sheets import Sheets
 from skillgrid.sources.workbook import DECODED_SCHEMA, file_outcomes
 from skillgrid.spec import RATING_SHEETS
@@ -95,6 +95,13 @@ def test_ratings_stay_in_place_while_orphans_are_found(spark, tmp_path):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_stored_rows_move_once_when_a_release_is_merged(spark):
+    rows = lambda values: spark.createDataFrame(values, "part int, id int, content struct<v: int>, place struct<n: int>")
+    merged = release_merge.merged_rows(rows([(0, 1, (5,), (2,)), (0, 1, (6,), (3,)), (1, 2, (7,), (4,))]), rows([(0, 1, (4,), (1,))]), ("id",))
+    assert plan_of(merged).count("Exchange hashpartitioning") == 2  # the delivered rows by key, then all by part
+    assert {(r.id, r.content.v, r.before and r.before.v) for r in merged.collect()} == {(1, 6, 4), (2, 7, None)}
+
+
 def test_only_rows_near_a_difference_move(spark):
     rows = spark.range(2000).selectExpr("1L AS file_id", "id AS row_num", "cast(id AS string) AS data_value")
     changed = rows.selectExpr("file_id", "row_num", "if(row_num % 1000 = 303, '0.01', data_value) AS data_value")
