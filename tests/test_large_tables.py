@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from skillgrid.operators import learning, similarity
+from skillgrid.operators import learning, routes, similarity
 from skillgrid.operators.reconcile import differing_rows
 from skillgrid.plans import clean_load, release_merge
 from skillgrid.sources.sheets import Sheets
+from skillgrid.sources.storage import materialized
 from skillgrid.sources.workbook import DECODED_SCHEMA, file_outcomes
 from skillgrid.spec import RATING_SHEETS
 from conftest import data_dir
@@ -33,6 +34,23 @@ def test_each_occupation_is_copied_to_few_blocks():
     assert similarity.block_count(500) == 1
     assert similarity.block_count(200_000) <= 12
     assert similarity.block_count(1_000_000) <= 32
+    assert similarity.block_count(2_000_000, width=35) <= 12  # short vectors leave room for more occupations
+
+
+def test_routes_are_not_carried_along_while_costs_settle(spark, monkeypatch):
+    written = []
+
+    def counted(df, job):
+        out = materialized(df, job)
+        written.append(out.agg(F.sum(F.size("route"))).first()[0] if "route" in out.columns else 0)
+        return out
+
+    monkeypatch.setattr(routes, "materialized", counted)
+    # A made-up chain of 24 moves, so that the routes have 325 places in all.
+    chain = spark.createDataFrame([(i, i + 1, 1.0) for i in range(24)], "here int, there int, cost double")
+    found = routes.cheapest_routes(chain, spark.createDataFrame([(0,)], "place int")).collect()
+    assert {r.place: r.route for r in found} == {i: list(range(i + 1)) for i in range(25)}
+    assert sum(written) < 4 * 325
 
 
 def test_neighbours_over_several_tiles_equal_sorting_all():
