@@ -7,6 +7,7 @@ cluster's shared folder, see :func:`skillgrid.sources.storage.run_dir`).
 
 from __future__ import annotations
 
+import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -25,6 +26,10 @@ from skillgrid.sources.storage import materialized, path_exists
 from skillgrid.spec import DIMENSIONS, KIND_TO_SHEET, RATING_SHEETS, WAREHOUSE_TABLES, BY_SHEET
 
 FACTS = {r.fact: r for r in RATING_SHEETS}
+# Rows that a task compares with each other when repeats are dropped.
+ROWS_PER_TASK = 250_000
+# Up to this many parts Spark writes a shuffle row by row; for more, a task first gathers and sorts all that it read.
+UNSORTED_PARTS = 200
 
 
 def _write_counted(df: DataFrame, path: str) -> int:
@@ -202,18 +207,33 @@ def quarantine_task_ratings(task_ratings: DataFrame, target: str) -> DataFrame:
     return task_ratings.sparkSession.read.schema(bad.schema).parquet(f"{target}/quarantined")
 
 
+def distinct_rows(df: DataFrame) -> tuple[int, DataFrame]:
+    """The number of rows of ``df``, and its rows without exact repeats.
+
+    Rows are dealt out before any are compared, so a task's memory follows its part of them and not the size of the files' splits.
+    All copies of a row meet in one task; if they are very many, they are collapsed where they are read.
+    """
+    row_hash = F.xxhash64(*df.columns)
+    found = df.select(row_hash.alias("h")).agg(F.count(F.lit(1)).alias("rows"), F.expr("approx_top_k(h, 100, 1000)").alias("top")).first()
+    spread = max(1, min(UNSORTED_PARTS, math.ceil(found.rows / ROWS_PER_TASK)))
+    frequent = [r.item for r in found.top or [] if r["count"] > ROWS_PER_TASK / 10]
+    if not frequent:
+        return found.rows, df.repartition(spread, *df.columns).dropDuplicates()
+    often = row_hash.isin(frequent)
+    rest = df.where(~often).repartition(spread, *df.columns).dropDuplicates()
+    return found.rows, rest.unionAll(df.where(often).dropDuplicates())
+
+
 def deduplicate_ratings(sheets: Sheets, target: str, parallelism: int = 4) -> DataFrame:
     """Drop exact repeated rows from each rating sheet, write the result as the
-    typed fact table, and report rows before and after. Copies collapse map-side in
-    the partial aggregation, so a heavily repeated row does not skew a task;
+    typed fact table, and report rows before and after (see :func:`distinct_rows`);
     the four sheets are processed concurrently."""
     spark = sheets.spark
 
     def dedup(r) -> tuple:
-        raw = sheets[r.sheet]
-        total = raw.count()
-        distinct_rows = _write_counted(rating_fact(raw.dropDuplicates(), r.key, keep_source=True), f"{target}/{r.fact}")
-        return (r.sheet, total, distinct_rows, total - distinct_rows)
+        total, kept = distinct_rows(sheets[r.sheet])
+        written = _write_counted(rating_fact(kept, r.key, keep_source=True), f"{target}/{r.fact}")
+        return (r.sheet, total, written, total - written)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         rows = list(pool.map(dedup, RATING_SHEETS))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skillgrid.operators import learning, routes, similarity
 from skillgrid.operators.reconcile import differing_rows
-from skillgrid.plans import clean_load, release_merge
+from skillgrid.plans import clean_load, release_merge, warehouse
 from skillgrid.sources.sheets import Sheets
 from skillgrid.sources.storage import materialized
 from skillgrid.sources.workbook import DECODED_SCHEMA, file_outcomes
@@ -53,6 +53,20 @@ def test_routes_are_not_carried_along_while_costs_settle(spark, monkeypatch):
     assert sum(written) < 4 * 325
 
 
+def test_repeats_are_dropped_after_rows_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "ROWS_PER_TASK", 1000)
+    # Made-up rows: each twice, half of them with a null; then also one row with very many copies.
+    twice = spark.range(4000).selectExpr("if(id % 2 = 0, id % 2000, null) as a", "string(id % 2000) as b")
+    total, kept = warehouse.distinct_rows(twice)
+    plan = plan_of(kept)
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")  # nothing is gathered before the exchange
+    assert total == 4000 and sorted(map(str, kept.collect())) == sorted(map(str, set(twice.collect())))
+    frequent = twice.unionAll(spark.range(5000).selectExpr("7 as a", "'many' as b"))
+    total, kept = warehouse.distinct_rows(frequent)
+    assert plan_of(kept).count("Exchange hashpartitioning") == 2
+    assert total == 9000 and sorted(map(str, kept.collect())) == sorted(map(str, set(frequent.collect())))
+
+
 def test_neighbours_over_several_tiles_equal_sorting_all():
     rng = np.random.default_rng(5)
     units = rng.integers(0, 3, (2500, 4)).astype(float) + 0.01  # few different profiles, so that many tie
